@@ -1,0 +1,38 @@
+"""Joins of a large fact side to a small dimension.
+
+A dimension is broadcast only after its row count is checked against a
+bound; past the bound the join is a plain shuffle join, where adaptive
+execution splits skewed keys (one sensor may send a large share of all
+records). Checking costs one count of the dimension, which is small by
+construction (the sensor map and the flat registry), and the dimension is
+cached so the count and the join read it once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be broadcast: a few million short rows stay
+# well under the executors' broadcast budget.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def sized_for_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    cached = dim.cache()
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    *,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when its size allows."""
+    return fact.join(sized_for_broadcast(dim, max_broadcast_rows), on=on, how=how)
