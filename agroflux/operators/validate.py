@@ -84,24 +84,27 @@ def label_records(records: DataFrame, sensor_ids: DataFrame, topics: list[str] |
         "value",
         decode_payload(F.col("value")).alias("value_text"),
     )
-    decoded = decoded.withColumn("token", first_field(F.col("value_text")))
-    tokens = sensor_ids.select("token", "sensorId")
-    joined = join_dimension(decoded, tokens, on="token", how="left")
-
+    # Every parse runs here, below the join to the sensor map. The status
+    # filters that follow then refer to these columns, so pushing them down
+    # never copies (and re-runs) the parsing expressions.
     fields = payload_fields(F.col("value_text"))
-    staged = joined.select(
+    parsed = decoded.select(
         "*",
+        first_field(F.col("value_text")).alias("token"),
+        (F.col("value").isNull() | only_commas(F.col("value_text"))).alias("_empty"),
         F.size(fields).alias("_n"),
         jvm_double(F.get(fields, 1)).alias("_m1"),
         F.when(F.col("topic") == TEMPERATURE_HUMIDITY.topic, jvm_double(F.get(fields, 2))).alias("_m2"),
         F.when(F.col("topic") != TEMPERATURE_HUMIDITY.topic, parse_payload_time(F.get(fields, 2))).alias("_t"),
     )
+    tokens = sensor_ids.select("token", "sensorId")
+    staged = join_dimension(parsed, tokens, on="token", how="left")
     arity = _by_topic({s.topic: s.field_count for s in specs})
     two_measures = F.col("topic") == TEMPERATURE_HUMIDITY.topic
     numbers_ok = F.col("_m1").isNotNull() & (~two_measures | F.col("_m2").isNotNull())
     time_ok = ~F.col("topic").isin(CO2.topic, SOIL_MOISTURE.topic) | F.col("_t").isNotNull()
     status = (
-        F.when(F.col("value").isNull() | only_commas(F.col("value_text")), F.lit(NO_PAYLOAD))
+        F.when(F.col("_empty"), F.lit(NO_PAYLOAD))
         .when(F.col("sensorId").isNull(), F.lit(UNKNOWN_SENSOR))
         .when(F.col("_n") != arity, F.lit(BAD_ARITY))
         .when(~numbers_ok, F.lit(BAD_NUMBER))

@@ -1,0 +1,21 @@
+"""Parallelism for inputs stored in few splits.
+
+A table stored as one large file with a single row group is read by one
+task, so everything up to the first shuffle runs on one core. When a bounded
+input has fewer splits than the session's default parallelism, it is spread
+round-robin over that many partitions. A large table has far more splits
+than cores, so there this is a no-op and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

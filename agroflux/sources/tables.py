@@ -25,9 +25,10 @@ class TableSet:
         return self.spark.read.parquet(self.path(name))
 
     def feed_records(self) -> DataFrame:
+        from agroflux.plans.spread import spread_small_input
         from agroflux.sources.feed_records import read_feed_records
 
-        return read_feed_records(self.spark, self.path(FEED_RECORDS))
+        return spread_small_input(read_feed_records(self.spark, self.path(FEED_RECORDS)))
 
     def sensor_ids(self) -> DataFrame:
         return self.table(SENSOR_IDS).select("token", "sensorId", "topic")
