@@ -98,3 +98,65 @@ def label(value: bytes | None, topic: str, tokens: dict[str, str]) -> dict:
         out["m1"], out["m2"] = m1, m2
     out["status"] = "ok"
     return out
+
+
+def labelled_rows(tables: str) -> list[dict]:
+    """Every stored record labelled, as plain dicts (topic, partition, offset, timestamp, status, ...)."""
+    import pyarrow.parquet as pq
+
+    tokens = {r["token"]: r["sensorId"] for r in pq.read_table(f"{tables}/sensor_ids.parquet").to_pylist()}
+    out = []
+    for r in pq.read_table(f"{tables}/feed_records.parquet").to_pylist():
+        o = label(r["value"], r["topic"], tokens)
+        o.update(topic=r["topic"], partition=r["partition"], offset=r["offset"], timestamp=r["timestamp"], value=r["value"], token=None)
+        if o["value_text"] is not None:
+            o["token"] = o["value_text"].split(",", 1)[0]
+        out.append(o)
+    return out
+
+
+def flat_registry(tables: str) -> list[dict]:
+    import pyarrow.parquet as pq
+
+    rows = []
+    for doc in pq.read_table(f"{tables}/zone_registry.parquet").to_pylist():
+        for z in doc["zonas"]:
+            for s in z["sensores"] or []:
+                rows.append(
+                    dict(
+                        zoneCode=z["id"],
+                        zoneId=z["nombre"],
+                        sensorCode=s["id"],
+                        sensorId=s["nombre"],
+                        sensorLatitude=s["latitud"],
+                        sensorLongitude=s["longitud"],
+                        sensorType=s["tipo"],
+                    )
+                )
+    return rows
+
+
+def mean(values: list[float]) -> float:
+    if any(math.isnan(v) for v in values):
+        return math.nan
+    if math.inf in values and -math.inf in values:
+        return math.nan
+    if math.inf in values:
+        return math.inf
+    if -math.inf in values:
+        return -math.inf
+    return math.fsum(values) / len(values)
+
+
+def hour_start(ts: dt.datetime) -> dt.datetime:
+    return ts.replace(minute=0, second=0, microsecond=0)
+
+
+def close(a, b, rel: float = 1e-9) -> bool:
+    if a is None or b is None:
+        return a is b
+    if isinstance(a, float) and math.isnan(a):
+        return isinstance(b, float) and math.isnan(b)
+    if isinstance(a, float) and math.isinf(a):
+        return a == b
+    return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
