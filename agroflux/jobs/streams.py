@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from agroflux.operators.feeds import CO2, FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
 from agroflux.operators.registry import flatten_zone_sensors
-from agroflux.operators.enrich import enrich_with_zones
 from agroflux.operators.aggregate import windowed_mean
 from agroflux.operators.validate import OK, UNKNOWN_SENSOR, sensor_readings
 from agroflux.plans.workspace import new_run_dir
@@ -97,24 +96,13 @@ def foreach_batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _per_batch_monitor(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """Per micro-batch: count unknowns, enrich the clean readings, average by hour and sensor."""
     run = new_run_dir(spark, name)
     avg_path, chk = table_location(run, "hourly_avg")
     count_path = f"{run}/unknown_counts"
-    registry = _flat_registry(spark, tables_dir)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.persist()
-        try:
-            unknown = labelled.agg(F.count_if(F.col("status") == UNKNOWN_SENSOR).alias("unknown_sensor_count"))
-            overwrite_batch(unknown, count_path, batch_id)
-            enriched = enrich_with_zones(sensor_readings(labelled), registry)
-            averages = windowed_mean(enriched, "temperature", "avg_temperature")
-            overwrite_batch(averages, avg_path, batch_id)
-        finally:
-            labelled.unpersist()
-
-    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir, [TH]), per_batch, checkpoint=chk, trigger=AVAILABLE_NOW)])
+    q = monitors.per_batch_monitor(
+        _labelled(spark, tables_dir, [TH]), _flat_registry(spark, tables_dir), avg_path, count_path, chk, trigger=AVAILABLE_NOW
+    )
+    await_queries([q])
     return avg_path, count_path
 
 

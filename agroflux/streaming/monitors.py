@@ -93,3 +93,35 @@ def hourly_complete(readings: DataFrame) -> DataFrame:
 
 def status_counts(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("records"))
+
+
+def per_batch_monitor(
+    labelled: DataFrame,
+    flat_registry: DataFrame,
+    averages_path: str,
+    counts_path: str,
+    checkpoint: str,
+    *,
+    trigger: str | dict | None = None,
+):
+    """The monitor as first deployed: each micro-batch on its own.
+
+    Per batch: count the unknown-sensor rejects, enrich the clean readings
+    from the registry and average them by hour and sensor. A window spread
+    over several batches is emitted once per batch with that batch's partial
+    mean. Both outputs are stored per batch id, so a replayed batch rewrites
+    its own rows and the running total is the sum of the stored counts.
+    """
+    from agroflux.streaming.sinks import foreach_batch_sink, overwrite_batch
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            unknown = rows.agg(F.count_if(F.col("status") == UNKNOWN_SENSOR).alias("unknown_sensor_count"))
+            overwrite_batch(unknown, counts_path, batch_id)
+            enriched = enrich_with_zones(sensor_readings(rows), flat_registry)
+            overwrite_batch(windowed_mean(enriched, "temperature", "avg_temperature"), averages_path, batch_id)
+        finally:
+            rows.unpersist()
+
+    return foreach_batch_sink(labelled, per_batch, checkpoint=checkpoint, trigger=trigger)
