@@ -1,0 +1,68 @@
+"""Readings the streaming hourly monitor drops for arriving behind its watermark.
+
+A replay of the stored feed in arrival order, ``records_per_trigger`` records
+per micro-batch (as when a stream catches up a backlog with
+``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``), is modelled exactly as
+Spark runs it:
+
+* the watermark at batch ``b`` is the greatest event time of the readings
+  in batches before ``b``, less the lateness; windows ending at or before it
+  are closed and written;
+* a reading of batch ``b`` is dropped when its window ends at or before the
+  watermark of batch ``b - 1`` (Spark filters late rows with the previous
+  batch's watermark and evicts state with the current one).
+
+Every step is an aggregate or a blocked scan, so it runs on the whole table
+at any size, without replaying it through a stream.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from agroflux.functions.times import hour_window
+from agroflux.plans.scan import dense_positions, exclusive_running_max
+
+
+def late_rows_dropped(
+    records: DataFrame,
+    readings: DataFrame,
+    records_per_trigger: int,
+    *,
+    lateness_seconds: int = 300,
+    window: str = "1 hour",
+) -> DataFrame:
+    """Per micro-batch: records read, readings, the watermark and readings dropped late.
+
+    ``records`` are the stream's records with ``arrival`` (their order of
+    arrival); ``readings`` are the clean readings among them with ``arrival``
+    and ``timestamp`` (event time).
+    """
+    positioned = dense_positions(records.select("arrival"), "arrival", "_pos")
+    batch_of = positioned.select("arrival", F.floor(F.col("_pos") / records_per_trigger).alias("batch_id"))
+    per_batch_records = batch_of.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+
+    rows = readings.select("arrival", "timestamp").join(batch_of, on="arrival")
+    maxima = rows.groupBy("batch_id").agg(F.max("timestamp").alias("_max"))
+    # Greatest event time over the batches before each batch that has readings.
+    before = exclusive_running_max(maxima, [], "batch_id", "_max", "_seen")
+    previous = before.select((F.col("batch_id") + 1).alias("batch_id"), F.col("_seen").alias("_seen_prev"), F.lit(True).alias("_prev"))
+    marks = before.join(previous, on="batch_id", how="left").select(
+        "batch_id",
+        (F.col("_seen") - F.expr(f"make_dt_interval(0, 0, 0, {lateness_seconds})")).alias("watermark"),
+        (F.when(F.col("_prev"), F.col("_seen_prev")).otherwise(F.col("_seen")) - F.expr(f"make_dt_interval(0, 0, 0, {lateness_seconds})")).alias("_late_mark"),
+    )
+    judged = rows.join(marks, on="batch_id").withColumn("_end", hour_window(F.col("timestamp"), window).getField("end"))
+    dropped = judged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("_late_mark").isNotNull() & (F.col("_end") <= F.col("_late_mark"))).alias("late_rows_dropped"),
+        F.max("watermark").alias("watermark"),
+    )
+    return per_batch_records.join(dropped, on="batch_id", how="left").select(
+        F.col("batch_id").cast("bigint"),
+        "records",
+        F.coalesce("readings", F.lit(0)).alias("readings"),
+        "watermark",
+        F.coalesce("late_rows_dropped", F.lit(0)).alias("late_rows_dropped"),
+    )

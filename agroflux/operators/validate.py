@@ -66,13 +66,16 @@ def _by_topic(values: dict[str, Column | int], default: Column | None = None) ->
     return out.otherwise(default) if default is not None else out
 
 
-def label_records(records: DataFrame, sensor_ids: DataFrame, topics: list[str] | None = None) -> DataFrame:
+def label_records(
+    records: DataFrame, sensor_ids: DataFrame, topics: list[str] | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Label every record of ``topics`` (default all three feeds).
 
     Returns ``LABELLED_COLUMNS``: the record's identity and time, the raw
     ``value``, its decoded ``value_text``, the first-field ``token``, the
     ``status``, ``sensorId`` whenever the token is known, and the measurement
     and payload-time columns of the record's feed, set only when ``ok``.
+    Columns named in ``carry`` are passed through after those.
     """
     specs = [feed(t) for t in (topics or list(FEEDS))]
     wanted = [s.topic for s in specs]
@@ -83,6 +86,7 @@ def label_records(records: DataFrame, sensor_ids: DataFrame, topics: list[str] |
         "timestamp",
         "value",
         decode_payload(F.col("value")).alias("value_text"),
+        *carry,
     )
     # Every parse runs here, below the join to the sensor map. The status
     # filters that follow then refer to these columns, so pushing them down
@@ -132,6 +136,7 @@ def label_records(records: DataFrame, sensor_ids: DataFrame, topics: list[str] |
         measure(CO2, "_m1").alias("co2"),
         measure(SOIL_MOISTURE, "_m1").alias("soilMoisture"),
         F.when(is_ok, F.col("_t")).alias("event_time"),
+        *carry,
     )
 
 

@@ -30,6 +30,29 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
+def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
+    """Stored records with ``arrival``: their position in the order they were stored.
+
+    Files are taken in name order and rows in file order; a file's first
+    position is the row count of the files before it (a sum over one row per
+    file), so no step sees more than one file's rows at once.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).select(
+        *RECORD_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (
+        rows.join(F.broadcast(starts), on="_file")
+        .withColumn("arrival", F.col("_start") + F.col("_row"))
+        .drop("_file", "_row", "_start")
+    )
+
+
 def read_feed_stream(
     spark: SparkSession,
     path: str,
