@@ -46,8 +46,10 @@ def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    from agroflux.plans.joins import join_dimension
+
     return (
-        rows.join(F.broadcast(starts), on="_file")
+        join_dimension(rows, starts, on="_file", how="inner")
         .withColumn("arrival", F.col("_start") + F.col("_row"))
         .drop("_file", "_row", "_start")
     )
@@ -76,6 +78,8 @@ def read_feed_stream(
         reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
         if topics:
             reader = reader.option("subscribe", ",".join(topics))
+        # Split broker partitions' offset ranges over the cores: no shuffle.
+        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
         for k, v in opts.items():
             reader = reader.option(k, v)
         return reader.load().select(*RECORD_COLUMNS)
@@ -83,7 +87,8 @@ def read_feed_stream(
         raise ValueError(f"unknown feed source {source!r}")
     reader = spark.readStream.schema(FEED_RECORD_SCHEMA)
     folder = path
-    if path.endswith(".parquet"):
+    single_file = path.endswith(".parquet")
+    if single_file:
         folder, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
@@ -93,4 +98,10 @@ def read_feed_stream(
     stream = reader.parquet(folder).select(*RECORD_COLUMNS)
     if topics:
         stream = stream.where(stream["topic"].isin(list(topics)))
+    if single_file:
+        # One stored file is read in as many tasks as it has row groups; when
+        # that is fewer than the cores, spread each batch round-robin.
+        cores = spark.sparkContext.defaultParallelism
+        if spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).rdd.getNumPartitions() < cores:
+            stream = stream.repartition(cores)
     return stream

@@ -68,9 +68,14 @@ def process_sensor_data(
 
 
 def hourly_by_zone_stream(readings: DataFrame, flat_registry: DataFrame, *, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Closed hourly mean temperature per zone: readings joined to the static registry."""
-    enriched = enrich_with_zones(readings, flat_registry).where(F.col("zoneCode").isNotNull())
-    rows = enriched.select("zoneCode", "zoneId", "timestamp", "temperature").withWatermark("timestamp", lateness)
+    """Closed hourly mean temperature per zone: readings joined to the static registry.
+
+    The watermark is declared on the readings, before the join, so it follows
+    every clean reading, placed or not; unplaced rows are then left out.
+    """
+    watermarked = readings.withWatermark("timestamp", lateness)
+    enriched = enrich_with_zones(watermarked, flat_registry).where(F.col("zoneCode").isNotNull())
+    rows = enriched.select("zoneCode", "zoneId", "timestamp", "temperature")
     return windowed_mean(rows, "temperature", "avg_temperature", keys=("zoneCode", "zoneId"), count="readings")
 
 

@@ -6,7 +6,7 @@
 * Merge tables: each distinct payload of one feed stored once, from its
   earliest copy; later copies and replays are not inserted.
 * Quarantine: every rejected record with its reason and raw bytes,
-  partitioned by topic.
+  partitioned by topic and then by the UTC date of the record time.
 
 All three are ``foreachBatch`` writers built on ``insert_absent``, so a
 replayed batch, a restart or a replayed broker record leaves the table as it
@@ -94,8 +94,10 @@ def quarantine_writer(path: str) -> BatchWriter:
     """Batch writer of the quarantine table: rejected records, once per broker record."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed record carries its original record time, so it lands in
+        # the same date folder: only the batch's dates are checked for keys.
         rejects = batch.where(F.col("status") != OK).select(*QUARANTINE_COLUMNS)
-        rejects = rejects.dropDuplicates(["topic", "partition", "offset"])
-        insert_absent(rejects, path, ["topic", "partition", "offset"], partition_by=["topic"], prune_on="topic")
+        rejects = rejects.dropDuplicates(["topic", "partition", "offset"]).withColumn("date", utc_date(F.col("timestamp")))
+        insert_absent(rejects, path, ["topic", "partition", "offset"], partition_by=["topic", "date"], prune_on="date")
 
     return _persisted(write)
