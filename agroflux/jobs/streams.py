@@ -28,6 +28,16 @@ TH = TEMPERATURE_HUMIDITY.topic
 AVAILABLE_NOW = "available_now"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions of a replay started here: one per core of the cluster.
+
+    The state of these jobs is bounded by the watermark (or by hours times
+    sensors), so it needs the cluster's parallelism, not the session's batch
+    shuffle default.
+    """
+    return spark.sparkContext.defaultParallelism
+
+
 def _records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
     return read_feed_stream(spark, TableSet(spark, tables_dir).path(FEED_RECORDS), topics=topics)
 
@@ -43,7 +53,7 @@ def _flat_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _to_files(df: DataFrame, spark: SparkSession, name: str, *, partition_by: list[str] | None = None) -> DataFrame:
     path, chk = table_location(new_run_dir(spark, name), name)
-    q = sinks.stream_sink(df, fmt="parquet", path=path, checkpoint=chk, trigger=AVAILABLE_NOW, partition_by=partition_by)
+    q = sinks.stream_sink(df, fmt="parquet", path=path, checkpoint=chk, trigger=AVAILABLE_NOW, partition_by=partition_by, state_partitions=_state_partitions(spark))
     await_queries([q])
     return spark.read.parquet(path)
 
@@ -74,7 +84,7 @@ def stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     for topic in FEEDS:
         labelled = _labelled(spark, tables_dir, [topic]).select("topic", "partition", "offset", "timestamp", "value_text", "status")
         path, chk = table_location(run, topic)
-        queries.append(sinks.stream_sink(labelled, fmt="parquet", output_mode="append", trigger=AVAILABLE_NOW, path=path, checkpoint=chk))
+        queries.append(sinks.stream_sink(labelled, fmt="parquet", output_mode="append", trigger=AVAILABLE_NOW, path=path, checkpoint=chk, state_partitions=_state_partitions(spark)))
         paths.append(path)
     await_queries(queries)
     return spark.read.parquet(*paths)
@@ -88,7 +98,7 @@ def foreach_batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
         overwrite_batch(batch, path, batch_id)
 
     readings = sensor_readings(_labelled(spark, tables_dir, [TH]))
-    await_queries([sinks.foreach_batch_sink(readings, store, checkpoint=chk, trigger=AVAILABLE_NOW)])
+    await_queries([sinks.foreach_batch_sink(readings, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
     return spark.read.parquet(path).select("batch_id", "sensorId", "timestamp", "temperature", "humidity")
 
 
@@ -100,7 +110,13 @@ def _per_batch_monitor(spark: SparkSession, tables_dir: str, name: str) -> tuple
     avg_path, chk = table_location(run, "hourly_avg")
     count_path = f"{run}/unknown_counts"
     q = monitors.per_batch_monitor(
-        _labelled(spark, tables_dir, [TH]), _flat_registry(spark, tables_dir), avg_path, count_path, chk, trigger=AVAILABLE_NOW
+        _labelled(spark, tables_dir, [TH]),
+        _flat_registry(spark, tables_dir),
+        avg_path,
+        count_path,
+        chk,
+        trigger=AVAILABLE_NOW,
+        state_partitions=_state_partitions(spark),
     )
     await_queries([q])
     return avg_path, count_path
@@ -192,7 +208,7 @@ def _complete_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    await_queries([sinks.foreach_batch_sink(df, replace, checkpoint=chk, trigger=AVAILABLE_NOW, output_mode="complete")])
+    await_queries([sinks.foreach_batch_sink(df, replace, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="complete")])
     return spark.read.parquet(path)
 
 
@@ -220,7 +236,7 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
     def store(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, path, batch_id)
 
-    await_queries([sinks.foreach_batch_sink(total, store, checkpoint=chk, trigger=AVAILABLE_NOW, output_mode="update")])
+    await_queries([sinks.foreach_batch_sink(total, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="update")])
     totals = spark.read.parquet(path)
     latest = totals.agg(F.max("batch_id")).scalar()
     return totals.where(F.col("batch_id") == latest).select(F.col("unknown_sensor_count").cast("bigint"))
@@ -232,7 +248,7 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def _feed_table(spark: SparkSession, tables_dir: str, topic: str, table: str, writer_factory) -> DataFrame:
     path, chk = table_location(new_run_dir(spark, table), table)
     writer = writer_factory(path, _flat_registry(spark, tables_dir), topic)
-    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir, [topic]), writer, checkpoint=chk, trigger=AVAILABLE_NOW)])
+    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir, [topic]), writer, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
     return spark.read.parquet(path)
 
 
@@ -279,5 +295,5 @@ def soil_moisture_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records of all feeds into a quarantine table that survives restarts."""
     path, chk = table_location(new_run_dir(spark, "quarantine"), "quarantine")
-    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir), quarantine_writer(path), checkpoint=chk, trigger=AVAILABLE_NOW)])
+    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir), quarantine_writer(path), checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
     return spark.read.parquet(path).select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")

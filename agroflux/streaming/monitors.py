@@ -108,6 +108,7 @@ def per_batch_monitor(
     checkpoint: str,
     *,
     trigger: str | dict | None = None,
+    state_partitions: int | None = None,
 ):
     """The monitor as first deployed: each micro-batch on its own.
 
@@ -129,4 +130,4 @@ def per_batch_monitor(
         finally:
             rows.unpersist()
 
-    return foreach_batch_sink(labelled, per_batch, checkpoint=checkpoint, trigger=trigger)
+    return foreach_batch_sink(labelled, per_batch, checkpoint=checkpoint, trigger=trigger, state_partitions=state_partitions)

@@ -15,7 +15,8 @@ after the table with the suffix ``_chk``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,25 @@ def table_location(base: str, table: str) -> tuple[str, str]:
     return f"{root}/{table}", f"{root}/{table}{CHECKPOINT_SUFFIX}"
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a query with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its state partition count in its checkpoint when it
+    first starts; the session setting is restored once the query has started.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger_args(trigger: str | dict | None) -> dict:
     if trigger is None:
         return {}
@@ -54,6 +74,7 @@ def stream_sink(
     query_name: str | None = None,
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing a result stream to a sink.
 
@@ -61,6 +82,8 @@ def stream_sink(
     ``memory``, ``delta`` where installed); ``trigger`` is ``None`` (default
     micro-batches), ``"available_now"``, ``"once"``, an interval such as
     ``"10 seconds"``, or keyword arguments for ``DataStreamWriter.trigger``.
+    ``state_partitions`` sets the shuffle and state partitions of a query
+    started for the first time (the checkpoint keeps them afterwards).
     """
     writer = df.writeStream.format(fmt).outputMode(output_mode)
     if trigger is not None:
@@ -73,7 +96,8 @@ def stream_sink(
         writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    return writer.start(path) if path else writer.start()
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start(path) if path else writer.start()
 
 
 def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = None) -> None:
@@ -96,6 +120,7 @@ def foreach_batch_sink(
     trigger: str | dict | None = None,
     output_mode: str = "append",
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run ``fn(batch_df, batch_id)`` on each micro-batch, with a fixed checkpoint.
 
@@ -107,7 +132,8 @@ def foreach_batch_sink(
         writer = writer.trigger(**_trigger_args(trigger))
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start()
 
 
 def overwrite_batch(batch: DataFrame, path: str, batch_id: int) -> None:
