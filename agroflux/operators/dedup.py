@@ -9,17 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Types a hash aggregate keeps in its fixed-width buffer.
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def earliest_copy(df: DataFrame, key: str = "value_text", time: str = "timestamp") -> DataFrame:
     """One row per ``key``: the copy with the earliest ``time``.
 
-    A grouped minimum over a struct led by the time, so copies collapse in
-    the map-side partial aggregate: a payload repeated in a third of all rows
-    still costs one row per task in the shuffle.
+    Every column other than ``time`` must be a function of ``key`` (parsed
+    from the payload, as readings are), so all copies agree on them. Text
+    columns then join the grouping key and fixed-width ones are carried by
+    ``min``, which keeps the aggregate a hash aggregate with a map-side
+    partial step: a payload repeated in a third of all rows still costs one
+    row per task in the shuffle.
     """
+    fields = {f.name: f.dataType for f in df.schema.fields}
     rest = [c for c in df.columns if c not in (key, time)]
-    best = F.min(F.struct(F.col(time), *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_first.{c}").alias(c) for c in [time, *rest]]).select(
-        *df.columns
-    )
+    carried = [c for c in rest if isinstance(fields[c], _FIXED_WIDTH)]
+    grouped = [key] + [c for c in rest if c not in carried]
+    aggs = [F.min(time).alias(time)] + [F.min(c).alias(c) for c in carried]
+    return df.groupBy(*grouped).agg(*aggs).select(*df.columns)

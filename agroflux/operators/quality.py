@@ -32,14 +32,26 @@ def quarantine_rows(labelled: DataFrame) -> DataFrame:
 
 
 def resend_report(labelled: DataFrame) -> DataFrame:
-    """Per feed and sensor: clean records, distinct payloads, extra copies and replays."""
+    """Per feed and sensor: clean records, distinct payloads, extra copies and replays.
+
+    Three chained partial aggregations, from broker position up to payload
+    and then to sensor, rather than two distinct counts (which would expand
+    every row threefold). No step groups on a key that can hold a hot share
+    of the rows without first combining map-side.
+    """
     ok = labelled.where(F.col("status") == OK)
+    positions = ok.groupBy("topic", "sensorId", "value_text", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    payloads = positions.groupBy("topic", "sensorId", "value_text").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_positions")
+    )
     return (
-        ok.groupBy("topic", "sensorId")
+        payloads.groupBy("topic", "sensorId")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_distinct("value_text").alias("distinct_payloads"),
-            F.count_distinct("partition", "offset").alias("_positions"),
+            F.sum("_rows").alias("records"),
+            F.count(F.lit(1)).alias("distinct_payloads"),
+            F.sum(F.col("_rows") - F.col("_positions")).alias("replays"),
         )
         .select(
             "topic",
@@ -47,7 +59,7 @@ def resend_report(labelled: DataFrame) -> DataFrame:
             "records",
             "distinct_payloads",
             (F.col("records") - F.col("distinct_payloads")).alias("extra_copies"),
-            (F.col("records") - F.col("_positions")).alias("replays"),
+            "replays",
         )
     )
 
