@@ -218,9 +218,14 @@ def late_record_report(records: DataFrame, allowed_seconds: float = 300.0, block
     maximum is a blocked prefix scan, so no broker partition lands whole in
     one task.
     """
-    distinct = records.groupBy("topic", "partition", "offset").agg(F.max("timestamp").alias("timestamp"))
     scanned = exclusive_running_max(
-        distinct, ["topic", "partition"], "offset", "timestamp", "_ahead", block_size=block_size
+        records.select("topic", "partition", "offset", "timestamp"),
+        ["topic", "partition"],
+        "offset",
+        "timestamp",
+        "_ahead",
+        block_size=block_size,
+        distinct_order=True,
     )
     behind = F.when(F.col("_ahead").isNotNull(), _seconds_between("_ahead", "timestamp"))
     late = behind > F.lit(allowed_seconds)

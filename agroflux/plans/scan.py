@@ -24,17 +24,23 @@ def exclusive_running_max(
     out: str,
     *,
     block_size: int = DEFAULT_BLOCK,
+    distinct_order: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
     Rows are compared within the same ``keys``; ``order`` must be an integer
-    column and be unique within ``keys``. ``out`` is null for the first row.
+    column. ``out`` is null for the first row. With ``distinct_order``, rows
+    sharing ``keys`` and ``order`` are copies of one row and are kept once
+    (only ``keys``, ``order`` and ``value`` are returned); otherwise ``order``
+    must be unique within ``keys``.
     """
     block = "_scan_block"
+    # One shuffle clusters rows on (keys, block). Removing copies, the block
+    # maxima, the per-block window and the join back all reuse it.
     blocked = df.withColumn(block, F.floor(F.col(order) / F.lit(block_size)))
-    # Cluster on (keys, block) once; the block maxima, the per-block window and
-    # the join back all reuse that partitioning.
     blocked = blocked.repartition(*[F.col(k) for k in keys], F.col(block))
+    if distinct_order:
+        blocked = blocked.groupBy(*keys, block, order).agg(F.max(value).alias(value))
     block_max = blocked.groupBy(*keys, block).agg(F.max(value).alias("_block_max"))
     before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*keys, block, F.max("_block_max").over(before).alias("_before_block"))
