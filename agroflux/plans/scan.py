@@ -35,12 +35,15 @@ def exclusive_running_max(
     must be unique within ``keys``.
     """
     block = "_scan_block"
-    # One shuffle clusters rows on (keys, block). Removing copies, the block
-    # maxima, the per-block window and the join back all reuse it.
+    if distinct_order:
+        # Copies are combined map-side before any shuffle: one record copied
+        # into a large share of the rows still costs one row per task.
+        df = df.groupBy(*keys, order).agg(F.max(value).alias(value))
+    # One shuffle clusters rows on (keys, block); the block maxima, the
+    # per-block window and the join back all reuse it. A block holds at most
+    # ``block_size`` distinct order values.
     blocked = df.withColumn(block, F.floor(F.col(order) / F.lit(block_size)))
     blocked = blocked.repartition(*[F.col(k) for k in keys], F.col(block))
-    if distinct_order:
-        blocked = blocked.groupBy(*keys, block, order).agg(F.max(value).alias(value))
     block_max = blocked.groupBy(*keys, block).agg(F.max(value).alias("_block_max"))
     before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*keys, block, F.max("_block_max").over(before).alias("_before_block"))
