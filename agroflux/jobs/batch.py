@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agroflux.operators import quality
 from agroflux.operators.aggregate import daily_sensor_summary as _daily_summary
+from agroflux.operators.aggregate import daily_zone_summary as _daily_zone_summary
 from agroflux.operators.aggregate import windowed_mean
 from agroflux.operators.dedup import earliest_copy
 from agroflux.operators.encode import encode_readings as _encode
@@ -204,6 +205,11 @@ def daily_sensor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_summary(_dedup(spark, tables_dir))
 
 
+def daily_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and zone: count and range of clean readings, each reading counted once."""
+    return _daily_zone_summary(_enrich(_dedup(spark, tables_dir), _flat_registry(spark, tables_dir)))
+
+
 # --- encoding and publishing --------------------------------------------------
 
 
@@ -298,6 +304,10 @@ def unregistered_sensor_readings(spark: SparkSession, tables_dir: str) -> DataFr
     return quality.unregistered_sensor_readings(_labelled(spark, tables_dir), _flat_registry(spark, tables_dir))
 
 
+def sensor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sensor_coverage(_labelled(spark, tables_dir))
+
+
 def payload_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.payload_clock_skew(_labelled(spark, tables_dir, [CO2.topic, SOIL_MOISTURE.topic]))
 

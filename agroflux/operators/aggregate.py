@@ -61,3 +61,21 @@ def daily_sensor_summary(readings: DataFrame) -> DataFrame:
             F.avg("humidity").alias("avg_humidity"),
         )
     )
+
+
+def daily_zone_summary(enriched: DataFrame) -> DataFrame:
+    """Per UTC day and zone: count, min, max and mean of temperature and humidity.
+
+    Takes zone-enriched readings; rows without a zone are left out, and a
+    sensor placed in two zones counts in both.
+    """
+    zoned = enriched.where(F.col("zoneCode").isNotNull())
+    return zoned.groupBy(utc_date(F.col("timestamp")).alias("date"), "zoneCode", "zoneId").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature").alias("min_temperature"),
+        F.max("temperature").alias("max_temperature"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.min("humidity").alias("min_humidity"),
+        F.max("humidity").alias("max_humidity"),
+        F.avg("humidity").alias("avg_humidity"),
+    )

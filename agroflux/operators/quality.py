@@ -238,3 +238,31 @@ def late_record_report(records: DataFrame, allowed_seconds: float = 300.0, block
             F.coalesce(F.max(F.when(late, F.col("_behind"))), F.lit(0.0)).alias("max_lateness_seconds"),
         )
     )
+
+
+def sensor_coverage(labelled: DataFrame) -> DataFrame:
+    """Per feed and sensor: hours with clean readings, missing hours and the longest gap.
+
+    Hours are UTC clock hours of the record time. ``missing_hours`` counts the
+    hours between the first and last covered hour that have no clean reading,
+    each of which leaves the hourly monitor without a mean for that sensor.
+    The readings collapse to one row per sensor and hour (map-side first), so
+    the per-sensor window sees at most one row per hour of the time span.
+    """
+    ok = labelled.where(F.col("status") == OK)
+    hours = ok.groupBy("topic", "sensorId", hour_window(F.col("timestamp")).getField("start").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    step = F.unix_seconds(F.col("hour")) / 3600
+    previous = F.lag(step).over(Window.partitionBy("topic", "sensorId").orderBy("hour"))
+    gaps = hours.withColumn("_gap", (step - previous - 1).cast("bigint"))
+    return (
+        gaps.groupBy("topic", "sensorId")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.count(F.lit(1)).alias("hours_with_readings"),
+            F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("missing_hours"),
+            F.coalesce(F.max("_gap"), F.lit(0)).cast("bigint").alias("longest_gap_hours"),
+        )
+    )

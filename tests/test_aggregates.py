@@ -114,3 +114,22 @@ def test_payload_timed_hourly_means(spark, odd_tables):
     got = {(x.window_start.replace(tzinfo=UTC), x.sensorId): x.avg_co2 for x in batch.hourly_avg_co2(spark, odd_tables).collect()}
     assert set(got) == set(groups)
     assert all(brute.close(got[k], brute.mean(v)) for k, v in groups.items())
+
+
+def test_daily_zone_summary(spark, odd_tables):
+    first = _earliest(_readings(odd_tables))
+    placements = collections.defaultdict(list)
+    for p in brute.flat_registry(odd_tables):
+        if p["zoneCode"] is not None:
+            placements[p["sensorId"]].append((p["zoneCode"], p["zoneId"]))
+    groups = collections.defaultdict(list)
+    for r in first:
+        for z in placements.get(r["sensorId"], []):
+            groups[(r["timestamp"].date(), *z)].append(r)
+    got = {(g.date, g.zoneCode, g.zoneId): g for g in batch.daily_zone_summary(spark, odd_tables).collect()}
+    assert set(got) == set(groups)
+    for k, rs in groups.items():
+        g = got[k]
+        assert g.readings == len(rs)
+        assert brute.close(g.avg_temperature, brute.mean([r["m1"] for r in rs]))
+        assert brute.close(g.avg_humidity, brute.mean([r["m2"] for r in rs]))

@@ -190,3 +190,20 @@ def test_all_feeds_table(spark, odd_tables):
     assert set(per_topic) == {"temperature_humidity", "co2", "soil_moisture"}
     assert df.where("topic = 'co2' and (temperature is not null or soilMoisture is not null or co2 is null)").count() == 0
     assert df.where("topic = 'temperature_humidity' and (co2 is not null or temperature is null)").count() == 0
+
+
+def test_sensor_coverage(spark, odd_tables):
+    ok = [r for r in brute.labelled_rows(odd_tables) if r["status"] == "ok"]
+    hours = collections.defaultdict(set)
+    for r in ok:
+        hours[(r["topic"], r["sensorId"])].add(brute.hour_start(r["timestamp"]))
+    got = {(g.topic, g.sensorId): g for g in batch.sensor_coverage(spark, odd_tables).collect()}
+    assert set(got) == set(hours)
+    for k, hs in hours.items():
+        ordered = sorted(hs)
+        span = int((ordered[-1] - ordered[0]).total_seconds() // 3600) + 1
+        gaps = [int((b - a).total_seconds() // 3600) - 1 for a, b in zip(ordered, ordered[1:])]
+        g = got[k]
+        assert g.hours_with_readings == len(hs) and g.missing_hours == span - len(hs)
+        assert g.longest_gap_hours == max(gaps, default=0)
+        assert g.first_hour.replace(tzinfo=UTC) == ordered[0] and g.last_hour.replace(tzinfo=UTC) == ordered[-1]
