@@ -88,7 +88,7 @@ def registry_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_registry_json(_tables(spark, tables_dir).zone_registry(), f"{run}/zones")
     flat = _flatten(read_registry_json(spark, f"{run}/zones"))
     flat.write.parquet(f"{run}/zone_sensors")
-    return spark.read.parquet(f"{run}/zone_sensors").select(*FLAT_REGISTRY_COLUMNS)
+    return spark.read.schema(flat.schema).parquet(f"{run}/zone_sensors").select(*FLAT_REGISTRY_COLUMNS)
 
 
 def multi_zone_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode clean readings of all feeds and publish them per topic, keyed by sensor."""
     path = new_run_dir(spark, "publish_readings") + "/records"
     publish_records(encoded_all_feeds(spark, tables_dir), path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema("key binary, value binary, topic string").parquet(path)
     return stored.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
@@ -269,8 +269,9 @@ def all_feeds_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_feeds_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean readings of all feeds in one zone-enriched table, partitioned by topic."""
     path = new_run_dir(spark, "all_feeds_readings") + "/readings"
-    all_feeds_enriched(spark, tables_dir).write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select(*ALL_FEEDS_COLUMNS)
+    readings = all_feeds_enriched(spark, tables_dir)
+    readings.write.partitionBy("topic").parquet(path)
+    return spark.read.schema(readings.schema).parquet(path).select(*ALL_FEEDS_COLUMNS)
 
 
 def reject_counts_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,8 +281,9 @@ def reject_counts_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set rejected records aside, raw bytes kept, in a table of their own by topic."""
     path = new_run_dir(spark, "quarantine_rejects") + "/quarantine"
-    quality.quarantine_rows(_labelled(spark, tables_dir)).write.partitionBy("topic").parquet(path)
-    return spark.read.parquet(path).select(*quality.QUARANTINE_COLUMNS)
+    rejects = quality.quarantine_rows(_labelled(spark, tables_dir))
+    rejects.write.partitionBy("topic").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path).select(*quality.QUARANTINE_COLUMNS)
 
 
 def resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from agroflux.operators.feeds import CO2, FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
 from agroflux.operators.registry import flatten_zone_sensors
@@ -22,7 +23,14 @@ from agroflux.sources.tables import FEED_RECORDS, TableSet
 from agroflux.streaming import monitors
 from agroflux.streaming import sinks
 from agroflux.streaming.sinks import await_queries, overwrite_batch, table_location
-from agroflux.streaming.tables import merge_zone_writer, quarantine_writer, raw_zone_writer
+from agroflux.streaming.tables import (
+    merge_zone_rows,
+    merge_zone_writer,
+    quarantine_rows_of,
+    quarantine_writer,
+    raw_zone_rows,
+    raw_zone_writer,
+)
 
 TH = TEMPERATURE_HUMIDITY.topic
 AVAILABLE_NOW = "available_now"
@@ -55,7 +63,14 @@ def _to_files(df: DataFrame, spark: SparkSession, name: str, *, partition_by: li
     path, chk = table_location(new_run_dir(spark, name), name)
     q = sinks.stream_sink(df, fmt="parquet", path=path, checkpoint=chk, trigger=AVAILABLE_NOW, partition_by=partition_by, state_partitions=_state_partitions(spark))
     await_queries([q])
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Per-batch output stored as ``<path>/batch_id=<id>``, read with its schema (empty if none)."""
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    return spark.read.schema(StructType([*schema.fields, StructField("batch_id", IntegerType())])).parquet(path)
 
 
 def _rename_avg(df: DataFrame, out: str) -> DataFrame:
@@ -80,14 +95,15 @@ def event_time_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decoded-record stream per feed, each to its own sink; wait on the list of queries."""
     run = new_run_dir(spark, "stream_sink")
-    queries, paths = [], []
+    queries, paths, schema = [], [], None
     for topic in FEEDS:
         labelled = _labelled(spark, tables_dir, [topic]).select("topic", "partition", "offset", "timestamp", "value_text", "status")
         path, chk = table_location(run, topic)
         queries.append(sinks.stream_sink(labelled, fmt="parquet", output_mode="append", trigger=AVAILABLE_NOW, path=path, checkpoint=chk, state_partitions=_state_partitions(spark)))
         paths.append(path)
+        schema = labelled.schema
     await_queries(queries)
-    return spark.read.parquet(*paths)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def foreach_batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +115,23 @@ def foreach_batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     readings = sensor_readings(_labelled(spark, tables_dir, [TH]))
     await_queries([sinks.foreach_batch_sink(readings, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
-    return spark.read.parquet(path).select("batch_id", "sensorId", "timestamp", "temperature", "humidity")
+    return _batches(spark, path, readings.schema).select("batch_id", "sensorId", "timestamp", "temperature", "humidity")
 
 
 # --- per-batch monitor ----------------------------------------------------------
 
 
+AVERAGES = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("sensorId", StringType()),
+        StructField("avg_temperature", DoubleType()),
+    ]
+)
+COUNTS = StructType([StructField("unknown_sensor_count", LongType())])
+
+
 def _per_batch_monitor(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     run = new_run_dir(spark, name)
     avg_path, chk = table_location(run, "hourly_avg")
@@ -125,17 +152,17 @@ def _per_batch_monitor(spark: SparkSession, tables_dir: str, name: str) -> tuple
 def per_batch_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each micro-batch enriched and averaged on its own: partial means per batch."""
     avg_path, _ = _per_batch_monitor(spark, tables_dir, "per_batch_hourly_avg")
-    return spark.read.parquet(avg_path).select("batch_id", "window_start", "window_end", "sensorId", "avg_temperature")
+    return _batches(spark, avg_path, AVERAGES).select("batch_id", "window_start", "window_end", "sensorId", "avg_temperature")
 
 
 def th_monitor_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monitor as first deployed: per-batch hourly means and the running unknown-sensor total."""
     avg_path, count_path = _per_batch_monitor(spark, tables_dir, "th_monitor_per_batch")
     # One row per micro-batch: a running sum over batch ids.
-    counts = spark.read.parquet(count_path)
+    counts = _batches(spark, count_path, COUNTS)
     so_far = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = counts.select("batch_id", F.sum("unknown_sensor_count").over(so_far).alias("unknown_sensor_total"))
-    averages = spark.read.parquet(avg_path)
+    averages = _batches(spark, avg_path, AVERAGES)
     return averages.join(totals, on="batch_id", how="left").select(
         "batch_id", "window_start", "window_end", "sensorId", "avg_temperature", "unknown_sensor_total"
     )
@@ -209,7 +236,7 @@ def _complete_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(path)
 
     await_queries([sinks.foreach_batch_sink(df, replace, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="complete")])
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def hourly_avg_temperature_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,19 +264,30 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
         overwrite_batch(batch, path, batch_id)
 
     await_queries([sinks.foreach_batch_sink(total, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="update")])
-    totals = spark.read.parquet(path)
-    latest = totals.agg(F.max("batch_id")).scalar()
-    return totals.where(F.col("batch_id") == latest).select(F.col("unknown_sensor_count").cast("bigint"))
+    # The total after the latest batch that reported one; zero if none did.
+    totals = _batches(spark, path, COUNTS)
+    latest = F.max_by("unknown_sensor_count", "batch_id")
+    return totals.agg(F.coalesce(latest, F.lit(0)).cast("bigint").alias("unknown_sensor_count"))
 
 
 # --- stored feed tables -------------------------------------------------------------
 
 
-def _feed_table(spark: SparkSession, tables_dir: str, topic: str, table: str, writer_factory) -> DataFrame:
+def _feed_table(spark: SparkSession, tables_dir: str, topic: str, table: str, writer_factory, rows_of) -> DataFrame:
     path, chk = table_location(new_run_dir(spark, table), table)
-    writer = writer_factory(path, _flat_registry(spark, tables_dir), topic)
+    registry = _flat_registry(spark, tables_dir)
+    writer = writer_factory(path, registry, topic)
+    schema = rows_of(_static_labelled(spark, tables_dir, topic), registry, topic).schema
     await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir, [topic]), writer, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _static_labelled(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """The labelled records as a table, used only for their schema."""
+    from agroflux.operators.validate import label_records
+
+    t = TableSet(spark, tables_dir)
+    return label_records(t.feed_records(), t.sensor_ids(), [topic] if topic else None)
 
 
 RAW_ZONE_COLUMNS = {
@@ -261,33 +299,33 @@ PLACEMENT = ["zoneCode", "zoneId", "sensorLatitude", "sensorLongitude", "sensorT
 
 
 def raw_temperature_humidity_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, TH, "raw_temperature_humidity_zone", raw_zone_writer).select(*RAW_ZONE_COLUMNS[TH], *PLACEMENT)
+    return _feed_table(spark, tables_dir, TH, "raw_temperature_humidity_zone", raw_zone_writer, raw_zone_rows).select(*RAW_ZONE_COLUMNS[TH], *PLACEMENT)
 
 
 def raw_co2_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, CO2.topic, "raw_co2_zone", raw_zone_writer).select(*RAW_ZONE_COLUMNS[CO2.topic], *PLACEMENT)
+    return _feed_table(spark, tables_dir, CO2.topic, "raw_co2_zone", raw_zone_writer, raw_zone_rows).select(*RAW_ZONE_COLUMNS[CO2.topic], *PLACEMENT)
 
 
 def raw_soil_moisture_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "raw_soil_moisture_zone", raw_zone_writer).select(
+    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "raw_soil_moisture_zone", raw_zone_writer, raw_zone_rows).select(
         *RAW_ZONE_COLUMNS[SOIL_MOISTURE.topic], *PLACEMENT
     )
 
 
 def temperature_humidity_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, TH, "temperature_humidity_zone_merge", merge_zone_writer).select(
+    return _feed_table(spark, tables_dir, TH, "temperature_humidity_zone_merge", merge_zone_writer, merge_zone_rows).select(
         *RAW_ZONE_COLUMNS[TH][2:], *PLACEMENT
     )
 
 
 def co2_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, CO2.topic, "co2_zone_merge", merge_zone_writer).select(
+    return _feed_table(spark, tables_dir, CO2.topic, "co2_zone_merge", merge_zone_writer, merge_zone_rows).select(
         *RAW_ZONE_COLUMNS[CO2.topic][2:], *PLACEMENT
     )
 
 
 def soil_moisture_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "soil_moisture_zone_merge", merge_zone_writer).select(
+    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "soil_moisture_zone_merge", merge_zone_writer, merge_zone_rows).select(
         *RAW_ZONE_COLUMNS[SOIL_MOISTURE.topic][2:], *PLACEMENT
     )
 
@@ -296,4 +334,5 @@ def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records of all feeds into a quarantine table that survives restarts."""
     path, chk = table_location(new_run_dir(spark, "quarantine"), "quarantine")
     await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir), quarantine_writer(path), checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
-    return spark.read.parquet(path).select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")
+    schema = quarantine_rows_of(_static_labelled(spark, tables_dir)).schema
+    return spark.read.schema(schema).parquet(path).select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")

@@ -90,14 +90,19 @@ def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchW
     return _persisted(write)
 
 
+def quarantine_rows_of(labelled: DataFrame) -> DataFrame:
+    """Rejected records, once per broker record, dated by record time."""
+    rejects = labelled.where(F.col("status") != OK).select(*QUARANTINE_COLUMNS)
+    return rejects.dropDuplicates(["topic", "partition", "offset"]).withColumn("date", utc_date(F.col("timestamp")))
+
+
 def quarantine_writer(path: str) -> BatchWriter:
     """Batch writer of the quarantine table: rejected records, once per broker record."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed record carries its original record time, so it lands in
         # the same date folder: only the batch's dates are checked for keys.
-        rejects = batch.where(F.col("status") != OK).select(*QUARANTINE_COLUMNS)
-        rejects = rejects.dropDuplicates(["topic", "partition", "offset"]).withColumn("date", utc_date(F.col("timestamp")))
-        insert_absent(rejects, path, ["topic", "partition", "offset"], partition_by=["topic", "date"], prune_on="date")
+        rows = quarantine_rows_of(batch)
+        insert_absent(rows, path, ["topic", "partition", "offset"], partition_by=["topic", "date"], prune_on="date")
 
     return _persisted(write)
