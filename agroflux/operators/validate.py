@@ -220,9 +220,14 @@ def parse_measurements(counted: DataFrame, names: tuple[str, ...] = TEMPERATURE_
 
 
 def payload_time_field(records: DataFrame, topics: tuple[str, ...] = (CO2.topic, SOIL_MOISTURE.topic)) -> DataFrame:
-    """The payload time text (third field) of payload-timed records and its parsed time."""
+    """The payload time text of payload-timed records and its parsed time.
+
+    ``time_text`` is the third comma-separated field of the text as it is
+    (so ``'sensor1,1.0,'`` has an empty third field), null when the text has
+    fewer than three.
+    """
     text = decode_payload(F.col("value"))
-    time_text = F.get(payload_fields(text), 2)
+    time_text = F.get(F.split(text, ",", -1), 2)
     return (
         records.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
         .select("topic", "partition", "offset", time_text.alias("time_text"))

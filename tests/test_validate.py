@@ -122,3 +122,13 @@ def test_step_operators_agree_with_the_validator(spark, odd_tables):
     assert parsed.exceptAll(readings).count() == 0 and readings.exceptAll(parsed).count() == 0
     unknown = batch.unknown_sensor_count(spark, odd_tables).first()[0]
     assert unknown == not_known
+
+
+def test_payload_time_field_is_the_raw_third_field(spark):
+    from agroflux.operators.validate import payload_time_field
+
+    # Made-up CO2 payloads ending in commas or with too few fields.
+    rows = [("co2", "sensor1,1.0,", T0), ("co2", ",,", T0), ("co2", "sensor1", T0), ("co2", f"sensor1,1.0,{T},", T0), ("co2", None, T0)]
+    got = payload_time_field(records(spark, rows)).orderBy("offset").collect()
+    assert [r.time_text for r in got] == ["", "", None, T]
+    assert [r.payload_time is None for r in got] == [True, True, True, False]
