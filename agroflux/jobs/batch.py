@@ -26,7 +26,6 @@ from agroflux.operators.registry import flatten_zone_sensors as _flatten
 from agroflux.operators.registry import multi_zone_sensors as _multi_zone
 from agroflux.operators.registry import registry_issues as _registry_issues
 from agroflux.operators.validate import (
-    OK,
     UNKNOWN_SENSOR,
     feed_event_time,
     feed_view,

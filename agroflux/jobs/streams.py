@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from agroflux.operators.feeds import CO2, FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
 from agroflux.operators.registry import flatten_zone_sensors
 from agroflux.operators.aggregate import windowed_mean
-from agroflux.operators.validate import OK, UNKNOWN_SENSOR, sensor_readings
+from agroflux.operators.validate import UNKNOWN_SENSOR, sensor_readings
 from agroflux.plans.workspace import new_run_dir
 from agroflux.sources.feed_records import FEED_RECORD_SCHEMA, read_feed_stream
 from agroflux.sources.tables import FEED_RECORDS, TableSet

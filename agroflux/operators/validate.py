@@ -58,12 +58,13 @@ LABELLED_COLUMNS = [
 ]
 
 
-def _by_topic(values: dict[str, Column | int], default: Column | None = None) -> Column:
+def _by_topic(values: dict[str, Column | int]) -> Column:
+    """A value chosen by the record's topic (null for any other topic)."""
     out = None
     for topic, v in values.items():
         cond = F.col("topic") == topic
         out = F.when(cond, v) if out is None else out.when(cond, v)
-    return out.otherwise(default) if default is not None else out
+    return out
 
 
 def label_records(
