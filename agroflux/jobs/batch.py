@@ -222,13 +222,9 @@ def encode_readings(spark: SparkSession, tables_dir: str, topic: str = TH) -> Da
 
 def encoded_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encoded records of the three feeds from a single pass over the records."""
-    labelled = ok_rows(_labelled(spark, tables_dir)).cache()
-    sensor_ids = _tables(spark, tables_dir).sensor_ids()
-    out = None
-    for topic in FEEDS:
-        part = _encode(feed_view(labelled, topic), sensor_ids, topic)
-        out = part if out is None else out.unionByName(part)
-    return out
+    from agroflux.operators.encode import encode_all_feeds
+
+    return encode_all_feeds(ok_rows(_labelled(spark, tables_dir)), _tables(spark, tables_dir).sensor_ids())
 
 
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agroflux.functions.numbers import shortest_decimal_text
 from agroflux.functions.times import utc_wall_text
-from agroflux.operators.feeds import feed
+from agroflux.operators.feeds import FEEDS, feed
 from agroflux.plans.joins import join_dimension
 
 
@@ -32,6 +32,29 @@ def encode_readings(readings: DataFrame, sensor_ids: DataFrame, topic: str) -> D
     return joined.select(F.lit(spec.topic).alias("topic"), F.col("token").alias("key"), value.alias("value"))
 
 
+def encode_all_feeds(readings: DataFrame, sensor_ids: DataFrame) -> DataFrame:
+    """``encode_readings`` for every feed at once, in one pass over labelled rows.
+
+    ``readings`` are ok rows of ``label_records`` (all feeds, one column set);
+    each row is encoded by its own topic's layout, with no per-topic re-read.
+    """
+    measures = [m for spec in FEEDS.values() for m in spec.measures]
+    rows = readings.select("topic", "sensorId", "timestamp", "event_time", *measures)
+    tokens = sensor_ids.select("sensorId", "token")
+    joined = join_dimension(rows, tokens, on="sensorId", how="left")
+    value = None
+    for topic, spec in FEEDS.items():
+        text = F.concat_ws(
+            ",",
+            F.col("token"),
+            *[shortest_decimal_text(F.col(m)) for m in spec.measures],
+            utc_wall_text(F.col(spec.event_time_column)),
+        )
+        cond = F.col("topic") == topic
+        value = F.when(cond, text) if value is None else value.when(cond, text)
+    return joined.select("topic", F.col("token").alias("key"), value.alias("value"))
+
+
 def publish_records(records: DataFrame, path: str | None = None, *, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write encoded records to their topics with UTF-8 key and value bytes.
 

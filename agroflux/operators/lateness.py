@@ -40,7 +40,9 @@ def late_rows_dropped(
     and ``timestamp`` (event time).
     """
     positioned = dense_positions(records.select("arrival"), "arrival", "_pos")
-    batch_of = positioned.select("arrival", F.floor(F.col("_pos") / records_per_trigger).alias("batch_id"))
+    # Used twice below: written once to the session's checkpoint folder, which
+    # also cuts the lineage of the positional scan.
+    batch_of = positioned.select("arrival", F.floor(F.col("_pos") / records_per_trigger).alias("batch_id")).checkpoint()
     per_batch_records = batch_of.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
 
     rows = readings.select("arrival", "timestamp").join(batch_of, on="arrival")
