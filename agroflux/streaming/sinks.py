@@ -179,3 +179,48 @@ def insert_absent(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def merge_earliest(rows: DataFrame, path: str, key: str, time: str, partition_col: str) -> None:
+    """Keep, per ``key``, the rows of its copy with the earliest ``time`` at ``path``.
+
+    ``rows`` hold one copy per key (several rows per key are allowed, such as
+    one per zone, all with the same ``time`` and ``partition_col``). Absent
+    keys are appended. A key stored from a later copy is replaced: only the
+    partition folders holding the old or the new rows are read, rewritten
+    from a checkpointed copy (the folders are read and overwritten) and swapped
+    in by dynamic partition overwrite, together with the batch's new keys
+    that fall in those folders. Replaying a batch finds nothing to insert or
+    replace. Two gaps remain on plain Parquet, which a transactional table
+    format closes: a crash inside the swap itself can lose that folder, and a
+    folder whose only rows move to another folder keeps them (an overwrite
+    cannot empty a folder it writes no rows to).
+    """
+    spark = rows.sparkSession
+    stored = _stored(spark, path)
+    if stored is None:
+        rows.write.mode("append").partitionBy(partition_col).parquet(path)
+        return
+    known = stored.groupBy(key).agg(F.min(time).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
+    flagged = rows.join(known, on=key, how="left").persist()
+    try:
+        flagged.count()
+        fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
+        better = flagged.where(F.col(time) < F.col("_stored_time"))
+        if not better.isEmpty():
+            parts = better.select(F.col("_stored_part").alias("p")).union(better.select(F.col(partition_col).alias("p")))
+            touched = [r.p for r in parts.distinct().collect()]
+            in_touched = F.col(partition_col).isin(touched)
+            kept = stored.where(in_touched).join(better.select(key).distinct(), on=key, how="left_anti")
+            incoming = better.drop("_stored_time", "_stored_part").unionByName(fresh.where(in_touched))
+            replaced = kept.unionByName(incoming).checkpoint()
+            (
+                replaced.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_col)
+                .parquet(path)
+            )
+            fresh = fresh.where(~in_touched)
+        fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    finally:
+        flagged.unpersist()

@@ -4,13 +4,14 @@
   per broker record (topic, partition, offset), re-sent copies kept,
   partitioned by date.
 * Merge tables: each distinct payload of one feed stored once, from its
-  earliest copy; later copies and replays are not inserted.
+  earliest copy; later copies and replays are not inserted, and a stored
+  copy is replaced when an earlier one arrives in a later batch.
 * Quarantine: every rejected record with its reason and raw bytes,
   partitioned by topic and then by the UTC date of the record time.
 
-All three are ``foreachBatch`` writers built on ``insert_absent``, so a
-replayed batch, a restart or a replayed broker record leaves the table as it
-is. Each keeps one writer per table.
+All three are ``foreachBatch`` writers built on ``insert_absent`` and
+``merge_earliest``, so a replayed batch, a restart or a replayed broker
+record leaves the table as it is. Each keeps one writer per table.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from agroflux.operators.enrich import enrich_with_zones
 from agroflux.operators.feeds import feed
 from agroflux.operators.quality import QUARANTINE_COLUMNS
 from agroflux.operators.validate import OK
-from agroflux.streaming.sinks import insert_absent
+from agroflux.streaming.sinks import insert_absent, merge_earliest
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -85,7 +86,7 @@ def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchW
     """Batch writer of a merge table at ``path``: insert payloads not stored yet."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(merge_zone_rows(batch, flat_registry, topic), path, ["value_text"], partition_by=["date"])
+        merge_earliest(merge_zone_rows(batch, flat_registry, topic), path, "value_text", "timestamp", "date")
 
     return _persisted(write)
 
