@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agroflux.operators import quality
 from agroflux.operators.aggregate import daily_sensor_summary as _daily_summary
+from agroflux.operators.aggregate import daily_feed_summary as _daily_feed_summary
 from agroflux.operators.aggregate import daily_zone_summary as _daily_zone_summary
 from agroflux.operators.aggregate import windowed_mean
 from agroflux.operators.dedup import earliest_copy
@@ -209,6 +210,19 @@ def daily_zone_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_zone_summary(_enrich(_dedup(spark, tables_dir), _flat_registry(spark, tables_dir)))
 
 
+def daily_feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, sensor and UTC day: count and range of the feed's measurement, copies counted once.
+
+    Event time is the record time on the temperature feed (measurement:
+    temperature) and the payload time on the CO2 and soil feeds.
+    """
+    ok = ok_rows(_labelled(spark, tables_dir))
+    value = F.coalesce("temperature", "co2", "soilMoisture")
+    rows = ok.select("value_text", "topic", "sensorId", feed_event_time().alias("event_time"), value.alias("value"))
+    first = earliest_copy(rows, time="event_time")
+    return _daily_feed_summary(first)
+
+
 # --- encoding and publishing --------------------------------------------------
 
 

@@ -79,3 +79,17 @@ def daily_zone_summary(enriched: DataFrame) -> DataFrame:
         F.max("humidity").alias("max_humidity"),
         F.avg("humidity").alias("avg_humidity"),
     )
+
+
+def daily_feed_summary(readings: DataFrame) -> DataFrame:
+    """Per feed, sensor and UTC day of event time: count and range of the feed's measurement.
+
+    ``readings`` have ``topic, sensorId, event_time`` and ``value`` (the
+    feed's own measurement), one row per reading.
+    """
+    return readings.groupBy("topic", "sensorId", utc_date(F.col("event_time")).alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("avg_value"),
+    )

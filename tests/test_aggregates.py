@@ -132,3 +132,19 @@ def test_daily_zone_summary(spark, odd_tables):
         assert g.readings == len(rs)
         assert brute.close(g.avg_temperature, brute.mean([r["m1"] for r in rs]))
         assert brute.close(g.avg_humidity, brute.mean([r["m2"] for r in rs]))
+
+
+def test_daily_feed_summary(spark, odd_tables):
+    ok = [r for r in brute.labelled_rows(odd_tables) if r["status"] == "ok"]
+    first = {}
+    for r in ok:
+        t = r["timestamp"] if r["topic"] == "temperature_humidity" else r["event_time"]
+        if r["value_text"] not in first or t < first[r["value_text"]][0]:
+            first[r["value_text"]] = (t, r)
+    groups = collections.defaultdict(list)
+    for t, r in first.values():
+        groups[(r["topic"], r["sensorId"], t.date())].append(r["m1"])
+    got = {(g.topic, g.sensorId, g.date): g for g in batch.daily_feed_summary(spark, odd_tables).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        assert got[k].readings == len(vals) and brute.close(got[k].avg_value, brute.mean(vals))
