@@ -46,12 +46,14 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
-    return read_feed_stream(spark, TableSet(spark, tables_dir).path(FEED_RECORDS), topics=topics)
+def _records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False) -> DataFrame:
+    path = TableSet(spark, tables_dir).path(FEED_RECORDS)
+    return read_feed_stream(spark, path, topics=topics, keep_arrival_order=ordered)
 
 
-def _labelled(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
-    return monitors.labelled_stream(_records(spark, tables_dir, topics), TableSet(spark, tables_dir).sensor_ids(), topics)
+def _labelled(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False) -> DataFrame:
+    records = _records(spark, tables_dir, topics, ordered)
+    return monitors.labelled_stream(records, TableSet(spark, tables_dir).sensor_ids(), topics)
 
 
 def _flat_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,8 +197,12 @@ def th_hourly_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def th_hourly_monitor_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly monitor with re-sent copies removed first, within the watermark."""
-    deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
+    """The hourly monitor with re-sent copies removed first, within the watermark.
+
+    Records are read in stored order, so of the copies in one trigger the
+    first to arrive is kept: the original, unless a re-send overtook it.
+    """
+    deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
     out = windowed_mean(deduped, "temperature", "avg_temperature")
     return _to_files(out, spark, "th_hourly_dedup").select("window_start", "window_end", "sensorId", "avg_temperature")
 
@@ -224,7 +230,7 @@ def hourly_avg_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean temperature readings, re-sent copies dropped within the watermark."""
-    out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
+    out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
     return _to_files(out, spark, "readings_dedup").select("value_text", "sensorId", "timestamp", "temperature", "humidity")
 
 

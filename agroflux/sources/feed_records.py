@@ -63,6 +63,7 @@ def read_feed_stream(
     topics: list[str] | None = None,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    keep_arrival_order: bool = False,
 ) -> DataFrame:
     """Broker records as an unbounded stream, restartable from its checkpoint.
 
@@ -72,6 +73,9 @@ def read_feed_stream(
     ``source="files"`` reads Parquet files of stored records from ``path``: a
     folder, or a single ``.parquet`` file, whose folder is then listed with a
     glob filter for that file name. Both give the same seven columns.
+    ``keep_arrival_order`` keeps each split's records in the order stored (no
+    spreading of a single file), for consumers where the first copy to
+    arrive must win.
     """
     opts = dict(options or {})
     if source == "kafka":
@@ -98,7 +102,7 @@ def read_feed_stream(
     stream = reader.parquet(folder).select(*RECORD_COLUMNS)
     if topics:
         stream = stream.where(stream["topic"].isin(list(topics)))
-    if single_file:
+    if single_file and not keep_arrival_order:
         # One stored file is read in as many tasks as it has row groups; when
         # that is fewer than the cores, spread each batch round-robin.
         cores = spark.sparkContext.defaultParallelism

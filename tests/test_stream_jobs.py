@@ -103,3 +103,14 @@ def test_stored_feed_tables(spark, odd_tables, rows):
     quarantine = streams.quarantine_stream(spark, odd_tables)
     assert quarantine.count() == len(rejects)
     assert quarantine.where(F.col("status") == "ok").count() == 0
+
+
+def test_dedup_monitor_keeps_earliest_copies_in_stored_order(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    th = [r for r in brute.labelled_rows(tables) if r["topic"] == "temperature_humidity" and r["status"] == "ok"]
+    first = {}
+    for r in th:
+        if r["value_text"] not in first or r["timestamp"] < first[r["value_text"]]["timestamp"]:
+            first[r["value_text"]] = r
+    groups = _closed(_by_hour(list(first.values()), lambda r: (r["sensorId"],), "m1"), max(r["timestamp"] for r in th))
+    _check_means(streams.th_hourly_monitor_dedup(spark, tables), groups, ["sensorId"], "avg_temperature")
