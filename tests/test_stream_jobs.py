@@ -114,3 +114,18 @@ def test_dedup_monitor_keeps_earliest_copies_in_stored_order(spark, data_root):
             first[r["value_text"]] = r
     groups = _closed(_by_hour(list(first.values()), lambda r: (r["sensorId"],), "m1"), max(r["timestamp"] for r in th))
     _check_means(streams.th_hourly_monitor_dedup(spark, tables), groups, ["sensorId"], "avg_temperature")
+
+
+def test_per_batch_monitors_in_one_trigger(spark, odd_tables, rows):
+    table = batch.hourly_avg_temperature(spark, odd_tables)
+    per_batch = streams.per_batch_hourly_avg(spark, odd_tables)
+    assert {r.batch_id for r in per_batch.select("batch_id").distinct().collect()} == {0}
+    # Enriched rows are averaged, so a sensor placed twice counts twice: the
+    # same mean, summed in another order.
+    want = {(r.window_start, r.sensorId): r.avg_temperature for r in table.collect()}
+    got = {(r.window_start, r.sensorId): r.avg_temperature for r in per_batch.collect()}
+    assert set(got) == set(want)
+    assert all(brute.close(got[k], want[k], rel=1e-12) for k in want)
+    unknown = sum(1 for r in rows if r["topic"] == "temperature_humidity" and r["status"] == "unknown_sensor")
+    monitor = streams.th_monitor_per_batch(spark, odd_tables)
+    assert {r.unknown_sensor_total for r in monitor.select("unknown_sensor_total").distinct().collect()} == {unknown}
