@@ -181,7 +181,9 @@ def insert_absent(
     writer.parquet(path)
 
 
-def merge_earliest(rows: DataFrame, path: str, key: str, time: str, partition_col: str) -> None:
+def merge_earliest(
+    rows: DataFrame, path: str, key: str, time: str, partition_col: str, *, key_fixes_partition: bool = False
+) -> None:
     """Keep, per ``key``, the rows of its copy with the earliest ``time`` at ``path``.
 
     ``rows`` hold one copy per key (several rows per key are allowed, such as
@@ -195,12 +197,20 @@ def merge_earliest(rows: DataFrame, path: str, key: str, time: str, partition_co
     format closes: a crash inside the swap itself can lose that folder, and a
     folder whose only rows move to another folder keeps them (an overwrite
     cannot empty a folder it writes no rows to).
+
+    With ``key_fixes_partition`` (every copy of a key lands in the same
+    folder, as when the folder is a function of the payload itself) only the
+    batch's folders are read for stored keys; otherwise the whole stored key
+    column is.
     """
     spark = rows.sparkSession
     stored = _stored(spark, path)
     if stored is None:
         rows.write.mode("append").partitionBy(partition_col).parquet(path)
         return
+    if key_fixes_partition:
+        values = [r[0] for r in rows.select(partition_col).distinct().collect()]
+        stored = stored.where(F.col(partition_col).isin(values))
     known = stored.groupBy(key).agg(F.min(time).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
     flagged = rows.join(known, on=key, how="left").persist()
     try:

@@ -85,8 +85,13 @@ def raw_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWri
 def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWriter:
     """Batch writer of a merge table at ``path``: insert payloads not stored yet."""
 
+    # On payload-timed feeds the date comes from the payload text itself, so
+    # every copy of a payload lands in one date folder.
+    fixed = feed(topic).payload_event_time
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_earliest(merge_zone_rows(batch, flat_registry, topic), path, "value_text", "timestamp", "date")
+        rows = merge_zone_rows(batch, flat_registry, topic)
+        merge_earliest(rows, path, "value_text", "timestamp", "date", key_fixes_partition=fixed)
 
     return _persisted(write)
 
