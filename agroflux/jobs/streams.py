@@ -11,17 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from agroflux.operators.feeds import CO2, FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
-from agroflux.operators.registry import flatten_zone_sensors
 from agroflux.operators.aggregate import windowed_mean
-from agroflux.operators.validate import UNKNOWN_SENSOR, sensor_readings
+from agroflux.operators.feeds import CO2, FEEDS, MEASURE_FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
+from agroflux.operators.registry import flatten_zone_sensors
+from agroflux.operators.validate import UNKNOWN_SENSOR, label_records, sensor_readings
 from agroflux.plans.workspace import new_run_dir
 from agroflux.sources.feed_records import FEED_RECORD_SCHEMA, read_feed_stream
 from agroflux.sources.tables import FEED_RECORDS, TableSet
-from agroflux.streaming import monitors
-from agroflux.streaming import sinks
+from agroflux.streaming import monitors, sinks
 from agroflux.streaming.sinks import await_queries, overwrite_batch, table_location
 from agroflux.streaming.tables import (
     merge_zone_rows,
@@ -46,12 +53,16 @@ def _state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _records(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False) -> DataFrame:
+def _records(
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False
+) -> DataFrame:
     path = TableSet(spark, tables_dir).path(FEED_RECORDS)
     return read_feed_stream(spark, path, topics=topics, keep_arrival_order=ordered)
 
 
-def _labelled(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False) -> DataFrame:
+def _labelled(
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False
+) -> DataFrame:
     records = _records(spark, tables_dir, topics, ordered)
     return monitors.labelled_stream(records, TableSet(spark, tables_dir).sensor_ids(), topics)
 
@@ -61,17 +72,36 @@ def _flat_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_zone_sensors(TableSet(spark, tables_dir).zone_registry()).cache()
 
 
-def _to_files(df: DataFrame, spark: SparkSession, name: str, *, partition_by: list[str] | None = None) -> DataFrame:
+def _to_files(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Append the stream to a Parquet file sink and return what it stored."""
     path, chk = table_location(new_run_dir(spark, name), name)
-    q = sinks.stream_sink(df, fmt="parquet", path=path, checkpoint=chk, trigger=AVAILABLE_NOW, partition_by=partition_by, state_partitions=_state_partitions(spark))
+    q = sinks.stream_sink(
+        df,
+        fmt="parquet",
+        path=path,
+        checkpoint=chk,
+        trigger=AVAILABLE_NOW,
+        state_partitions=_state_partitions(spark),
+    )
     await_queries([q])
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Per-batch output stored as ``<path>/batch_id=<id>``, read with its schema (empty if none)."""
-    from pyspark.sql.types import IntegerType, StructField, StructType
+def _each_batch(spark: SparkSession, df: DataFrame, fn, checkpoint: str, output_mode: str = "append") -> None:
+    """Run ``fn`` on every micro-batch of ``df`` until the input is used up."""
+    q = sinks.foreach_batch_sink(
+        df,
+        fn,
+        checkpoint=checkpoint,
+        trigger=AVAILABLE_NOW,
+        output_mode=output_mode,
+        state_partitions=_state_partitions(spark),
+    )
+    await_queries([q])
+
 
+def _batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Per-batch output stored as ``<path>/batch_id=<id>``, read with its schema (empty if none)."""
     return spark.read.schema(StructType([*schema.fields, StructField("batch_id", IntegerType())])).parquet(path)
 
 
@@ -91,7 +121,8 @@ def stream_source(spark: SparkSession, tables_dir: str, topic: str = TH) -> Data
 def event_time_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with a 5-minute watermark declared; no stateful step follows, so nothing drops."""
     readings = sensor_readings(_labelled(spark, tables_dir, [TH])).withWatermark("timestamp", "5 minutes")
-    return _to_files(readings, spark, "readings_watermarked").select("sensorId", "timestamp", "temperature", "humidity")
+    stored = _to_files(readings, spark, "readings_watermarked")
+    return stored.select("sensorId", "timestamp", "temperature", "humidity")
 
 
 def stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +130,13 @@ def stream_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_sink")
     queries, paths, schema = [], [], None
     for topic in FEEDS:
-        labelled = _labelled(spark, tables_dir, [topic]).select("topic", "partition", "offset", "timestamp", "value_text", "status")
+        labelled = _labelled(spark, tables_dir, [topic])
+        labelled = labelled.select("topic", "partition", "offset", "timestamp", "value_text", "status")
         path, chk = table_location(run, topic)
-        queries.append(sinks.stream_sink(labelled, fmt="parquet", output_mode="append", trigger=AVAILABLE_NOW, path=path, checkpoint=chk, state_partitions=_state_partitions(spark)))
+        q = sinks.stream_sink(
+            labelled, fmt="parquet", output_mode="append", trigger=AVAILABLE_NOW, path=path, checkpoint=chk
+        )
+        queries.append(q)
         paths.append(path)
         schema = labelled.schema
     await_queries(queries)
@@ -116,8 +151,9 @@ def foreach_batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
         overwrite_batch(batch, path, batch_id)
 
     readings = sensor_readings(_labelled(spark, tables_dir, [TH]))
-    await_queries([sinks.foreach_batch_sink(readings, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
-    return _batches(spark, path, readings.schema).select("batch_id", "sensorId", "timestamp", "temperature", "humidity")
+    _each_batch(spark, readings, store, chk)
+    stored = _batches(spark, path, readings.schema)
+    return stored.select("batch_id", "sensorId", "timestamp", "temperature", "humidity")
 
 
 # --- per-batch monitor ----------------------------------------------------------
@@ -154,7 +190,8 @@ def _per_batch_monitor(spark: SparkSession, tables_dir: str, name: str) -> tuple
 def per_batch_hourly_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each micro-batch enriched and averaged on its own: partial means per batch."""
     avg_path, _ = _per_batch_monitor(spark, tables_dir, "per_batch_hourly_avg")
-    return _batches(spark, avg_path, AVERAGES).select("batch_id", "window_start", "window_end", "sensorId", "avg_temperature")
+    stored = _batches(spark, avg_path, AVERAGES)
+    return stored.select("batch_id", "window_start", "window_end", "sensorId", "avg_temperature")
 
 
 def th_monitor_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,10 +219,8 @@ def process_sensor_data(
     keys: tuple[str, ...] = ("sensorId",),
 ) -> DataFrame:
     """Closed windowed mean of one measurement per sensor, with a watermark, append mode."""
-    from agroflux.operators.feeds import MEASURE_FEEDS
-
-    topic = MEASURE_FEEDS[field].topic
-    out = monitors.process_sensor_data(_labelled(spark, tables_dir, [topic]), field, window=window, lateness=lateness, keys=keys)
+    labelled = _labelled(spark, tables_dir, [MEASURE_FEEDS[field].topic])
+    out = monitors.process_sensor_data(labelled, field, window=window, lateness=lateness, keys=keys)
     return _to_files(out, spark, f"{field}_windowed").select("window_start", "window_end", *keys, "avg_value")
 
 
@@ -204,7 +239,8 @@ def th_hourly_monitor_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
     out = windowed_mean(deduped, "temperature", "avg_temperature")
-    return _to_files(out, spark, "th_hourly_dedup").select("window_start", "window_end", "sensorId", "avg_temperature")
+    stored = _to_files(out, spark, "th_hourly_dedup")
+    return stored.select("window_start", "window_end", "sensorId", "avg_temperature")
 
 
 def hourly_avg_humidity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +267,8 @@ def hourly_avg_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean temperature readings, re-sent copies dropped within the watermark."""
     out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
-    return _to_files(out, spark, "readings_dedup").select("value_text", "sensorId", "timestamp", "temperature", "humidity")
+    stored = _to_files(out, spark, "readings_dedup")
+    return stored.select("value_text", "sensorId", "timestamp", "temperature", "humidity")
 
 
 def _complete_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -241,7 +278,7 @@ def _complete_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     def replace(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
 
-    await_queries([sinks.foreach_batch_sink(df, replace, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="complete")])
+    _each_batch(spark, df, replace, chk, output_mode="complete")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -269,7 +306,7 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
     def store(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, path, batch_id)
 
-    await_queries([sinks.foreach_batch_sink(total, store, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW, output_mode="update")])
+    _each_batch(spark, total, store, chk, output_mode="update")
     # The total after the latest batch that reported one; zero if none did.
     totals = _batches(spark, path, COUNTS)
     latest = F.max_by("unknown_sensor_count", "batch_id")
@@ -280,18 +317,17 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _feed_table(spark: SparkSession, tables_dir: str, topic: str, table: str, writer_factory, rows_of) -> DataFrame:
+    """Stream one feed into a stored feed table and return its content."""
     path, chk = table_location(new_run_dir(spark, table), table)
     registry = _flat_registry(spark, tables_dir)
     writer = writer_factory(path, registry, topic)
     schema = rows_of(_static_labelled(spark, tables_dir, topic), registry, topic).schema
-    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir, [topic]), writer, checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
+    _each_batch(spark, _labelled(spark, tables_dir, [topic]), writer, chk)
     return spark.read.schema(schema).parquet(path)
 
 
 def _static_labelled(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """The labelled records as a table, used only for their schema."""
-    from agroflux.operators.validate import label_records
-
     t = TableSet(spark, tables_dir)
     return label_records(t.feed_records(), t.sensor_ids(), [topic] if topic else None)
 
@@ -305,40 +341,41 @@ PLACEMENT = ["zoneCode", "zoneId", "sensorLatitude", "sensorLongitude", "sensorT
 
 
 def raw_temperature_humidity_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, TH, "raw_temperature_humidity_zone", raw_zone_writer, raw_zone_rows).select(*RAW_ZONE_COLUMNS[TH], *PLACEMENT)
+    stored = _feed_table(spark, tables_dir, TH, "raw_temperature_humidity_zone", raw_zone_writer, raw_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[TH], *PLACEMENT)
 
 
 def raw_co2_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, CO2.topic, "raw_co2_zone", raw_zone_writer, raw_zone_rows).select(*RAW_ZONE_COLUMNS[CO2.topic], *PLACEMENT)
+    stored = _feed_table(spark, tables_dir, CO2.topic, "raw_co2_zone", raw_zone_writer, raw_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[CO2.topic], *PLACEMENT)
 
 
 def raw_soil_moisture_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "raw_soil_moisture_zone", raw_zone_writer, raw_zone_rows).select(
-        *RAW_ZONE_COLUMNS[SOIL_MOISTURE.topic], *PLACEMENT
-    )
+    topic = SOIL_MOISTURE.topic
+    stored = _feed_table(spark, tables_dir, topic, "raw_soil_moisture_zone", raw_zone_writer, raw_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[topic], *PLACEMENT)
 
 
 def temperature_humidity_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, TH, "temperature_humidity_zone_merge", merge_zone_writer, merge_zone_rows).select(
-        *RAW_ZONE_COLUMNS[TH][2:], *PLACEMENT
-    )
+    stored = _feed_table(spark, tables_dir, TH, "temperature_humidity_zone_merge", merge_zone_writer, merge_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[TH][2:], *PLACEMENT)
 
 
 def co2_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, CO2.topic, "co2_zone_merge", merge_zone_writer, merge_zone_rows).select(
-        *RAW_ZONE_COLUMNS[CO2.topic][2:], *PLACEMENT
-    )
+    stored = _feed_table(spark, tables_dir, CO2.topic, "co2_zone_merge", merge_zone_writer, merge_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[CO2.topic][2:], *PLACEMENT)
 
 
 def soil_moisture_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _feed_table(spark, tables_dir, SOIL_MOISTURE.topic, "soil_moisture_zone_merge", merge_zone_writer, merge_zone_rows).select(
-        *RAW_ZONE_COLUMNS[SOIL_MOISTURE.topic][2:], *PLACEMENT
-    )
+    topic = SOIL_MOISTURE.topic
+    stored = _feed_table(spark, tables_dir, topic, "soil_moisture_zone_merge", merge_zone_writer, merge_zone_rows)
+    return stored.select(*RAW_ZONE_COLUMNS[topic][2:], *PLACEMENT)
 
 
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records of all feeds into a quarantine table that survives restarts."""
     path, chk = table_location(new_run_dir(spark, "quarantine"), "quarantine")
-    await_queries([sinks.foreach_batch_sink(_labelled(spark, tables_dir), quarantine_writer(path), checkpoint=chk, state_partitions=_state_partitions(spark), trigger=AVAILABLE_NOW)])
+    _each_batch(spark, _labelled(spark, tables_dir), quarantine_writer(path), chk)
     schema = quarantine_rows_of(_static_labelled(spark, tables_dir)).schema
-    return spark.read.schema(schema).parquet(path).select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")
+    stored = spark.read.schema(schema).parquet(path)
+    return stored.select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")
