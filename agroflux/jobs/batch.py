@@ -164,7 +164,8 @@ def enrich_with_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ok = ok_rows(_labelled(spark, tables_dir, [TH])).select("value_text", "sensorId", "timestamp", "temperature", "humidity")
+    ok = ok_rows(_labelled(spark, tables_dir, [TH]))
+    ok = ok.select("value_text", "sensorId", "timestamp", "temperature", "humidity")
     return earliest_copy(ok)
 
 
@@ -246,7 +247,8 @@ def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "publish_readings") + "/records"
     publish_records(encoded_all_feeds(spark, tables_dir), path)
     stored = spark.read.schema("key binary, value binary, topic string").parquet(path)
-    return stored.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    key, value = F.col("key").cast("string"), F.col("value").cast("string")
+    return stored.select("topic", key.alias("key"), value.alias("value"))
 
 
 # --- cross-feed tables and reports ---------------------------------------------

@@ -55,14 +55,17 @@ def encode_all_feeds(readings: DataFrame, sensor_ids: DataFrame) -> DataFrame:
     return joined.select("topic", F.col("token").alias("key"), value.alias("value"))
 
 
-def publish_records(records: DataFrame, path: str | None = None, *, fmt: str = "parquet", options: dict | None = None) -> None:
+def publish_records(
+    records: DataFrame, path: str | None = None, *, fmt: str = "parquet", options: dict | None = None
+) -> None:
     """Write encoded records to their topics with UTF-8 key and value bytes.
 
     With ``fmt="kafka"`` each row goes to its ``topic`` on the brokers named in
     ``options``; otherwise the records are stored at ``path`` partitioned by
     topic, one folder per topic, in the broker's key/value byte layout.
     """
-    out = records.select("topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    key, value = F.col("key").cast("binary"), F.col("value").cast("binary")
+    out = records.select("topic", key.alias("key"), value.alias("value"))
     writer = out.write
     for k, v in (options or {}).items():
         writer = writer.option(k, v)

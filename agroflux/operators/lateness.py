@@ -49,11 +49,17 @@ def late_rows_dropped(
     maxima = rows.groupBy("batch_id").agg(F.max("timestamp").alias("_max"))
     # Greatest event time over the batches before each batch that has readings.
     before = exclusive_running_max(maxima, [], "batch_id", "_max", "_seen")
-    previous = before.select((F.col("batch_id") + 1).alias("batch_id"), F.col("_seen").alias("_seen_prev"), F.lit(True).alias("_prev"))
+    previous = before.select(
+        (F.col("batch_id") + 1).alias("batch_id"), F.col("_seen").alias("_seen_prev"), F.lit(True).alias("_prev")
+    )
+    delay = F.expr(f"make_dt_interval(0, 0, 0, {lateness_seconds})")
+    # Late rows are judged by the previous batch's watermark: the greatest time
+    # seen before batch b - 1 when that batch had readings, else before b.
+    seen_for_late = F.when(F.col("_prev"), F.col("_seen_prev")).otherwise(F.col("_seen"))
     marks = before.join(previous, on="batch_id", how="left").select(
         "batch_id",
-        (F.col("_seen") - F.expr(f"make_dt_interval(0, 0, 0, {lateness_seconds})")).alias("watermark"),
-        (F.when(F.col("_prev"), F.col("_seen_prev")).otherwise(F.col("_seen")) - F.expr(f"make_dt_interval(0, 0, 0, {lateness_seconds})")).alias("_late_mark"),
+        (F.col("_seen") - delay).alias("watermark"),
+        (seen_for_late - delay).alias("_late_mark"),
     )
     judged = rows.join(marks, on="batch_id").withColumn("_end", hour_window(F.col("timestamp"), window).getField("end"))
     dropped = judged.groupBy("batch_id").agg(

@@ -67,7 +67,9 @@ def process_sensor_data(
     return windowed_mean(rows, field, out, time=time, keys=keys, length=window)
 
 
-def hourly_by_zone_stream(readings: DataFrame, flat_registry: DataFrame, *, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def hourly_by_zone_stream(
+    readings: DataFrame, flat_registry: DataFrame, *, lateness: str = DEFAULT_LATENESS
+) -> DataFrame:
     """Closed hourly mean temperature per zone: readings joined to the static registry.
 
     The watermark is declared on the readings, before the join, so it follows
@@ -130,4 +132,6 @@ def per_batch_monitor(
         finally:
             rows.unpersist()
 
-    return foreach_batch_sink(labelled, per_batch, checkpoint=checkpoint, trigger=trigger, state_partitions=state_partitions)
+    return foreach_batch_sink(
+        labelled, per_batch, checkpoint=checkpoint, trigger=trigger, state_partitions=state_partitions
+    )

@@ -218,7 +218,8 @@ def merge_earliest(
         fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
         better = flagged.where(F.col(time) < F.col("_stored_time"))
         if not better.isEmpty():
-            parts = better.select(F.col("_stored_part").alias("p")).union(better.select(F.col(partition_col).alias("p")))
+            old_parts = better.select(F.col("_stored_part").alias("p"))
+            parts = old_parts.union(better.select(F.col(partition_col).alias("p")))
             touched = [r.p for r in parts.distinct().collect()]
             in_touched = F.col(partition_col).isin(touched)
             kept = stored.where(in_touched).join(better.select(key).distinct(), on=key, how="left_anti")

@@ -47,7 +47,8 @@ def raw_zone_rows(labelled: DataFrame, flat_registry: DataFrame, topic: str) ->
     """
     spec = feed(topic)
     ok = labelled.where((F.col("topic") == topic) & (F.col("status") == OK))
-    records = ok.dropDuplicates(["partition", "offset"]).select("partition", "offset", "value_text", *_reading_columns(topic))
+    records = ok.dropDuplicates(["partition", "offset"])
+    records = records.select("partition", "offset", "value_text", *_reading_columns(topic))
     enriched = enrich_with_zones(records, flat_registry)
     return enriched.withColumn("date", utc_date(F.col(spec.event_time_column)))
 
