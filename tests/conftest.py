@@ -35,6 +35,11 @@ def small_tables(data_root: str) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_tables(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_tables(data_root: str) -> str:
     # A small copy of the tables with nulls, repeated rows and repeated keys.

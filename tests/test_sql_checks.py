@@ -37,7 +37,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-@pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize("which", ["small_tables", "mid_tables", "odd_tables"])
 def test_query_matches_reference_sql(spark, request, which, name):
     tables = request.getfixturevalue(which)
     cols, want = _duck(tables, oracle_queries()[name])
