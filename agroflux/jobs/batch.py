@@ -354,7 +354,7 @@ def late_rows_dropped(spark: SparkSession, tables_dir: str, records_per_trigger:
     t = _tables(spark, tables_dir)
     records = read_in_arrival_order(spark, t.path("feed_records")).where(F.col("topic") == TH)
     labelled = label_records(records, t.sensor_ids(), [TH], carry=("arrival",))
-    readings = ok_rows(labelled).select("arrival", "timestamp")
+    readings = ok_rows(labelled).select("arrival", "timestamp", "sensorId")
     return model(records, readings, records_per_trigger)
 
 

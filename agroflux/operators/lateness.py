@@ -36,8 +36,11 @@ def late_rows_dropped(
     """Per micro-batch: records read, readings, the watermark and readings dropped late.
 
     ``records`` are the stream's records with ``arrival`` (their order of
-    arrival); ``readings`` are the clean readings among them with ``arrival``
-    and ``timestamp`` (event time).
+    arrival); ``readings`` are the clean readings among them with ``arrival``,
+    ``timestamp`` (event time) and ``sensorId``. ``late_groups_dropped``
+    counts the distinct (window, sensor) groups among the dropped readings:
+    Spark's own ``numRowsDroppedByWatermark`` counts rows after its map-side
+    partial aggregate, which is this figure when one task reads a batch.
     """
     positioned = dense_positions(records.select("arrival"), "arrival", "_pos")
     # Used twice below: written once to the session's checkpoint folder, which
@@ -45,7 +48,7 @@ def late_rows_dropped(
     batch_of = positioned.select("arrival", F.floor(F.col("_pos") / records_per_trigger).alias("batch_id")).checkpoint()
     per_batch_records = batch_of.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
 
-    rows = readings.select("arrival", "timestamp").join(batch_of, on="arrival")
+    rows = readings.select("arrival", "timestamp", "sensorId").join(batch_of, on="arrival")
     maxima = rows.groupBy("batch_id").agg(F.max("timestamp").alias("_max"))
     # Greatest event time over the batches before each batch that has readings.
     before = exclusive_running_max(maxima, [], "batch_id", "_max", "_seen")
@@ -62,9 +65,11 @@ def late_rows_dropped(
         (seen_for_late - delay).alias("_late_mark"),
     )
     judged = rows.join(marks, on="batch_id").withColumn("_end", hour_window(F.col("timestamp"), window).getField("end"))
+    is_late = F.col("_late_mark").isNotNull() & (F.col("_end") <= F.col("_late_mark"))
     dropped = judged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.count_if(F.col("_late_mark").isNotNull() & (F.col("_end") <= F.col("_late_mark"))).alias("late_rows_dropped"),
+        F.count_if(is_late).alias("late_rows_dropped"),
+        F.count_distinct(F.when(is_late, F.struct("_end", "sensorId"))).alias("late_groups_dropped"),
         F.max("watermark").alias("watermark"),
     )
     return per_batch_records.join(dropped, on="batch_id", how="left").select(
@@ -73,4 +78,5 @@ def late_rows_dropped(
         F.coalesce("readings", F.lit(0)).alias("readings"),
         "watermark",
         F.coalesce("late_rows_dropped", F.lit(0)).alias("late_rows_dropped"),
+        F.coalesce("late_groups_dropped", F.lit(0)).alias("late_groups_dropped"),
     )
