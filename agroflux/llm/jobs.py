@@ -2,17 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agroflux.llm.decontamination import contamination
+from agroflux.llm.html_extraction import extract_main_text
+from agroflux.llm.language_id import predict_language, train_language_model
 from agroflux.llm.licenses import license_spans
+from agroflux.llm.near_duplicates import near_duplicates
+from agroflux.llm.pieces import decode_pieces, encode_pieces
+from agroflux.llm.quality import quality_score, train_quality_model
 from agroflux.llm.sharding import shard_by_bytes
+# The model file within the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+# Documents that score lower are taken for junk.
+QUALITY_THRESHOLD = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """A fifth of all documents, by id, that no classifier learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it is good enough to keep."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_quality_model(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+    return docs.select(
+        "doc_id", _held_out().alias("held_out"), quality_score(model, F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest language of every document, ``und`` where it has no letter."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = train_language_model(docs.where(~_held_out()))
+    found = docs.select(
+        "doc_id", _held_out().alias("held_out"), predict_language(model, F.col("text")).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence wording per document: how often licences are named, where first and last, and all labels."""
     found = license_spans(_table(spark, tables_dir, "documents").select("doc_id", "text"))
@@ -46,3 +82,42 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark items, and how much of their text that is."""
+    found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+    )
+
+
+def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-copies of every document, and whether it is the one kept."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = _table(spark, tables_dir, "documents").select(
+        "doc_id", encode_pieces(spark, model, F.col("text")).alias("piece_ids")
+    )
+    return encoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        decode_pieces(spark, model, F.col("piece_ids")).alias("decoded"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

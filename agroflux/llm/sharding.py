@@ -22,7 +22,8 @@ from agroflux.llm.storage import stored
 
 _GROUP_BITS = 24
 _LOW, _HIGH = -(2**63), 2**63 - 1
-_PROBES = 32
+# Candidate keys added in one round, over all intervals that need them.
+_PROBES = 4096
 
 
 def sort_key(text: Column, doc_id: Column) -> Column:
@@ -31,9 +32,9 @@ def sort_key(text: Column, doc_id: Column) -> Column:
     return F.xxhash64(text).bitwiseAND(F.lit(~mask)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(mask)))
 
 
-def _between(lo: int, hi: int) -> list[int]:
+def _between(lo: int, hi: int, probes: int) -> list[int]:
     """Evenly spaced keys inside (lo, hi), on text boundaries while there is room for them."""
-    step = max(1, (hi - lo) // _PROBES)
+    step = max(1, (hi - lo) // max(2, probes))
     found = range(lo + step, hi, step)
     if step >> _GROUP_BITS:
         return [k >> _GROUP_BITS << _GROUP_BITS for k in found]
@@ -70,7 +71,7 @@ def find_splitters(
     within ``tolerance`` of a shard's size, or no key lies nearer. Blocks hold
     at most ``block_bytes`` and a 512th of all bytes, unless one key holds more.
     """
-    edges = np.array([_LOW, *_between(_LOW, _HIGH)], dtype=np.int64)
+    edges = np.array([_LOW, *_between(_LOW, _HIGH, _PROBES)], dtype=np.int64)
     while True:
         rows, size = _histogram(sizes, edges)
         below = np.concatenate([[0], np.cumsum(size)])
@@ -82,12 +83,8 @@ def find_splitters(
             np.flatnonzero(size > max(1, min(block_bytes, total / 512)))
         )
         ends = [*edges[1:].tolist(), _HIGH]
-        more = [
-            key
-            for i in sorted(wanted)
-            if rows[i] > 1 and ends[i] - int(edges[i]) > 1
-            for key in _between(int(edges[i]), ends[i])
-        ]
+        wide = [(int(edges[i]), ends[i]) for i in sorted(wanted) if rows[i] > 1 and ends[i] - int(edges[i]) > 1]
+        more = [key for lo, hi in wide for key in _between(lo, hi, _PROBES // len(wide))]
         grown = np.union1d(edges, np.array(more, dtype=np.int64))
         if len(grown) == len(edges):
             break
