@@ -1,10 +1,10 @@
 """Near-duplicate documents by HyperMinHash, confirmed on their full shingle sets.
 
-A document's distinct word shingles are hashed into 128 buckets, of which
+A document's distinct word shingles are hashed into 256 buckets, of which
 each keeps its smallest hash as a 16-bit register: the number of leading
-zeros and ten mantissa bits. Four registers make a band; documents that share
-a band are compared by their registers, corrected for chance collisions, and
-the likely pairs by their full sets. Equal sets are one node throughout, so
+zeros and ten mantissa bits. Of the first half, four registers make a band;
+documents that share a band are compared by all their registers, corrected
+for chance collisions, and the likely pairs by their full sets. Equal sets are one node throughout, so
 exact copies are never compared.
 """
 
@@ -22,7 +22,7 @@ from agroflux.llm.components import connected_components
 from agroflux.llm.storage import stored
 from agroflux.llm.words import SPACE_FOLD, WordHasher, binary_rows, matrix_of, mixed, word_runs
 
-BUCKETS, ROWS_PER_BAND, MANTISSA_BITS = 128, 4, 10
+BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 32, 4, 10
 EMPTY = np.uint16(0xFFFF)
 # Two unrelated buckets agree when both the zeros (one time in three) and the mantissa do.
 CHANCE = 1 / (3 << MANTISSA_BITS)
@@ -54,13 +54,13 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """Zeros and mantissa of the smallest hash in each bucket, which the upper seven bits name."""
+    """Zeros and mantissa of the smallest hash in each bucket, which the upper eight bits name."""
     out = np.full(BUCKETS, EMPTY)
-    bucket = (hashes >> np.uint64(57)).astype(np.int64)
+    bucket = (hashes >> np.uint64(56)).astype(np.int64)
     at = np.searchsorted(bucket, np.arange(BUCKETS))
     held = at < len(hashes)
     held[held] = bucket[at[held]] == np.flatnonzero(held)
-    least = (hashes[at[held]] & np.uint64((1 << 57) - 1)) + np.uint64(1)
+    least = (hashes[at[held]] & np.uint64((1 << 56) - 1)) + np.uint64(1)
     # A float's exponent counts the leading zeros, and its upper mantissa bits follow.
     bits = least.astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)
     out[held] = (bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
@@ -74,6 +74,18 @@ def likeness(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (same / np.maximum(used, 1) - CHANCE) / (1 - CHANCE), used
 
 
+def sampling_error(similarity: float, used: np.ndarray) -> np.ndarray:
+    """Four standard deviations of an estimate, so that it loses no pair.
+
+    The registers are a sample without replacement from the union of both
+    sets, whose size the number of empty buckets tells; small sets are nearly
+    all sampled.
+    """
+    used = np.maximum(used, 1)
+    union = -BUCKETS * np.log1p(-np.minimum(used, BUCKETS - 0.5) / BUCKETS)
+    return 4 * np.sqrt(similarity * (1 - similarity) / used * np.clip(1 - (used - 1) / union, 0, 1))
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Per input row: the id, the size and a digest of its shingle set, and its registers."""
 
@@ -95,29 +107,34 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
     return stored(docs.select(id_col, text_col).mapInArrow(sketch, schema), "sketches")
 
 
+def _banded(kept: np.ndarray) -> np.ndarray:
+    return kept[:, : BANDS * ROWS_PER_BAND].reshape(-1, BANDS, ROWS_PER_BAND)
+
+
 def _bands(nodes: DataFrame) -> DataFrame:
     """A key for each band of each node that has a register in it."""
     kind = nodes.schema["node"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = BUCKETS // ROWS_PER_BAND
         for batch in batches:
-            held = matrix_of(batch.column(1), np.uint16, BUCKETS).reshape(-1, n, ROWS_PER_BAND)
-            key = mixed(np.ascontiguousarray(held).view(np.uint64)[:, :, 0] + mixed(np.arange(n, dtype=np.uint64)))
+            held = _banded(matrix_of(batch.column(1), np.uint16, BUCKETS))
+            key = mixed(held.copy().view(np.uint64)[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64)))
             row, band = np.nonzero((held != EMPTY).any(axis=2))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[row, band].view(np.int64)), batch.column(0).take(pa.array(row))], ["band", "node"]
+                [pa.array(key[row, band].view(np.int64)), pa.array(band), batch.column(0).take(pa.array(row))],
+                ["band", "place", "node"],
             )
 
-    return nodes.select("node", "registers").mapInArrow(cut, f"band long, node {kind}")
+    return nodes.select("node", "registers").mapInArrow(cut, f"band long, place long, node {kind}")
 
 
 def _members(nodes: DataFrame) -> DataFrame:
     """The bands that several nodes share, with their members' registers.
 
-    A band with more than ``BLOCK`` members is split by each of the next four
-    bands: a pair that agrees in one agrees in one of those often enough that
-    its chance of being missed in all 32 stays near one in ten thousand.
+    A band with more than ``BLOCK`` members is split by each of four others: a
+    pair that agrees in one agrees in one of those often enough that its
+    chance of being missed in all 32 stays near one in ten thousand. ``place``
+    is the band's number, null where it was split.
     """
     bands = stored(_bands(nodes), "bands")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -128,9 +145,13 @@ def _members(nodes: DataFrame) -> DataFrame:
     def part(i: int):
         return F.xxhash64("band", F.lit(i), F.substring("registers", 1 + i * step, step))
 
-    parts = F.array(*[part(i) for i in range(0, BUCKETS // ROWS_PER_BAND, 8)])
+    parts = F.array(*[part(i) for i in range(0, BANDS, 8)])
+    split = F.col("n") > BLOCK
     return joined.select(
-        F.explode(F.when(F.col("n") > BLOCK, parts).otherwise(F.array("band"))).alias("band"), "node", "registers"
+        F.explode(F.when(split, parts).otherwise(F.array("band"))).alias("band"),
+        F.when(~split, F.col("place")).alias("place"),
+        "node",
+        "registers",
     )
 
 
@@ -138,18 +159,24 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
     """Likely pairs of different components: each member's partners ``skip`` to ``take`` by likeness."""
     kind = members.schema["node"].dataType.simpleString()
 
-    def pairs(nodes: pa.Array, kept: np.ndarray, component: np.ndarray) -> pa.RecordBatch | None:
-        guess, used = likeness(kept[:, None], kept[None])
-        # Four standard deviations below the threshold, so that sampling error loses no pair.
-        likely = guess >= similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.maximum(used, 1))
-        np.fill_diagonal(likely, False)
-        order = np.argsort(np.where(likely, -guess, 2), axis=1, kind="stable")[:, skip:take]
-        a = np.repeat(np.arange(len(kept)), order.shape[1])
-        b = order.ravel()
-        keep = likely[a, b] & (component[a] != component[b])
-        if keep.any():
-            return pa.RecordBatch.from_arrays([nodes.take(pa.array(x[keep])) for x in (a, b)], ["a", "b"])
-        return None
+    def pairs(nodes: pa.Array, kept: np.ndarray, component: np.ndarray, place: int | None) -> Iterator[pa.RecordBatch]:
+        bands = _banded(kept)
+        for start in range(0, len(kept), 32):
+            own = np.arange(start, min(start + 32, len(kept)))
+            guess, used = likeness(kept[own, None], kept[None])
+            likely = guess >= similarity - sampling_error(similarity, used)
+            likely[np.arange(len(own)), own] = False
+            order = np.argsort(np.where(likely, -guess, 2), axis=1, kind="stable")[:, skip:take]
+            a, b = np.repeat(own, order.shape[1]), order.ravel()
+            keep = likely[a - start, b] & (component[a] != component[b])
+            a, b = a[keep], b[keep]
+            if place is not None and take is None:
+                # A pair is named once, in the first band that it shares.
+                both = (bands[a] == bands[b]).all(axis=2) & (bands[a] != EMPTY).any(axis=2)
+                first = both.argmax(axis=1) == place
+                a, b = a[first], b[first]
+            if len(a):
+                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x)) for x in (a, b)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -174,16 +201,15 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
         nodes = table.column("node").combine_chunks()
         component = table.column("component").combine_chunks().dictionary_encode()
         component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
+        places = table.column("place")
         kept = matrix_of(table.column("registers").combine_chunks(), np.uint16, BUCKETS)
         for start, end in zip(cuts, cuts[1:], strict=False):
             for a in range(start, end - 1, BLOCK - 1):
                 b = min(a + BLOCK, end)
                 if (component[a:b] != component[a]).any():
-                    found = pairs(nodes.slice(a, b - a), kept[a:b], component[a:b])
-                    if found is not None:
-                        yield found
+                    yield from pairs(nodes.slice(a, b - a), kept[a:b], component[a:b], places[start].as_py())
 
-    dealt = members.select("band", "node", "component", "registers").repartition("band")
+    dealt = members.select("band", "place", "node", "component", "registers").repartition("band")
     return (
         dealt.sortWithinPartitions("band", "registers")
         .mapInArrow(compare, f"a {kind}, b {kind}")
