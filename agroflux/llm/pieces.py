@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 import string
-from functools import cache
 from itertools import count
 
 import numpy as np
@@ -180,11 +179,6 @@ class PieceTransducer:
         return text.removeprefix(" ")
 
 
-@cache
-def _transducer(model_name: str) -> PieceTransducer:
-    return PieceTransducer(SparkFiles.get(model_name))
-
-
 def _shared(spark: SparkSession, model_file: str) -> str:
     """Have the model file sent to every executor; returns the name it has there."""
     spark.sparkContext.addFile(model_file)
@@ -194,10 +188,13 @@ def _shared(spark: SparkSession, model_file: str) -> str:
 def encode_pieces(spark: SparkSession, model_file: str, text: Column) -> Column:
     """Piece ids of whole texts; null and empty texts have none."""
     name = _shared(spark, model_file)
+    models: list[PieceTransducer] = []  # one for each task, made with its first batch
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        model = _transducer(name)
+        if not models:
+            models.append(PieceTransducer(SparkFiles.get(name)))
+        model = models[0]
         found = [model.encode(t or "") for t in column.to_pylist()]
         offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
@@ -209,10 +206,13 @@ def encode_pieces(spark: SparkSession, model_file: str, text: Column) -> Column:
 def decode_pieces(spark: SparkSession, model_file: str, ids: Column) -> Column:
     """The text of piece ids; null where the ids are."""
     name = _shared(spark, model_file)
+    models: list[PieceTransducer] = []  # one for each task, made with its first batch
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        model = _transducer(name)
+        if not models:
+            models.append(PieceTransducer(SparkFiles.get(name)))
+        model = models[0]
         return pa.array([None if x is None else model.decode(x) for x in column.to_pylist()], pa.string())
 
     return decode(ids)
