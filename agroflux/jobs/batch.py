@@ -342,22 +342,5 @@ def offset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.offset_coverage(_tables(spark, tables_dir).feed_records())
 
 
-def late_rows_dropped(spark: SparkSession, tables_dir: str, records_per_trigger: int = 1000) -> DataFrame:
-    """Readings the streaming hourly monitor would drop late, per micro-batch of a replay.
-
-    The temperature feed is replayed in stored order, ``records_per_trigger``
-    records per micro-batch; see ``agroflux.operators.lateness``.
-    """
-    from agroflux.operators.lateness import late_rows_dropped as model
-    from agroflux.sources.feed_records import read_in_arrival_order
-
-    t = _tables(spark, tables_dir)
-    records = read_in_arrival_order(spark, t.path("feed_records")).where(F.col("topic") == TH)
-    labelled = label_records(records, t.sensor_ids(), [TH], carry=("arrival",))
-    readings = ok_rows(labelled).select("arrival", "timestamp", "sensorId")
-    return model(records, readings, records_per_trigger)
-
-
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_record_report(_tables(spark, tables_dir).feed_records())
-

@@ -54,16 +54,16 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 def _records(
-    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     path = TableSet(spark, tables_dir).path(FEED_RECORDS)
-    return read_feed_stream(spark, path, topics=topics, keep_arrival_order=ordered)
+    return read_feed_stream(spark, path, topics=topics, max_files_per_trigger=max_files_per_trigger)
 
 
 def _labelled(
-    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, ordered: bool = False
+    spark: SparkSession, tables_dir: str, topics: list[str] | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    records = _records(spark, tables_dir, topics, ordered)
+    records = _records(spark, tables_dir, topics, max_files_per_trigger)
     return monitors.labelled_stream(records, TableSet(spark, tables_dir).sensor_ids(), topics)
 
 
@@ -237,7 +237,7 @@ def th_hourly_monitor_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     Records are read in stored order, so of the copies in one trigger the
     first to arrive is kept: the original, unless a re-send overtook it.
     """
-    deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
+    deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
     out = windowed_mean(deduped, "temperature", "avg_temperature")
     stored = _to_files(out, spark, "th_hourly_dedup")
     return stored.select("window_start", "window_end", "sensorId", "avg_temperature")
@@ -266,7 +266,7 @@ def hourly_avg_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean temperature readings, re-sent copies dropped within the watermark."""
-    out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH], ordered=True))
+    out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
     stored = _to_files(out, spark, "readings_dedup")
     return stored.select("value_text", "sensorId", "timestamp", "temperature", "humidity")
 
@@ -313,16 +313,57 @@ def unknown_sensor_count_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return totals.agg(F.coalesce(latest, F.lit(0)).cast("bigint").alias("unknown_sensor_count"))
 
 
+def late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the hourly monitor drops behind its watermark, per micro-batch of one stored file each.
+
+    These are the engine's own counts. It counts after its partial aggregate,
+    so late readings of one sensor and hour in one task are one row.
+    """
+    path = TableSet(spark, tables_dir).path(FEED_RECORDS)
+    # The query keeps the progress of every batch: one per file, and those that only move the watermark.
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, str(100 + 2 * len(spark.read.parquet(path).inputFiles())))
+    try:
+        query = sinks.stream_sink(
+            monitors.process_sensor_data(_labelled(spark, tables_dir, [TH], max_files_per_trigger=1)),
+            fmt="noop",
+            checkpoint=new_run_dir(spark, "late_rows"),
+            trigger=AVAILABLE_NOW,
+            state_partitions=_state_partitions(spark),
+        )
+        await_queries([query])
+        rows = [
+            (p["batchId"], sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"]))
+            for p in query.recentProgress
+        ]
+    finally:
+        spark.conf.set(kept, before)
+    return spark.createDataFrame(rows, "batch_id long, rows_dropped long")
+
+
 # --- stored feed tables -------------------------------------------------------------
 
 
-def _feed_table(spark: SparkSession, tables_dir: str, topic: str, table: str, writer_factory, rows_of) -> DataFrame:
+# Stored files that one micro-batch of a table job takes in, so that a backlog is never held at once.
+FILES_PER_TRIGGER = 64
+
+
+def _feed_table(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str,
+    table: str,
+    writer_factory,
+    rows_of,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> DataFrame:
     """Stream one feed into a stored feed table and return its content."""
     path, chk = table_location(new_run_dir(spark, table), table)
     registry = _flat_registry(spark, tables_dir)
     writer = writer_factory(path, registry, topic)
     schema = rows_of(_static_labelled(spark, tables_dir, topic), registry, topic).schema
-    _each_batch(spark, _labelled(spark, tables_dir, [topic]), writer, chk)
+    _each_batch(spark, _labelled(spark, tables_dir, [topic], files_per_trigger), writer, chk)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -375,7 +416,8 @@ def soil_moisture_zone_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records of all feeds into a quarantine table that survives restarts."""
     path, chk = table_location(new_run_dir(spark, "quarantine"), "quarantine")
-    _each_batch(spark, _labelled(spark, tables_dir), quarantine_writer(path), chk)
+    labelled = _labelled(spark, tables_dir, max_files_per_trigger=FILES_PER_TRIGGER)
+    _each_batch(spark, labelled, quarantine_writer(path), chk)
     schema = quarantine_rows_of(_static_labelled(spark, tables_dir)).schema
     stored = spark.read.schema(schema).parquet(path)
     return stored.select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")

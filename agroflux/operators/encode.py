@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from agroflux.functions.numbers import shortest_decimal_text
 from agroflux.functions.times import utc_wall_text
 from agroflux.operators.feeds import FEEDS, feed
-from agroflux.plans.joins import join_dimension
 
 
 def encode_readings(readings: DataFrame, sensor_ids: DataFrame, topic: str) -> DataFrame:
@@ -22,7 +21,7 @@ def encode_readings(readings: DataFrame, sensor_ids: DataFrame, topic: str) -> D
     """
     spec = feed(topic)
     tokens = sensor_ids.select("sensorId", "token")
-    joined = join_dimension(readings, tokens, on="sensorId", how="left")
+    joined = readings.join(tokens, on="sensorId", how="left")
     value = F.concat_ws(
         ",",
         F.col("token"),
@@ -41,7 +40,7 @@ def encode_all_feeds(readings: DataFrame, sensor_ids: DataFrame) -> DataFrame:
     measures = [m for spec in FEEDS.values() for m in spec.measures]
     rows = readings.select("topic", "sensorId", "timestamp", "event_time", *measures)
     tokens = sensor_ids.select("sensorId", "token")
-    joined = join_dimension(rows, tokens, on="sensorId", how="left")
+    joined = rows.join(tokens, on="sensorId", how="left")
     value = None
     for topic, spec in FEEDS.items():
         text = F.concat_ws(

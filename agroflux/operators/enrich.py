@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agroflux.operators.registry import PLACEMENT_COLUMNS
-from agroflux.plans.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 
 
 def enrich_with_zones(
     readings: DataFrame,
     flat_registry: DataFrame,
-    *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Left-join readings to the flat registry on the exact ``sensorId`` text.
 
@@ -23,5 +20,5 @@ def enrich_with_zones(
     columns. Works on a stream as a stream-static join.
     """
     placements = flat_registry.where(F.col("sensorId").isNotNull()).select("sensorId", *PLACEMENT_COLUMNS)
-    joined = join_dimension(readings, placements, on="sensorId", how="left", max_broadcast_rows=max_broadcast_rows)
+    joined = readings.join(placements, on="sensorId", how="left")
     return joined.select(*readings.columns, *PLACEMENT_COLUMNS)

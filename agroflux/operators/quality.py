@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from agroflux.functions.times import hour_window, utc_date
 from agroflux.operators.validate import OK, UNKNOWN_SENSOR
-from agroflux.plans.joins import join_dimension
 from agroflux.plans.scan import exclusive_running_max
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "value_text", "status"]
@@ -85,12 +84,13 @@ def stale_sensors(labelled: DataFrame, sensor_ids: DataFrame, quiet: str = "1 ho
     """Provisioned sensors with no clean reading in the last ``quiet`` of the data."""
     ok = labelled.where(F.col("status") == OK)
     last = ok.groupBy("sensorId").agg(F.max("timestamp").alias("last_seen"))
-    newest = ok.agg(F.max("timestamp")).scalar()
-    cutoff = newest - F.expr(f"INTERVAL {quiet}")
     sensors = sensor_ids.select("sensorId", "topic")
+    # Clean readings all come from provisioned sensors, so the newest is among these few rows.
+    cutoff = F.max("last_seen").over(Window.partitionBy()) - F.expr(f"INTERVAL {quiet}")
     return (
         sensors.join(last, on="sensorId", how="left")
-        .where(F.col("last_seen").isNull() | (F.col("last_seen") <= cutoff))
+        .withColumn("cutoff", cutoff)
+        .where(F.col("last_seen").isNull() | (F.col("last_seen") <= F.col("cutoff")))
         .select("sensorId", "topic", "last_seen")
     )
 
@@ -104,7 +104,7 @@ def sensor_feed_mismatch(labelled: DataFrame, sensor_ids: DataFrame) -> DataFram
     )
     expected = sensor_ids.select("sensorId", F.col("topic").alias("expected_topic"))
     return (
-        join_dimension(per_feed, expected, on="sensorId", how="inner")
+        per_feed.join(expected, on="sensorId", how="inner")
         .where(F.col("topic") != F.col("expected_topic"))
         .select("sensorId", "topic", "expected_topic", "records")
     )
@@ -122,7 +122,7 @@ def unregistered_sensor_readings(labelled: DataFrame, flat_registry: DataFrame)
         )
     )
     placed = flat_registry.where(F.col("sensorId").isNotNull()).select("sensorId").distinct()
-    return join_dimension(per_sensor, placed, on="sensorId", how="left_anti").select(
+    return per_sensor.join(placed, on="sensorId", how="left_anti").select(
         "topic", "sensorId", "readings", "first_seen", "last_seen"
     )
 

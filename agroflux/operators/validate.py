@@ -30,7 +30,6 @@ from agroflux.functions.numbers import jvm_double
 from agroflux.functions.text import decode_payload, first_field, only_commas, payload_fields
 from agroflux.functions.times import parse_payload_time
 from agroflux.operators.feeds import CO2, FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY, FeedSpec, feed
-from agroflux.plans.joins import join_dimension
 
 NO_PAYLOAD = "no_payload"
 UNKNOWN_SENSOR = "unknown_sensor"
@@ -103,7 +102,7 @@ def label_records(
         F.when(F.col("topic") != TEMPERATURE_HUMIDITY.topic, parse_payload_time(F.get(fields, 2))).alias("_t"),
     )
     tokens = sensor_ids.select("token", "sensorId")
-    staged = join_dimension(parsed, tokens, on="token", how="left")
+    staged = parsed.join(tokens, on="token", how="left")
     arity = _by_topic({s.topic: s.field_count for s in specs})
     two_measures = F.col("topic") == TEMPERATURE_HUMIDITY.topic
     numbers_ok = F.col("_m1").isNotNull() & (~two_measures | F.col("_m2").isNotNull())
@@ -154,11 +153,6 @@ def feed_view(labelled: DataFrame, topic: str) -> DataFrame:
     return labelled.where(F.col("topic") == topic).select(*cols)
 
 
-def validate_feed(records: DataFrame, sensor_ids: DataFrame, topic: str) -> DataFrame:
-    """Label every record of one feed, in that feed's columns."""
-    return feed_view(label_records(records, sensor_ids, [topic]), topic)
-
-
 def ok_rows(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("status") == OK)
 
@@ -196,7 +190,7 @@ def normalize_sensor_id(decoded: DataFrame, sensor_ids: DataFrame) -> DataFrame:
     """
     tokens = sensor_ids.select(F.col("token").alias("_tok"), F.col("sensorId").alias("_sid"))
     with_token = decoded.where(F.col("value_text").isNotNull()).withColumn("token", first_field(F.col("value_text")))
-    joined = join_dimension(with_token, tokens.withColumnRenamed("_tok", "token"), on="token", how="left")
+    joined = with_token.join(tokens.withColumnRenamed("_tok", "token"), on="token", how="left")
     return joined.withColumn("sensorId", F.coalesce(F.col("_sid"), F.lit(UNKNOWN))).drop("_sid")
 
 

@@ -1,7 +1,6 @@
-"""Physical-plan helpers: size-checked broadcasts, shared work folders, prefix scans."""
+"""Physical-plan helpers: shared work folders, prefix scans."""
 
-from agroflux.plans.joins import join_dimension
 from agroflux.plans.scan import exclusive_running_max
 from agroflux.plans.workspace import new_run_dir, work_root
 
-__all__ = ["exclusive_running_max", "join_dimension", "new_run_dir", "work_root"]
+__all__ = ["exclusive_running_max", "new_run_dir", "work_root"]

@@ -52,19 +52,3 @@ def exclusive_running_max(
         out, F.greatest(F.col("_before_block"), F.max(value).over(within))
     )
     return scanned.drop(block, "_before_block")
-
-
-def dense_positions(df: DataFrame, order: str, out: str, *, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``out``: the 0-based position of each row in ``order`` (unique, any gaps).
-
-    Blocked like ``exclusive_running_max``: counts per block of ``order``
-    values, an exclusive prefix sum over the block counts, and a row number
-    within each block.
-    """
-    block = "_pos_block"
-    blocked = df.withColumn(block, F.floor(F.col(order) / F.lit(block_size))).repartition(F.col(block))
-    counts = blocked.groupBy(block).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(block).orderBy(order)) - 1
-    return blocked.join(starts, on=block, how="left").withColumn(out, F.col("_start") + within).drop(block, "_start")

@@ -30,31 +30,6 @@ def read_feed_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
 
 
-def read_in_arrival_order(spark: SparkSession, path: str) -> DataFrame:
-    """Stored records with ``arrival``: their position in the order they were stored.
-
-    Files are taken in name order and rows in file order; a file's first
-    position is the row count of the files before it (a sum over one row per
-    file), so no step sees more than one file's rows at once.
-    """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    rows = spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).select(
-        *RECORD_COLUMNS, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    from agroflux.plans.joins import join_dimension
-
-    return (
-        join_dimension(rows, starts, on="_file", how="inner")
-        .withColumn("arrival", F.col("_start") + F.col("_row"))
-        .drop("_file", "_row", "_start")
-    )
-
-
 def read_feed_stream(
     spark: SparkSession,
     path: str,
@@ -63,19 +38,15 @@ def read_feed_stream(
     topics: list[str] | None = None,
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    keep_arrival_order: bool = False,
 ) -> DataFrame:
     """Broker records as an unbounded stream, restartable from its checkpoint.
 
     ``source="kafka"`` subscribes to ``topics`` on the brokers named in
     ``options`` (``kafka.bootstrap.servers`` and friends) from the earliest
     retained offsets; the Kafka connector package must be on the classpath.
-    ``source="files"`` reads Parquet files of stored records from ``path``: a
-    folder, or a single ``.parquet`` file, whose folder is then listed with a
-    glob filter for that file name. Both give the same seven columns.
-    ``keep_arrival_order`` keeps each split's records in the order stored (no
-    spreading of a single file), for consumers where the first copy to
-    arrive must win.
+    ``source="files"`` reads stored records from the table at ``path``, one
+    Parquet file or a folder of them. Both give the same seven columns.
+    ``max_files_per_trigger`` spreads a backlog over several batches.
     """
     opts = dict(options or {})
     if source == "kafka":
@@ -90,22 +61,11 @@ def read_feed_stream(
     if source != "files":
         raise ValueError(f"unknown feed source {source!r}")
     reader = spark.readStream.schema(FEED_RECORD_SCHEMA)
-    folder = path
-    single_file = path.endswith(".parquet")
-    if single_file:
-        folder, name = os.path.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for k, v in opts.items():
         reader = reader.option(k, v)
-    stream = reader.parquet(folder).select(*RECORD_COLUMNS)
-    if topics:
-        stream = stream.where(stream["topic"].isin(list(topics)))
-    if single_file and not keep_arrival_order:
-        # One stored file is read in as many tasks as it has row groups; when
-        # that is fewer than the cores, spread each batch round-robin.
-        cores = spark.sparkContext.defaultParallelism
-        if spark.read.schema(FEED_RECORD_SCHEMA).parquet(path).rdd.getNumPartitions() < cores:
-            stream = stream.repartition(cores)
-    return stream
+    # A glob of just this name covers a single file, which a stream cannot name outright, and a folder.
+    parent, name = os.path.split(path.rstrip("/"))
+    stream = reader.parquet(f"{parent}/{{{name}}}").select(*RECORD_COLUMNS)
+    return stream.where(stream["topic"].isin(list(topics))) if topics else stream

@@ -40,10 +40,5 @@ def write_registry_json(registry: DataFrame, path: str) -> None:
     Each document goes to a file of its own, so the multi-line reader sees
     exactly one document per file.
     """
-    docs = registry.select("zonas")
-    (
-        docs.repartition(max(1, docs.count()))
-        .write.mode("errorifexists")
-        .option("ignoreNullFields", "false")
-        .json(path)
-    )
+    writer = registry.select("zonas").write.mode("errorifexists").option("ignoreNullFields", "false")
+    writer.option("maxRecordsPerFile", 1).json(path)

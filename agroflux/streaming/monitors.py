@@ -35,12 +35,6 @@ def count_unknown_once(labelled: DataFrame, name: str = "unknown_sensors") -> Da
     return labelled.observe(name, F.count_if(F.col("status") == UNKNOWN_SENSOR).alias("unknown_sensor_count"))
 
 
-def readings_stream(records: DataFrame, sensor_ids: DataFrame) -> DataFrame:
-    """Clean temperature and humidity readings, with unknown sensors counted once."""
-    labelled = count_unknown_once(labelled_stream(records, sensor_ids, [TEMPERATURE_HUMIDITY.topic]))
-    return sensor_readings(labelled)
-
-
 def process_sensor_data(
     labelled: DataFrame,
     field: str = "temperature",

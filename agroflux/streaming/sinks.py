@@ -15,6 +15,7 @@ after the table with the suffix ``_chk``.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -101,15 +102,22 @@ def stream_sink(
 
 
 def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = None) -> None:
-    """Block until every query in the list has stopped; re-raise the first failure."""
-    for q in queries:
-        if timeout is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout)
-        err = q.exception()
-        if err is not None:
-            raise err
+    """Block until every query in the list has stopped, or until ``timeout`` seconds are over.
+
+    A failure of any of them is raised at once, while others still run.
+    """
+    queries, end = list(queries), None if timeout is None else time.monotonic() + timeout
+    while True:
+        # Asked before the errors, so that a query failing in between is seen.
+        running = [q for q in queries if q.isActive]
+        for q in queries:
+            err = q.exception()
+            if err is not None:
+                raise err
+        if not running or (end is not None and time.monotonic() >= end):
+            return
+        # Wait a little on one that runs; the others are looked at in between.
+        running[0].awaitTermination(0.2 if end is None else max(0.01, min(0.2, end - time.monotonic())))
 
 
 def foreach_batch_sink(
@@ -144,8 +152,10 @@ def overwrite_batch(batch: DataFrame, path: str, batch_id: int) -> None:
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def insert_absent(
@@ -182,21 +192,19 @@ def insert_absent(
 
 
 def merge_earliest(
-    rows: DataFrame, path: str, key: str, time: str, partition_col: str, *, key_fixes_partition: bool = False
+    rows: DataFrame, path: str, key: str, time_col: str, partition_col: str, *, key_fixes_partition: bool = False
 ) -> None:
-    """Keep, per ``key``, the rows of its copy with the earliest ``time`` at ``path``.
+    """Keep, per ``key``, the rows of its copy with the earliest ``time_col`` at ``path``.
 
     ``rows`` hold one copy per key (several rows per key are allowed, such as
-    one per zone, all with the same ``time`` and ``partition_col``). Absent
+    one per zone, all with the same ``time_col`` and ``partition_col``). Absent
     keys are appended. A key stored from a later copy is replaced: only the
     partition folders holding the old or the new rows are read, rewritten
     from a checkpointed copy (the folders are read and overwritten) and swapped
     in by dynamic partition overwrite, together with the batch's new keys
     that fall in those folders. Replaying a batch finds nothing to insert or
-    replace. Two gaps remain on plain Parquet, which a transactional table
-    format closes: a crash inside the swap itself can lose that folder, and a
-    folder whose only rows move to another folder keeps them (an overwrite
-    cannot empty a folder it writes no rows to).
+    replace. One gap remains on plain Parquet, which a transactional table
+    format closes: a crash inside the swap itself can lose that folder.
 
     With ``key_fixes_partition`` (every copy of a key lands in the same
     folder, as when the folder is a function of the payload itself) only the
@@ -211,12 +219,12 @@ def merge_earliest(
     if key_fixes_partition:
         values = [r[0] for r in rows.select(partition_col).distinct().collect()]
         stored = stored.where(F.col(partition_col).isin(values))
-    known = stored.groupBy(key).agg(F.min(time).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
+    known = stored.groupBy(key).agg(F.min(time_col).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
     flagged = rows.join(known, on=key, how="left").persist()
     try:
         flagged.count()
         fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
-        better = flagged.where(F.col(time) < F.col("_stored_time"))
+        better = flagged.where(F.col(time_col) < F.col("_stored_time"))
         if not better.isEmpty():
             old_parts = better.select(F.col("_stored_part").alias("p"))
             parts = old_parts.union(better.select(F.col(partition_col).alias("p")))
@@ -231,6 +239,11 @@ def merge_earliest(
                 .partitionBy(partition_col)
                 .parquet(path)
             )
+            # A folder whose rows have all moved gets none in the swap; it is overwritten with no rows.
+            left = {r[0] for r in replaced.select(partition_col).distinct().collect()}
+            for part in set(touched) - left:
+                emptied = replaced.drop(partition_col).limit(0)
+                emptied.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
             fresh = fresh.where(~in_touched)
         fresh.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:

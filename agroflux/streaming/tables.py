@@ -62,13 +62,15 @@ def merge_zone_rows(labelled: DataFrame, flat_registry: DataFrame, topic: str) -
     return enriched.withColumn("date", utc_date(F.col(spec.event_time_column)))
 
 
-def _persisted(fn: Callable[[DataFrame, int], None]) -> BatchWriter:
+def _storing(rows_of: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], None]) -> BatchWriter:
+    """Keep just the rows and columns to be stored while the table is looked up and written."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist()
+        rows = rows_of(batch).persist()
         try:
-            fn(cached, batch_id)
+            store(rows)
         finally:
-            cached.unpersist()
+            rows.unpersist()
 
     return run
 
@@ -76,11 +78,10 @@ def _persisted(fn: Callable[[DataFrame, int], None]) -> BatchWriter:
 def raw_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWriter:
     """Batch writer of a raw zone table at ``path`` for one feed."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = raw_zone_rows(batch, flat_registry, topic)
+    def store(rows: DataFrame) -> None:
         insert_absent(rows, path, ["partition", "offset"], partition_by=["date"], prune_on="date")
 
-    return _persisted(write)
+    return _storing(lambda batch: raw_zone_rows(batch, flat_registry, topic), store)
 
 
 def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWriter:
@@ -90,11 +91,10 @@ def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchW
     # every copy of a payload lands in one date folder.
     fixed = feed(topic).payload_event_time
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = merge_zone_rows(batch, flat_registry, topic)
+    def store(rows: DataFrame) -> None:
         merge_earliest(rows, path, "value_text", "timestamp", "date", key_fixes_partition=fixed)
 
-    return _persisted(write)
+    return _storing(lambda batch: merge_zone_rows(batch, flat_registry, topic), store)
 
 
 def quarantine_rows_of(labelled: DataFrame) -> DataFrame:
@@ -106,10 +106,9 @@ def quarantine_rows_of(labelled: DataFrame) -> DataFrame:
 def quarantine_writer(path: str) -> BatchWriter:
     """Batch writer of the quarantine table: rejected records, once per broker record."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def store(rows: DataFrame) -> None:
         # A replayed record carries its original record time, so it lands in
         # the same date folder: only the batch's dates are checked for keys.
-        rows = quarantine_rows_of(batch)
         insert_absent(rows, path, ["topic", "partition", "offset"], partition_by=["topic", "date"], prune_on="date")
 
-    return _persisted(write)
+    return _storing(quarantine_rows_of, store)
