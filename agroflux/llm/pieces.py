@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import string
+from array import array
 from itertools import count
 
 import numpy as np
@@ -43,30 +44,32 @@ class PieceTransducer:
         for piece, i in sorted(self._arcs.items(), key=lambda x: len(x[0])):
             if len(piece) > 1 and not self._split(piece, i):
                 del self._arcs[piece]
-        # The longest piece that begins with the same three characters.
-        self._reach: dict[str, int] = {}
+        # Lengths of the pieces that begin with the same three characters, longest first.
+        found: dict[str, set[int]] = {}
         for piece in self._arcs:
-            self._reach[piece[:3]] = max(len(piece), self._reach.get(piece[:3], 2))
+            found.setdefault(piece[:3], {1, 2}).add(len(piece))
+        self._lengths = {start: tuple(sorted(held, reverse=True)) for start, held in found.items()}
         self._output = {i: (i,) for i in self._arcs.values()}
+        self._decoded = [self.text.get(i, b"") for i in ids]
         self._first_fallback = len(ids)
         self._fallback = count(len(ids))
         self._apart: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
-        # Text parts into words that no piece spans: before blanks, at line ends, and at signs that
-        # no piece joins to letters or digits. The few other characters joined to such signs are kept whole.
-        joined: dict[str, set[str]] = {sign: set() for sign in [*string.punctuation, "\n"]}
+        # Text parts into words that no piece spans: before blanks, around line ends, and before signs
+        # that no piece joins to what stands before them. Characters beyond ASCII that are joined to
+        # such a sign are rare, and texts that hold one are parted at blanks only.
+        before: dict[str, set[str]] = {sign: set() for sign in string.punctuation}
         for piece in self._arcs:
             for one, other in zip(piece, piece[1:], strict=False):
-                for sign, beside in ((one, other), (other, one)):
-                    if sign in joined and beside != SPACE:
-                        joined[sign].add(beside)
-        free = dict(joined)
-        while bound := [sign for sign in free if any(c.isascii() and c not in free for c in free[sign])]:
+                if other in before and one != SPACE:
+                    before[other].add(one)
+        while bound := [sign for sign in before if any(c.isascii() and c not in before for c in before[sign])]:
             for sign in bound:
-                del free[sign]
-        signs = re.escape("".join(free))
-        self._whole = re.compile("[" + re.escape("".join(set().union(*free.values()) - set(free))) + SPACE + "]")
-        self._words = re.compile(f"{SPACE}*[^{SPACE}{signs}]+|{SPACE}*[{signs}]+|{SPACE}+")
+                del before[sign]
+        signs, end = re.escape("".join(before)), "" if any("\n" in piece for piece in self._arcs) else "\n"
+        self._whole = re.compile("[" + re.escape("".join(set().union(*before.values()) - set(before))) + SPACE + "]")
+        word, sign = f"[^{SPACE}{signs}{end}]", f"[{signs}]" if signs else "(?!)"
+        self._words = re.compile(f"{SPACE}*{word}+|{SPACE}*{sign}+{word}*|{SPACE}+|\n")
         self._blanks = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
     def _split(self, piece: str, own: int) -> bool:
@@ -123,39 +126,40 @@ class PieceTransducer:
         Where a path that is open so far ends, no other open path does; so a
         place from which the search had to turn back is never tried again.
         """
-        arcs, apart, reach, pieces = self._arcs, self._apart, self._reach, self._first_fallback
+        arc_of, apart, lengths_of, pieces = self._arcs.get, self._apart, self._lengths.get, self._first_fallback
         path, lengths, closed = [], [], set()
-        at, before, size = 0, pieces, len(word)
-        length = reach.get(word[:3], 2)
+        at, before, size, below = 0, pieces, len(word), len(word) + 1
         while at < size:
-            while length:
-                arc = arcs.get(word[at : at + length])
-                if arc is not None and at + length not in closed:
-                    if before >= pieces or arc >= pieces:
-                        break
-                    free = apart.get(before << 20 | arc)
-                    if free is None:
-                        free = apart[before << 20 | arc] = self._stay_apart(before, arc)
-                    if free:
-                        break
-                length -= 1
+            left = min(below, size - at + 1)
+            for length in lengths_of(word[at : at + 3], (2, 1)):
+                if length >= left:
+                    continue
+                arc = arc_of(word[at : at + length])
+                if arc is None or at + length in closed:
+                    continue
+                if before >= pieces or arc >= pieces:
+                    break
+                free = apart.get(before << 20 | arc)
+                if free is None:
+                    free = apart[before << 20 | arc] = self._stay_apart(before, arc)
+                if free:
+                    break
             else:
-                if word[at] in arcs:
+                if word[at] in self._arcs:
                     closed.add(at)
-                    length = lengths.pop()
-                    at -= length
+                    below = lengths.pop()
+                    at -= below
                     path.pop()
                     before = path[-1] if path else pieces
-                    length -= 1
                     continue
                 arc, length = self._byte_arc(word[at]), 1
             path.append(arc)
             lengths.append(length)
             at += length
-            before = arc
-            length = reach.get(word[at : at + 3], 2)
-        output = self._output
-        return np.array([i for arc in path for i in output[arc]], dtype=np.int32).tobytes()
+            before, below = arc, size + 1
+        if max(path) >= pieces:
+            path = [i for arc in path for i in self._output[arc]]
+        return array("i", path).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Piece ids of a whole text, as 32-bit integers."""
@@ -175,7 +179,7 @@ class PieceTransducer:
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; control pieces have none, and broken characters become U+FFFD."""
-        text = b"".join([self.text.get(i, b"") for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")
+        text = b"".join(map(self._decoded.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
         return text.removeprefix(" ")
 
 
@@ -213,6 +217,10 @@ def decode_pieces(spark: SparkSession, model_file: str, ids: Column) -> Column:
         if not models:
             models.append(PieceTransducer(SparkFiles.get(name)))
         model = models[0]
-        return pa.array([None if x is None else model.decode(x) for x in column.to_pylist()], pa.string())
+        # A row's ids at a time: as Python numbers, those of a whole batch would take much memory.
+        ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
+        held = column.is_valid().to_pylist()
+        rows = zip(held, ends[:-1], ends[1:], strict=True)
+        return pa.array([model.decode(ids[a:b].tolist()) if ok else None for ok, a, b in rows], pa.string())
 
     return decode(ids)

@@ -43,6 +43,7 @@ def document_lengths(
     block_bytes = block_tokens * id_bytes
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("at"))
     kind = np.dtype(f"<u{id_bytes}")
+    spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,20 +58,22 @@ def document_lengths(
                 ends = np.flatnonzero(ids == separator) + first
                 if first + len(ids) == row["length"] // id_bytes and ids[-1] != separator:
                     ends = np.append(ends, first + len(ids))
+                # Where the first one starts, only the blocks before can tell.
+                starts = [None, *(ends[:-1] + 1).tolist()][: len(ends)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([row["path"]]),
                         pa.array([first]),
                         pa.array([len(ends)]),
                         pa.array([int(ends[-1]) if len(ends) else None], pa.int64()),
-                        pa.array([ends], pa.list_(pa.int64())),
+                        pa.array([[{"start": a, "end": b} for a, b in zip(starts, ends.tolist(), strict=True)]], spans),
                     ],
-                    ["path", "block", "n", "last", "ends"],
+                    ["path", "block", "n", "last", "spans"],
                 )
 
     tasks = max(1, blocks.count() // 4)
     scanned = stored(
-        blocks.repartition(tasks, "path", "at").mapInArrow(scan, "path string, block long, n long, last long, ends array<long>"),
+        blocks.repartition(tasks, "path", "at").mapInArrow(scan, "path string, block long, n long, last long, spans array<struct<start: long, end: long>>"),
         "separators",
     )
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,14 +83,14 @@ def document_lengths(
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"),
         (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"),
     )
-    starts = F.concat(F.array("open"), F.transform("ends", lambda end: end + 1))
+    start = F.coalesce("span.start", "open")
     return (
         scanned.join(carried, ["path", "block"])
-        .select("path", "documents", starts.alias("starts"), F.posexplode("ends").alias("at", "end"))
+        .select("path", "documents", "open", F.posexplode("spans").alias("at", "span"))
         .select(
             "path",
             (F.col("documents") + F.col("at")).alias("document"),
-            F.get("starts", "at").alias("start"),
-            (F.col("end") - F.get("starts", "at")).alias("n_tokens"),
+            start.alias("start"),
+            (F.col("span.end") - start).alias("n_tokens"),
         )
     )
