@@ -220,31 +220,28 @@ def merge_earliest(
         values = [r[0] for r in rows.select(partition_col).distinct().collect()]
         stored = stored.where(F.col(partition_col).isin(values))
     known = stored.groupBy(key).agg(F.min(time_col).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
-    flagged = rows.join(known, on=key, how="left").persist()
-    try:
-        flagged.count()
-        fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
-        better = flagged.where(F.col(time_col) < F.col("_stored_time"))
-        if not better.isEmpty():
-            old_parts = better.select(F.col("_stored_part").alias("p"))
-            parts = old_parts.union(better.select(F.col(partition_col).alias("p")))
-            touched = [r.p for r in parts.distinct().collect()]
-            in_touched = F.col(partition_col).isin(touched)
-            kept = stored.where(in_touched).join(better.select(key).distinct(), on=key, how="left_anti")
-            incoming = better.drop("_stored_time", "_stored_part").unionByName(fresh.where(in_touched))
-            replaced = kept.unionByName(incoming).checkpoint()
-            (
-                replaced.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_col)
-                .parquet(path)
-            )
-            # A folder whose rows have all moved gets none in the swap; it is overwritten with no rows.
-            left = {r[0] for r in replaced.select(partition_col).distinct().collect()}
-            for part in set(touched) - left:
-                emptied = replaced.drop(partition_col).limit(0)
-                emptied.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
-            fresh = fresh.where(~in_touched)
-        fresh.write.mode("append").partitionBy(partition_col).parquet(path)
-    finally:
-        flagged.unpersist()
+    # Checkpointed, as the files it was joined from may be replaced below.
+    flagged = rows.join(known, on=key, how="left").checkpoint()
+    fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
+    better = flagged.where(F.col(time_col) < F.col("_stored_time"))
+    if not better.isEmpty():
+        old_parts = better.select(F.col("_stored_part").alias("p"))
+        parts = old_parts.union(better.select(F.col(partition_col).alias("p")))
+        touched = [r.p for r in parts.distinct().collect()]
+        in_touched = F.col(partition_col).isin(touched)
+        kept = stored.where(in_touched).join(better.select(key).distinct(), on=key, how="left_anti")
+        incoming = better.drop("_stored_time", "_stored_part").unionByName(fresh.where(in_touched))
+        replaced = kept.unionByName(incoming).checkpoint()
+        (
+            replaced.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+        # A folder whose rows have all moved gets none in the swap; it is overwritten with no rows.
+        left = {r[0] for r in replaced.select(partition_col).distinct().collect()}
+        for part in set(touched) - left:
+            emptied = replaced.drop(partition_col).limit(0)
+            emptied.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
+        fresh = fresh.where(~in_touched)
+    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
