@@ -26,8 +26,12 @@ BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 32, 4, 10
 EMPTY = np.uint16(0xFFFF)
 # Two unrelated buckets agree when both the zeros (one time in three) and the mantissa do.
 CHANCE = 1 / (3 << MANTISSA_BITS)
-# Members of a band that are compared with one another at once.
-BLOCK = 512
+# A band with more members is split.
+LARGE = 512
+# Members that are compared with one another at once; a larger part of a split band is cut into blocks of this size.
+BLOCK = 4096
+# Bands by which a larger one is split.
+SPLITTERS = range(0, BANDS, 8)
 # Bits of the filter that keeps documents without a candidate partner out of the second read.
 FILTER_BITS = 1 << 26
 
@@ -131,10 +135,10 @@ def _bands(nodes: DataFrame) -> DataFrame:
 def _members(nodes: DataFrame) -> DataFrame:
     """The bands that several nodes share, with their members' registers.
 
-    A band with more than ``BLOCK`` members is split by each of four others: a
+    A band with more than ``LARGE`` members is split by each of four others: a
     pair that agrees in one agrees in one of those often enough that its
     chance of being missed in all 32 stays near one in ten thousand. ``place``
-    is the band's number, null where it was split.
+    is the band's number and ``part`` that of the band it was split by.
     """
     bands = stored(_bands(nodes), "bands")
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -143,23 +147,22 @@ def _members(nodes: DataFrame) -> DataFrame:
 
     # A band's place follows from its key only, so the split uses every aligned stretch of four bands.
     def part(i: int):
-        return F.xxhash64("band", F.lit(i), F.substring("registers", 1 + i * step, step))
+        key = F.xxhash64("band", F.lit(i), F.substring("registers", 1 + i * step, step))
+        return F.struct(key.alias("band"), F.lit(i).alias("part"))
 
-    parts = F.array(*[part(i) for i in range(0, BANDS, 8)])
-    split = F.col("n") > BLOCK
+    parts = F.array(*[part(i) for i in SPLITTERS])
+    whole = F.array(F.struct("band", F.lit(None).cast("int").alias("part")))
+    split = F.col("n") > LARGE
     return joined.select(
-        F.explode(F.when(split, parts).otherwise(F.array("band"))).alias("band"),
-        F.when(~split, F.col("place")).alias("place"),
-        "node",
-        "registers",
-    )
+        F.explode(F.when(split, parts).otherwise(whole)).alias("dealt"), "place", "node", "registers"
+    ).select("dealt.*", "place", "node", "registers")
 
 
 def _partners(members: DataFrame, similarity: float, skip: int, take: int | None) -> DataFrame:
     """Likely pairs of different components: each member's partners ``skip`` to ``take`` by likeness."""
     kind = members.schema["node"].dataType.simpleString()
 
-    def pairs(nodes: pa.Array, kept: np.ndarray, component: np.ndarray, place: int | None) -> Iterator[pa.RecordBatch]:
+    def pairs(nodes: pa.Array, kept: np.ndarray, component: np.ndarray, place: int, part: int | None) -> Iterator[pa.RecordBatch]:
         bands = _banded(kept)
         for start in range(0, len(kept), 32):
             own = np.arange(start, min(start + 32, len(kept)))
@@ -169,12 +172,18 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
             order = np.argsort(np.where(likely, -guess, 2), axis=1, kind="stable")[:, skip:take]
             a, b = np.repeat(own, order.shape[1]), order.ravel()
             keep = likely[a - start, b] & (component[a] != component[b])
+            if take is None:
+                keep &= a < b
             a, b = a[keep], b[keep]
-            if place is not None and take is None:
-                # A pair is named once, in the first band that it shares.
-                both = (bands[a] == bands[b]).all(axis=2) & (bands[a] != EMPTY).any(axis=2)
-                first = both.argmax(axis=1) == place
-                a, b = a[first], b[first]
+            # A pair that meets in several groups is named in one: that of the first band it shares, by the
+            # first splitter it shares. Without a common splitter it never meets in a split band, so any will do.
+            both = (bands[a] == bands[b]).all(axis=2) & (bands[a] != EMPTY).any(axis=2)
+            common = both[:, list(SPLITTERS)]
+            here = both.argmax(axis=1) == place
+            if part is not None:
+                here &= common.argmax(axis=1) == SPLITTERS.index(part)
+            here |= ~common.any(axis=1)
+            a, b = a[here], b[here]
             if len(a):
                 yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x)) for x in (a, b)], ["a", "b"])
 
@@ -201,15 +210,15 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
         nodes = table.column("node").combine_chunks()
         component = table.column("component").combine_chunks().dictionary_encode()
         component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
-        places = table.column("place")
+        places, parts = table.column("place"), table.column("part")
         kept = matrix_of(table.column("registers").combine_chunks(), np.uint16, BUCKETS)
         for start, end in zip(cuts, cuts[1:], strict=False):
             for a in range(start, end - 1, BLOCK - 1):
                 b = min(a + BLOCK, end)
                 if (component[a:b] != component[a]).any():
-                    yield from pairs(nodes.slice(a, b - a), kept[a:b], component[a:b], places[start].as_py())
+                    yield from pairs(nodes.slice(a, b - a), kept[a:b], component[a:b], places[start].as_py(), parts[start].as_py())
 
-    dealt = members.select("band", "place", "node", "component", "registers").repartition("band")
+    dealt = members.select("band", "place", "part", "node", "component", "registers").repartition("band")
     return (
         dealt.sortWithinPartitions("band", "registers")
         .mapInArrow(compare, f"a {kind}, b {kind}")
