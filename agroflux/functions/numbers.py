@@ -13,7 +13,8 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -51,9 +52,14 @@ def shortest_text(x: float) -> str:
     return text if "." in text else text + ".0"
 
 
-@F.pandas_udf(StringType())
-def _shortest_text_udf(values: pd.Series) -> pd.Series:
-    return values.map(shortest_text)
+@F.arrow_udf(StringType())
+def _shortest_text_udf(values: pa.Array) -> pa.Array:
+    # Arrow prints the shortest digits; only exponents and values that are no numbers are left to Python.
+    text = values.cast(pa.string())
+    whole = pc.match_substring_regex(text, r"^-?[0-9]+$")
+    text = pc.if_else(whole, pc.binary_join_element_wise(text, ".0", ""), text)
+    other = pc.invert(pc.match_substring_regex(text, r"^-?[0-9]+\.[0-9]+$")).fill_null(False)
+    return pc.replace_with_mask(text, other, pa.array([shortest_text(x.as_py()) for x in values.filter(other)], pa.string()))
 
 
 def shortest_decimal_text(value: Column) -> Column:
@@ -62,7 +68,7 @@ def shortest_decimal_text(value: Column) -> Column:
     Whole numbers end in ``.0``; there is never an exponent; NaN and the
     infinities are written ``NaN``, ``Infinity`` and ``-Infinity``. The JVM's
     own double-to-text is not always the shortest form and switches to
-    exponents, so the digits come from numpy's shortest round-trip printer in
-    an Arrow-batched function. Null stays null.
+    exponents, so the digits come from Arrow's shortest round-trip printer, a
+    batch at a time. Null stays null.
     """
     return F.when(value.isNotNull(), _shortest_text_udf(value))

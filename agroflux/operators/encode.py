@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroflux.functions.numbers import shortest_decimal_text
 from agroflux.functions.times import utc_wall_text
-from agroflux.operators.feeds import FEEDS, feed
+from agroflux.operators.feeds import FEEDS, FeedSpec, feed
 
 
 def encode_readings(readings: DataFrame, sensor_ids: DataFrame, topic: str) -> DataFrame:
@@ -37,20 +39,21 @@ def encode_all_feeds(readings: DataFrame, sensor_ids: DataFrame) -> DataFrame:
     ``readings`` are ok rows of ``label_records`` (all feeds, one column set);
     each row is encoded by its own topic's layout, with no per-topic re-read.
     """
-    measures = [m for spec in FEEDS.values() for m in spec.measures]
-    rows = readings.select("topic", "sensorId", "timestamp", "event_time", *measures)
-    tokens = sensor_ids.select("sensorId", "token")
-    joined = rows.join(tokens, on="sensorId", how="left")
-    value = None
-    for topic, spec in FEEDS.items():
-        text = F.concat_ws(
-            ",",
-            F.col("token"),
-            *[shortest_decimal_text(F.col(m)) for m in spec.measures],
-            utc_wall_text(F.col(spec.event_time_column)),
-        )
-        cond = F.col("topic") == topic
-        value = F.when(cond, text) if value is None else value.when(cond, text)
+    def own(column_of: Callable[[FeedSpec], str | None]) -> Column:
+        """The column that each row's own feed names."""
+        named = [(topic, column_of(spec)) for topic, spec in FEEDS.items()]
+        return F.coalesce(*[F.when(F.col("topic") == topic, F.col(name)) for topic, name in named if name])
+
+    # Numbers are formatted by their place in the payload, not once for every feed.
+    places = range(max(len(spec.measures) for spec in FEEDS.values()))
+    numbers = [own(lambda spec, i=i: spec.measures[i] if i < len(spec.measures) else None) for i in places]
+    time = own(lambda spec: spec.event_time_column)
+    rows = readings.select(
+        "topic", "sensorId", time.alias("_time"), *[number.alias(f"_number{i}") for i, number in enumerate(numbers)]
+    )
+    joined = rows.join(sensor_ids.select("sensorId", "token"), on="sensorId", how="left")
+    texts = [shortest_decimal_text(F.col(f"_number{i}")) for i in places]
+    value = F.when(F.col("topic").isin(*FEEDS), F.concat_ws(",", "token", *texts, utc_wall_text(F.col("_time"))))
     return joined.select("topic", F.col("token").alias("key"), value.alias("value"))
 
 

@@ -29,7 +29,8 @@ def exclusive_running_max(
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
     Rows are compared within the same ``keys``; ``order`` must be an integer
-    column. ``out`` is null for the first row. With ``distinct_order``, rows
+    column. Rows without a key or an ``order`` have no place and are left out.
+    ``out`` is null for the first row. With ``distinct_order``, rows
     sharing ``keys`` and ``order`` are copies of one row and are kept once
     (only ``keys``, ``order`` and ``value`` are returned); otherwise ``order``
     must be unique within ``keys``.
@@ -43,9 +44,13 @@ def exclusive_running_max(
     # per-block window and the join back all reuse it. A block holds at most
     # ``block_size`` distinct order values.
     blocked = df.withColumn(block, F.floor(F.col(order) / F.lit(block_size)))
+    for key in [*keys, block]:
+        blocked = blocked.where(F.col(key).isNotNull())
     blocked = blocked.repartition(*[F.col(k) for k in keys], F.col(block))
-    block_max = blocked.groupBy(*keys, block).agg(F.max(value).alias("_block_max"))
-    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    # Blocks are put in order by their first row, so that both sides of the join
+    # need the same columns and share one scan.
+    block_max = blocked.groupBy(*keys, block).agg(F.max(value).alias("_block_max"), F.min(order).alias("_block_first"))
+    before = Window.partitionBy(*keys).orderBy("_block_first").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select(*keys, block, F.max("_block_max").over(before).alias("_before_block"))
     within = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     scanned = blocked.join(prefix, on=[*keys, block], how="left").withColumn(

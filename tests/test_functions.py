@@ -131,3 +131,9 @@ def test_shortest_text(value, text):
 def test_shortest_decimal_column_keeps_null(spark):
     df = spark.createDataFrame([(1.25,), (None,), (float("nan"),)], "x double")
     assert [r.t for r in df.select(shortest_decimal_text(F.col("x")).alias("t")).collect()] == ["1.25", None, "NaN"]
+
+
+def test_column_and_single_values_are_formatted_alike(spark):
+    values = [0.0, -0.0, 100.0, 1e15, 1e16, 1e22, 1.5e300, 5e-324, 1e-5, 0.1, -16.215330538987292, float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double").coalesce(1)
+    assert [r.t for r in df.select(shortest_decimal_text(F.col("x")).alias("t")).collect()] == [shortest_text(v) for v in values]

@@ -27,3 +27,9 @@ def test_dedup_and_reports_use_hash_aggregates(spark, small_tables, capsys):
 def test_enrichment_broadcasts_the_registry(spark, small_tables, capsys):
     plan = _plan(batch.hourly_avg_by_zone(spark, small_tables), capsys)
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_running_maximum_and_stale_sensors_scan_the_records_once(spark, small_tables, capsys):
+    for job in (batch.late_record_report, batch.stale_sensors):
+        plan = _plan(job(spark, small_tables), capsys).split("Initial Plan")[0]
+        assert plan.count("feed_records.parquet") == 1
