@@ -72,7 +72,7 @@ def _flat_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_zone_sensors(TableSet(spark, tables_dir).zone_registry()).cache()
 
 
-def _to_files(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+def _to_files(df: DataFrame, spark: SparkSession, name: str, state_on_disk: bool = False) -> DataFrame:
     """Append the stream to a Parquet file sink and return what it stored."""
     path, chk = table_location(new_run_dir(spark, name), name)
     q = sinks.stream_sink(
@@ -82,6 +82,7 @@ def _to_files(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
         checkpoint=chk,
         trigger=AVAILABLE_NOW,
         state_partitions=_state_partitions(spark),
+        state_on_disk=state_on_disk,
     )
     await_queries([q])
     return spark.read.schema(df.schema).parquet(path)
@@ -239,7 +240,7 @@ def th_hourly_monitor_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     deduped = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
     out = windowed_mean(deduped, "temperature", "avg_temperature")
-    stored = _to_files(out, spark, "th_hourly_dedup")
+    stored = _to_files(out, spark, "th_hourly_dedup", state_on_disk=True)
     return stored.select("window_start", "window_end", "sensorId", "avg_temperature")
 
 
@@ -267,7 +268,7 @@ def hourly_avg_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean temperature readings, re-sent copies dropped within the watermark."""
     out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))
-    stored = _to_files(out, spark, "readings_dedup")
+    stored = _to_files(out, spark, "readings_dedup", state_on_disk=True)
     return stored.select("value_text", "sensorId", "timestamp", "temperature", "humidity")
 
 

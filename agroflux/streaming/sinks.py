@@ -33,23 +33,28 @@ def table_location(base: str, table: str) -> tuple[str, str]:
     return f"{root}/{table}", f"{root}/{table}{CHECKPOINT_SUFFIX}"
 
 
+# Keeps state on the executors' disks, for streams whose state outgrows their memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Start a query with ``partitions`` shuffle (and state) partitions.
+def _state_settings(spark: SparkSession, partitions: int | None, on_disk: bool = False) -> Iterator[None]:
+    """Start a query with ``partitions`` shuffle (and state) partitions, and its state in memory or on disk.
 
     A stateful query fixes its state partition count in its checkpoint when it
-    first starts; the session setting is restored once the query has started.
+    first starts; the session's settings are restored once the query has started.
     """
-    if not partitions:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    if on_disk:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = DISK_STATE
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _trigger_args(trigger: str | dict | None) -> dict:
@@ -76,6 +81,7 @@ def stream_sink(
     partition_by: list[str] | None = None,
     options: dict[str, str] | None = None,
     state_partitions: int | None = None,
+    state_on_disk: bool = False,
 ) -> StreamingQuery:
     """Start writing a result stream to a sink.
 
@@ -84,7 +90,8 @@ def stream_sink(
     micro-batches), ``"available_now"``, ``"once"``, an interval such as
     ``"10 seconds"``, or keyword arguments for ``DataStreamWriter.trigger``.
     ``state_partitions`` sets the shuffle and state partitions of a query
-    started for the first time (the checkpoint keeps them afterwards).
+    started for the first time (the checkpoint keeps them afterwards), and
+    ``state_on_disk`` keeps state that may outgrow the executors' memory.
     """
     writer = df.writeStream.format(fmt).outputMode(output_mode)
     if trigger is not None:
@@ -97,7 +104,7 @@ def stream_sink(
         writer = writer.partitionBy(*partition_by)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _state_settings(df.sparkSession, state_partitions, state_on_disk):
         return writer.start(path) if path else writer.start()
 
 
@@ -140,7 +147,7 @@ def foreach_batch_sink(
         writer = writer.trigger(**_trigger_args(trigger))
     if query_name:
         writer = writer.queryName(query_name)
-    with _state_partitions(df.sparkSession, state_partitions):
+    with _state_settings(df.sparkSession, state_partitions):
         return writer.start()
 
 

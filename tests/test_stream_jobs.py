@@ -48,6 +48,9 @@ def test_closed_hourly_monitors(spark, odd_tables, rows):
     newest_co2 = max(r["event_time"] for r in co2)
     groups = _closed(_by_hour(co2, lambda r: (r["sensorId"],), "m1", "event_time"), newest_co2)
     _check_means(streams.hourly_avg_co2_stream(spark, odd_tables), groups, ["sensorId"], "avg_co2")
+    soil = [r for r in rows if r["topic"] == "soil_moisture" and r["status"] == "ok"]
+    groups = _closed(_by_hour(soil, lambda r: (r["sensorId"],), "m1", "event_time"), max(r["event_time"] for r in soil))
+    _check_means(streams.hourly_avg_soil_moisture_stream(spark, odd_tables), groups, ["sensorId"], "avg_soil_moisture")
 
     placements = collections.defaultdict(list)
     for p in brute.flat_registry(odd_tables):
@@ -129,3 +132,14 @@ def test_per_batch_monitors_in_one_trigger(spark, odd_tables, rows):
     unknown = sum(1 for r in rows if r["topic"] == "temperature_humidity" and r["status"] == "unknown_sensor")
     monitor = streams.th_monitor_per_batch(spark, odd_tables)
     assert {r.unknown_sensor_total for r in monitor.select("unknown_sensor_total").distinct().collect()} == {unknown}
+
+
+def test_sinks_store_every_record(spark, odd_tables, rows):
+    columns = ["sensorId", "timestamp", "temperature", "humidity"]
+    stored = streams.foreach_batch_sink(spark, odd_tables).select(columns)
+    readings = batch.sensor_readings(spark, odd_tables).select(columns)
+    assert stored.exceptAll(readings).isEmpty() and readings.exceptAll(stored).isEmpty()
+    feeds = streams.stream_sink(spark, odd_tables).collect()
+    assert collections.Counter((r.topic, r.status) for r in feeds) == collections.Counter(
+        (r["topic"], r["status"]) for r in rows
+    )
