@@ -139,9 +139,20 @@ def _members(nodes: DataFrame) -> DataFrame:
     pair that agrees in one agrees in one of those often enough that its
     chance of being missed in all 32 stays near one in ten thousand. ``place``
     is the band's number and ``part`` that of the band it was split by.
+
+    Of bands with the very same members, which near-copies share by the dozen,
+    the first is enough; only larger ones, whose splits differ, all stay.
     """
     bands = stored(_bands(nodes), "bands")
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = bands.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("place").alias("first"),
+        F.bit_xor(F.xxhash64("node")).alias("who"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_else"),
+    )
+    alone = F.when(F.col("n") > LARGE, F.col("band")).alias("alone")
+    shared = shared.where("n > 1").groupBy("n", "who", "who_else", alone).agg(F.min_by("band", "first").alias("band"))
+    shared = shared.select("band", "n")
     joined = stored(bands.join(shared, "band").join(nodes.select("node", "registers"), "node"), "band-members")
     step = ROWS_PER_BAND * 2
 
@@ -293,7 +304,7 @@ def near_duplicates(
     nodes = stored(
         linkable.groupBy("digest").agg(F.min("id").alias("node"), F.first("registers").alias("registers")), "nodes"
     )
-    members = stored(_members(nodes), "shared-bands")
+    members = _members(nodes)
     sets = _full_sets(docs, members, id_col, text_col, width)
     # First each member's three likeliest partners; then, of what is not yet connected, all the others.
     first = _partners(members.withColumn("component", F.col("node")), similarity, 0, 3)
