@@ -72,9 +72,12 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated Jaccard similarity of registers, and the number of buckets it rests on."""
-    used = ((one != EMPTY) | (other != EMPTY)).sum(axis=-1)
-    same = ((one == other) & (one != EMPTY)).sum(axis=-1)
+    """Estimated Jaccard similarity of each row of ``one`` with each of ``other``, and the number of buckets it rests on."""
+    neither = ((one == EMPTY).astype(np.float32) @ (other == EMPTY).astype(np.float32).T).astype(np.int64)
+    # Eight buckets are added at once: a byte holds the count of 32.
+    equal = (one[:, None] == other[None]).view(np.uint64).sum(axis=-1, dtype=np.uint64)
+    same = equal[..., None].view(np.uint8).sum(axis=-1, dtype=np.int64) - neither
+    used = BUCKETS - neither
     return (same / np.maximum(used, 1) - CHANCE) / (1 - CHANCE), used
 
 
@@ -170,19 +173,32 @@ def _members(nodes: DataFrame) -> DataFrame:
 
 
 def _partners(members: DataFrame, similarity: float, skip: int, take: int | None) -> DataFrame:
-    """Likely pairs of different components: each member's partners ``skip`` to ``take`` by likeness."""
+    """Likely pairs (a, b) of different components: each member's partners ``skip`` to ``take`` by likeness.
+
+    A row without a pair names a ``band`` in which some member has further partners.
+    """
     kind = members.schema["node"].dataType.simpleString()
+    least = similarity - sampling_error(similarity, np.arange(BUCKETS + 1))
+    names = ["a", "b", "band"]
 
-    def pairs(nodes: pa.Array, kept: np.ndarray, component: np.ndarray, place: int, part: int | None) -> Iterator[pa.RecordBatch]:
+    def pairs(group: pa.Table, kept: np.ndarray, component: np.ndarray) -> Iterator[pa.RecordBatch]:
+        nodes = group.column("node").combine_chunks()
+        place, part, band = (group.column(c)[0].as_py() for c in ("place", "part", "band"))
         bands = _banded(kept)
+        more = False
         for start in range(0, len(kept), 32):
-            own = np.arange(start, min(start + 32, len(kept)))
-            guess, used = likeness(kept[own, None], kept[None])
-            likely = guess >= similarity - sampling_error(similarity, used)
-            likely[np.arange(len(own)), own] = False
+            guess, used = likeness(kept[start : start + 32], kept)
+            likely = guess >= least[used]
+            likely[np.arange(len(likely)), np.arange(start, start + len(likely))] = False
+            own = np.flatnonzero(likely.any(axis=1))
+            if not len(own):
+                continue
+            guess, likely = guess[own], likely[own]
+            more = more or (take is not None and bool((likely.sum(axis=1) > take).any()))
             order = np.argsort(np.where(likely, -guess, 2), axis=1, kind="stable")[:, skip:take]
-            a, b = np.repeat(own, order.shape[1]), order.ravel()
-            keep = likely[a - start, b] & (component[a] != component[b])
+            row, b = np.repeat(np.arange(len(own)), order.shape[1]), order.ravel()
+            a = own[row] + start
+            keep = likely[row, b] & (component[a] != component[b])
             if take is None:
                 keep &= a < b
             a, b = a[keep], b[keep]
@@ -196,46 +212,42 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
             here |= ~common.any(axis=1)
             a, b = a[here], b[here]
             if len(a):
-                yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x)) for x in (a, b)], ["a", "b"])
+                found = [nodes.take(pa.array(x)) for x in (a, b)]
+                yield pa.RecordBatch.from_arrays([*found, pa.nulls(len(a), pa.int64())], names)
+        if more:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, nodes.type), pa.nulls(1, nodes.type), pa.array([band])], names)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
             band = table.column("band").to_numpy()
-            cuts = [0, *(np.flatnonzero(band[1:] != band[:-1]) + 1).tolist(), len(band)]
-            # The last band may go on in the next batch, unless it fills a block.
-            if len(band) - cuts[-2] < BLOCK:
-                rest = table.slice(cuts[-2]).combine_chunks().to_batches()[0]
-                cuts.pop()
-            else:
-                # Its last member also opens the next block, so that blocks of one band stay joined.
-                rest = table.slice(len(band) - 1).combine_chunks().to_batches()[0]
-            yield from blocks(table, cuts)
+            cuts = [0, *(np.flatnonzero(band[1:] != band[:-1]) + 1).tolist()]
+            # The last band may go on in the next batch, so only its full blocks are compared now. Their
+            # last member also opens the next block, so that blocks of one band stay joined.
+            begun = cuts[-1]
+            done = begun + (len(band) - 1 - begun) // (BLOCK - 1) * (BLOCK - 1)
+            rest = table.slice(done).combine_chunks().to_batches()[0]
+            yield from blocks(table, cuts if done == begun else [*cuts, done + 1])
         if rest is not None:
             yield from blocks(pa.Table.from_batches([rest]), [0, rest.num_rows])
 
     def blocks(table: pa.Table, cuts: list[int]) -> Iterator[pa.RecordBatch]:
         if len(cuts) < 2:
             return
-        nodes = table.column("node").combine_chunks()
         component = table.column("component").combine_chunks().dictionary_encode()
         component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
-        places, parts = table.column("place"), table.column("part")
         kept = matrix_of(table.column("registers").combine_chunks(), np.uint16, BUCKETS)
         for start, end in zip(cuts, cuts[1:], strict=False):
             for a in range(start, end - 1, BLOCK - 1):
                 b = min(a + BLOCK, end)
                 if (component[a:b] != component[a]).any():
-                    yield from pairs(nodes.slice(a, b - a), kept[a:b], component[a:b], places[start].as_py(), parts[start].as_py())
+                    yield from pairs(table.slice(a, b - a), kept[a:b], component[a:b])
 
     dealt = members.select("band", "place", "part", "node", "component", "registers").repartition("band")
-    return (
-        dealt.sortWithinPartitions("band", "registers")
-        .mapInArrow(compare, f"a {kind}, b {kind}")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    # Both calls must see a band's members in one order, so the node settles ties.
+    found = dealt.sortWithinPartitions("band", "registers", "node").mapInArrow(compare, f"a {kind}, b {kind}, band long")
+    return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct(), "pairs")
 
 
 def _id_filter(ids: DataFrame, column: str) -> np.ndarray:
@@ -248,9 +260,9 @@ def _id_filter(ids: DataFrame, column: str) -> np.ndarray:
     return out
 
 
-def _full_sets(docs: DataFrame, members: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Shingle sets of the members of shared bands, made from their whole texts."""
-    wanted = members.select("node").distinct()
+def _full_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
+    """Shingle sets of the nodes of the pairs, made from their whole texts."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bits = _id_filter(wanted, "node")
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -265,7 +277,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, id_col: str, text_col: str,
     sets = docs.where(F.col(id_col).isNotNull()).select(id_col, text_col, slot.alias("slot"))
     # Repeated rows of one id give one set.
     sets = sets.mapInArrow(read, f"node {kind}, shingles binary").join(wanted, "node", "left_semi")
-    return stored(sets.groupBy("node").agg(F.max("shingles").alias("shingles")), "shingle-sets")
+    return sets.groupBy("node").agg(F.max("shingles").alias("shingles"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -305,15 +317,20 @@ def near_duplicates(
         linkable.groupBy("digest").agg(F.min("id").alias("node"), F.first("registers").alias("registers")), "nodes"
     )
     members = _members(nodes)
-    sets = _full_sets(docs, members, id_col, text_col, width)
-    # First each member's three likeliest partners; then, of what is not yet connected, all the others.
+
+    def links_of(found: DataFrame) -> DataFrame:
+        pairs = found.where("a is not null").select("a", "b")
+        return stored(_confirmed(pairs, _full_sets(docs, pairs, id_col, text_col, width), similarity), "confirmed")
+
+    # First each member's three likeliest partners; then, in bands that hold more, those of what is not yet connected.
     first = _partners(members.withColumn("component", F.col("node")), similarity, 0, 3)
-    links = stored(_confirmed(first, sets, similarity), "confirmed")
+    links = links_of(first)
     found = stored(connected_components(links), "components")
-    grouped = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = stored(_confirmed(_partners(grouped, similarity, 3, None), sets, similarity), "confirmed")
-    if not rest.isEmpty():
-        found = stored(connected_components(links.union(rest)), "components")
+    unfinished = members.join(first.where("a is null").select("band"), "band", "left_semi")
+    grouped = unfinished.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = _partners(grouped, similarity, 3, None)
+    if not further.isEmpty():
+        found = stored(connected_components(links.union(links_of(further))), "components")
     component = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     component_id = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return sketches.join(component, "digest", "left").select(
