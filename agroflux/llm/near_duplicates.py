@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ LARGE = 512
 BLOCK = 4096
 # Bands by which a larger one is split.
 SPLITTERS = range(0, BANDS, 8)
-# Bits of the filter that keeps documents without a candidate partner out of the second read.
+# Bits of the filters that keep back what has no candidate partner: single bands, and documents in the second read.
 FILTER_BITS = 1 << 26
 
 
@@ -118,21 +119,42 @@ def _banded(kept: np.ndarray) -> np.ndarray:
     return kept[:, : BANDS * ROWS_PER_BAND].reshape(-1, BANDS, ROWS_PER_BAND)
 
 
-def _bands(nodes: DataFrame) -> DataFrame:
-    """A key for each band of each node that has a register in it."""
+def _bit_filter(slots: DataFrame) -> np.ndarray:
+    """A bit for each of the slots in the only column: 8 MB, whatever the number of rows."""
+    masks = slots.toDF("slot").selectExpr("slot div 32 as at", "shiftleft(1L, cast(slot % 32 as int)) as bit")
+    found = masks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    out[found.column("at").to_numpy()] = found.column("bits").to_numpy().astype(np.uint32)
+    return out
+
+
+def _passes(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
+
+
+def _bands(nodes: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """A key for each band of each node that has a register in it; of wanted bands, with the registers."""
     kind = nodes.schema["node"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = _banded(matrix_of(batch.column(1), np.uint16, BUCKETS))
             key = mixed(held.copy().view(np.uint64)[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64)))
-            row, band = np.nonzero((held != EMPTY).any(axis=2))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key[row, band].view(np.int64)), pa.array(band), batch.column(0).take(pa.array(row))],
-                ["band", "place", "node"],
-            )
+            used = (held != EMPTY).any(axis=2)
+            if wanted is not None:
+                used &= _passes(wanted, (key % np.uint64(FILTER_BITS)).astype(np.int64))
+            row, band = np.nonzero(used)
+            columns = [pa.array(key[row, band].view(np.int64)), pa.array(band), batch.column(0).take(pa.array(row))]
+            if wanted is None:
+                yield pa.RecordBatch.from_arrays(columns, ["band", "place", "node"])
+                continue
+            for start in range(0, len(row), BLOCK):
+                some = [c.slice(start, BLOCK) for c in columns]
+                registers = batch.column(1).take(pa.array(row[start : start + BLOCK]))
+                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "registers"])
 
-    return nodes.select("node", "registers").mapInArrow(cut, f"band long, place long, node {kind}")
+    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", registers binary")
+    return nodes.select("node", "registers").mapInArrow(cut, schema)
 
 
 def _members(nodes: DataFrame) -> DataFrame:
@@ -144,10 +166,10 @@ def _members(nodes: DataFrame) -> DataFrame:
     is the band's number and ``part`` that of the band it was split by.
 
     Of bands with the very same members, which near-copies share by the dozen,
-    the first is enough; only larger ones, whose splits differ, all stay.
+    the first is enough; only larger ones, whose splits differ, all stay. A
+    few bands with a single member pass the filter too, and pair nothing.
     """
-    bands = stored(_bands(nodes), "bands")
-    shared = bands.groupBy("band").agg(
+    shared = _bands(nodes).groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("place").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("who"),
@@ -155,8 +177,10 @@ def _members(nodes: DataFrame) -> DataFrame:
     )
     alone = F.when(F.col("n") > LARGE, F.col("band")).alias("alone")
     shared = shared.where("n > 1").groupBy("n", "who", "who_else", alone).agg(F.min_by("band", "first").alias("band"))
-    shared = shared.select("band", "n")
-    joined = stored(bands.join(shared, "band").join(nodes.select("node", "registers"), "node"), "band-members")
+    shared = stored(shared.select("band", "n"), "shared-bands")
+    wanted = _bit_filter(shared.select(F.pmod("band", F.lit(FILTER_BITS))))
+    large = shared.where(F.col("n") > LARGE)
+    joined = stored(_bands(nodes, wanted).join(large, "band", "left"), "band-members")
     step = ROWS_PER_BAND * 2
 
     # A band's place follows from its key only, so the split uses every aligned stretch of four bands.
@@ -166,16 +190,19 @@ def _members(nodes: DataFrame) -> DataFrame:
 
     parts = F.array(*[part(i) for i in SPLITTERS])
     whole = F.array(F.struct("band", F.lit(None).cast("int").alias("part")))
-    split = F.col("n") > LARGE
+    split = F.col("n").isNotNull()
     return joined.select(
         F.explode(F.when(split, parts).otherwise(whole)).alias("dealt"), "place", "node", "registers"
     ).select("dealt.*", "place", "node", "registers")
 
 
-def _partners(members: DataFrame, similarity: float, skip: int, take: int | None) -> DataFrame:
-    """Likely pairs (a, b) of different components: each member's partners ``skip`` to ``take`` by likeness.
+def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame:
+    """Likely pairs (a, b) of different components: of each member with two partners, or with its ``further`` ones.
 
-    A row without a pair names a ``band`` in which some member has further partners.
+    The two are the likeliest partner and the smallest node of those that
+    seem similar enough; the latter is mostly the same for a whole group of
+    near-copies, so that few pairs connect it. A row without a pair names a
+    ``band`` in which some member has further partners.
     """
     kind = members.schema["node"].dataType.simpleString()
     least = similarity - sampling_error(similarity, np.arange(BUCKETS + 1))
@@ -185,6 +212,8 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
         nodes = group.column("node").combine_chunks()
         place, part, band = (group.column(c)[0].as_py() for c in ("place", "part", "band"))
         bands = _banded(kept)
+        rank = np.empty(len(kept), dtype=np.int64)
+        rank[pc.sort_indices(nodes).to_numpy()] = np.arange(len(kept))
         more = False
         for start in range(0, len(kept), 32):
             guess, used = likeness(kept[start : start + 32], kept)
@@ -193,13 +222,17 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
             own = np.flatnonzero(likely.any(axis=1))
             if not len(own):
                 continue
-            guess, likely = guess[own], likely[own]
-            more = more or (take is not None and bool((likely.sum(axis=1) > take).any()))
-            order = np.argsort(np.where(likely, -guess, 2), axis=1, kind="stable")[:, skip:take]
-            row, b = np.repeat(np.arange(len(own)), order.shape[1]), order.ravel()
+            guess, likely = np.where(likely[own], guess[own], -1), likely[own]
+            best = guess.argmax(axis=1)
+            smallest = np.where(guess >= np.minimum(similarity, guess.max(axis=1, keepdims=True)), rank, len(rank)).argmin(axis=1)
+            two = np.zeros_like(likely)
+            two[np.arange(len(own)), best] = two[np.arange(len(own)), smallest] = True
+            rest = likely & ~two
+            more = more or (not further and bool(rest.any()))
+            row, b = np.nonzero(rest if further else two)
             a = own[row] + start
-            keep = likely[row, b] & (component[a] != component[b])
-            if take is None:
+            keep = component[a] != component[b]
+            if further:
                 keep &= a < b
             a, b = a[keep], b[keep]
             # A pair that meets in several groups is named in one: that of the first band it shares, by the
@@ -250,26 +283,15 @@ def _partners(members: DataFrame, similarity: float, skip: int, take: int | None
     return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct(), "pairs")
 
 
-def _id_filter(ids: DataFrame, column: str) -> np.ndarray:
-    """A bit for each hashed id: 8 MB, whatever the number of ids."""
-    slots = ids.select(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)).alias("slot"))
-    masks = slots.selectExpr("slot div 32 as at", "shiftleft(1L, cast(slot % 32 as int)) as bit")
-    found = masks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    out[found.column("at").to_numpy()] = found.column("bits").to_numpy().astype(np.uint32)
-    return out
-
-
 def _full_sets(docs: DataFrame, pairs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
     """Shingle sets of the nodes of the pairs, made from their whole texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bits = _id_filter(wanted, "node")
+    wanted = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct()
+    bits = _bit_filter(wanted.select(F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column(2).to_numpy()
-            held = batch.filter(pa.array((bits[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1))
+            held = batch.filter(pa.array(_passes(bits, batch.column(2).to_numpy())))
             found = [x.tobytes() for _, x in shingle_sets(held.column(1), width)]
             yield pa.RecordBatch.from_arrays([held.column(0), pa.array(found, pa.binary())], ["node", "shingles"])
 
@@ -322,13 +344,13 @@ def near_duplicates(
         pairs = found.where("a is not null").select("a", "b")
         return stored(_confirmed(pairs, _full_sets(docs, pairs, id_col, text_col, width), similarity), "confirmed")
 
-    # First each member's three likeliest partners; then, in bands that hold more, those of what is not yet connected.
-    first = _partners(members.withColumn("component", F.col("node")), similarity, 0, 3)
+    # First two partners of each member; then, in bands that hold more, those of what is not yet connected.
+    first = _partners(members.withColumn("component", F.col("node")), similarity, further=False)
     links = links_of(first)
     found = stored(connected_components(links), "components")
     unfinished = members.join(first.where("a is null").select("band"), "band", "left_semi")
     grouped = unfinished.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = _partners(grouped, similarity, 3, None)
+    further = _partners(grouped, similarity, further=True)
     if not further.isEmpty():
         found = stored(connected_components(links.union(links_of(further))), "components")
     component = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
