@@ -132,8 +132,12 @@ def _passes(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (bits[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
 
 
-def _bands(nodes: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """A key for each band of each node that has a register in it; of wanted bands, with the registers."""
+def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray | None = None) -> DataFrame:
+    """A key for each band of each node that has a register in it.
+
+    Given filters of the wanted and the large bands, only the wanted ones,
+    with the node's registers and whether the band is to be split.
+    """
     kind = nodes.schema["node"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,33 +145,35 @@ def _bands(nodes: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
             held = _banded(matrix_of(batch.column(1), np.uint16, BUCKETS))
             key = mixed(held.copy().view(np.uint64)[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64)))
             used = (held != EMPTY).any(axis=2)
+            slot = (key % np.uint64(FILTER_BITS)).astype(np.int64)
             if wanted is not None:
-                used &= _passes(wanted, (key % np.uint64(FILTER_BITS)).astype(np.int64))
+                used &= _passes(wanted, slot)
             row, band = np.nonzero(used)
             columns = [pa.array(key[row, band].view(np.int64)), pa.array(band), batch.column(0).take(pa.array(row))]
             if wanted is None:
                 yield pa.RecordBatch.from_arrays(columns, ["band", "place", "node"])
                 continue
+            columns.append(pa.array(_passes(large, slot[row, band])))
             for start in range(0, len(row), BLOCK):
                 some = [c.slice(start, BLOCK) for c in columns]
                 registers = batch.column(1).take(pa.array(row[start : start + BLOCK]))
-                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "registers"])
+                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "split", "registers"])
 
-    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", registers binary")
+    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", split boolean, registers binary")
     return nodes.select("node", "registers").mapInArrow(cut, schema)
 
 
 def _members(nodes: DataFrame) -> DataFrame:
     """The bands that several nodes share, with their members' registers.
 
-    A band with more than ``LARGE`` members is split by each of four others: a
-    pair that agrees in one agrees in one of those often enough that its
-    chance of being missed in all 32 stays near one in ten thousand. ``place``
-    is the band's number and ``part`` that of the band it was split by.
+    A band with more than ``LARGE`` members is split by each of four others;
+    a pair that agrees in none of those has to meet in a smaller band.
+    ``place`` is the band's number and ``part`` that of the band it was split by.
 
     Of bands with the very same members, which near-copies share by the dozen,
     the first is enough; only larger ones, whose splits differ, all stay. A
-    few bands with a single member pass the filter too, and pair nothing.
+    few single bands pass the filter too, and pair nothing; a few smaller ones
+    may be split.
     """
     shared = _bands(nodes).groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
@@ -178,9 +184,9 @@ def _members(nodes: DataFrame) -> DataFrame:
     alone = F.when(F.col("n") > LARGE, F.col("band")).alias("alone")
     shared = shared.where("n > 1").groupBy("n", "who", "who_else", alone).agg(F.min_by("band", "first").alias("band"))
     shared = stored(shared.select("band", "n"), "shared-bands")
-    wanted = _bit_filter(shared.select(F.pmod("band", F.lit(FILTER_BITS))))
-    large = shared.where(F.col("n") > LARGE)
-    joined = stored(_bands(nodes, wanted).join(large, "band", "left"), "band-members")
+    slot = F.pmod("band", F.lit(FILTER_BITS))
+    wanted, large = _bit_filter(shared.select(slot)), _bit_filter(shared.where(F.col("n") > LARGE).select(slot))
+    joined = stored(_bands(nodes, wanted, large), "band-members")
     step = ROWS_PER_BAND * 2
 
     # A band's place follows from its key only, so the split uses every aligned stretch of four bands.
@@ -190,9 +196,8 @@ def _members(nodes: DataFrame) -> DataFrame:
 
     parts = F.array(*[part(i) for i in SPLITTERS])
     whole = F.array(F.struct("band", F.lit(None).cast("int").alias("part")))
-    split = F.col("n").isNotNull()
     return joined.select(
-        F.explode(F.when(split, parts).otherwise(whole)).alias("dealt"), "place", "node", "registers"
+        F.explode(F.when(F.col("split"), parts).otherwise(whole)).alias("dealt"), "place", "node", "registers"
     ).select("dealt.*", "place", "node", "registers")
 
 
