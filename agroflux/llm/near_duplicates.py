@@ -27,12 +27,11 @@ BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 32, 4, 10
 EMPTY = np.uint16(0xFFFF)
 # Two unrelated buckets agree when both the zeros (one time in three) and the mantissa do.
 CHANCE = 1 / (3 << MANTISSA_BITS)
-# A band with more members is split.
-LARGE = 512
-# Members that are compared with one another at once; a larger part of a split band is cut into blocks of this size.
+# Members that one task compares with one another. A band with more is dealt into blocks of half the
+# size, every two of which meet in a task.
 BLOCK = 4096
-# Bands by which a larger one is split.
-SPLITTERS = range(0, BANDS, 8)
+# About as many members of a dealt band are in each of its blocks at first, so that groups reach across them.
+LINKING = 64
 # Bits of the filters that keep back what has no candidate partner: single bands, and documents in the second read.
 FILTER_BITS = 1 << 26
 
@@ -136,7 +135,7 @@ def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray
     """A key for each band of each node that has a register in it.
 
     Given filters of the wanted and the large bands, only the wanted ones,
-    with the node's registers and whether the band is to be split.
+    with the node's registers and whether the band is a large one.
     """
     kind = nodes.schema["node"].dataType.simpleString()
 
@@ -157,23 +156,18 @@ def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray
             for start in range(0, len(row), BLOCK):
                 some = [c.slice(start, BLOCK) for c in columns]
                 registers = batch.column(1).take(pa.array(row[start : start + BLOCK]))
-                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "split", "registers"])
+                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "large", "registers"])
 
-    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", split boolean, registers binary")
+    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", large boolean, registers binary")
     return nodes.select("node", "registers").mapInArrow(cut, schema)
 
 
 def _members(nodes: DataFrame) -> DataFrame:
-    """The bands that several nodes share, with their members' registers.
-
-    A band with more than ``LARGE`` members is split by each of four others;
-    a pair that agrees in none of those has to meet in a smaller band.
-    ``place`` is the band's number and ``part`` that of the band it was split by.
+    """The bands that several nodes share, with their members' registers and the number of blocks they are dealt into.
 
     Of bands with the very same members, which near-copies share by the dozen,
-    the first is enough; only larger ones, whose splits differ, all stay. A
-    few single bands pass the filter too, and pair nothing; a few smaller ones
-    may be split.
+    the first is enough. A few single bands pass the filter too, and pair
+    nothing. ``place`` is the band's number.
     """
     shared = _bands(nodes).groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
@@ -181,24 +175,26 @@ def _members(nodes: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("who"),
         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_else"),
     )
-    alone = F.when(F.col("n") > LARGE, F.col("band")).alias("alone")
-    shared = shared.where("n > 1").groupBy("n", "who", "who_else", alone).agg(F.min_by("band", "first").alias("band"))
+    shared = shared.where("n > 1").groupBy("n", "who", "who_else").agg(F.min_by("band", "first").alias("band"))
     shared = stored(shared.select("band", "n"), "shared-bands")
     slot = F.pmod("band", F.lit(FILTER_BITS))
-    wanted, large = _bit_filter(shared.select(slot)), _bit_filter(shared.where(F.col("n") > LARGE).select(slot))
-    joined = stored(_bands(nodes, wanted, large), "band-members")
-    step = ROWS_PER_BAND * 2
+    wanted, large = _bit_filter(shared.select(slot)), _bit_filter(shared.where(F.col("n") > BLOCK).select(slot))
+    members = stored(_bands(nodes, wanted, large), "band-members")
+    # Only the large bands' members are shuffled to learn their number.
+    dealt = members.where("large")
+    blocks = dealt.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / (BLOCK // 2)).cast("int").alias("blocks"))
+    return members.where("not large").withColumn("blocks", F.lit(1)).unionByName(dealt.join(blocks, "band")).drop("large")
 
-    # A band's place follows from its key only, so the split uses every aligned stretch of four bands.
-    def part(i: int):
-        key = F.xxhash64("band", F.lit(i), F.substring("registers", 1 + i * step, step))
-        return F.struct(key.alias("band"), F.lit(i).alias("part"))
 
-    parts = F.array(*[part(i) for i in SPLITTERS])
-    whole = F.array(F.struct("band", F.lit(None).cast("int").alias("part")))
-    return joined.select(
-        F.explode(F.when(F.col("split"), parts).otherwise(whole)).alias("dealt"), "place", "node", "registers"
-    ).select("dealt.*", "place", "node", "registers")
+def _dealt(members: DataFrame, further: bool) -> DataFrame:
+    """The members by ``task``: each block by itself, or, for ``further`` partners, with every other block of its band."""
+    block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    linking = F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * (BLOCK // 2 // LINKING)) == 0
+    met = every if further else F.when(linking, every).otherwise(F.array(block))
+    dealt = members.select("*", F.explode(met).alias("met")).withColumn("block", block if further else F.col("met"))
+    pair = F.xxhash64("band", F.least("block", "met"), F.greatest("block", "met"))
+    return dealt.withColumn("task", F.when(F.col("blocks") == 1, F.col("band")).otherwise(pair)).drop("met")
 
 
 def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame:
@@ -215,15 +211,20 @@ def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame
 
     def pairs(group: pa.Table, kept: np.ndarray, component: np.ndarray) -> Iterator[pa.RecordBatch]:
         nodes = group.column("node").combine_chunks()
-        place, part, band = (group.column(c)[0].as_py() for c in ("place", "part", "band"))
+        place, blocks, band = (group.column(c)[0].as_py() for c in ("place", "blocks", "band"))
+        block = group.column("block").to_numpy()
+        crossed = bool((block != block[0]).any())
         bands = _banded(kept)
         rank = np.empty(len(kept), dtype=np.int64)
         rank[pc.sort_indices(nodes).to_numpy()] = np.arange(len(kept))
-        more = False
+        # Members of different blocks have yet to meet.
+        more = not further and blocks > 1
         for start in range(0, len(kept), 32):
             guess, used = likeness(kept[start : start + 32], kept)
             likely = guess >= least[used]
             likely[np.arange(len(likely)), np.arange(start, start + len(likely))] = False
+            if crossed:
+                likely &= block[start : start + 32, None] != block
             own = np.flatnonzero(likely.any(axis=1))
             if not len(own):
                 continue
@@ -232,7 +233,8 @@ def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame
             smallest = np.where(guess >= np.minimum(similarity, guess.max(axis=1, keepdims=True)), rank, len(rank)).argmin(axis=1)
             two = np.zeros_like(likely)
             two[np.arange(len(own)), best] = two[np.arange(len(own)), smallest] = True
-            rest = likely & ~two
+            # In a dealt band, the first two were chosen among fewer members.
+            rest = likely if further and blocks > 1 else likely & ~two
             more = more or (not further and bool(rest.any()))
             row, b = np.nonzero(rest if further else two)
             a = own[row] + start
@@ -240,14 +242,9 @@ def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame
             if further:
                 keep &= a < b
             a, b = a[keep], b[keep]
-            # A pair that meets in several groups is named in one: that of the first band it shares, by the
-            # first splitter it shares. Without a common splitter it never meets in a split band, so any will do.
+            # A pair that shares several bands is named in the first of them, where it is sure to meet.
             both = (bands[a] == bands[b]).all(axis=2) & (bands[a] != EMPTY).any(axis=2)
-            common = both[:, list(SPLITTERS)]
             here = both.argmax(axis=1) == place
-            if part is not None:
-                here &= common.argmax(axis=1) == SPLITTERS.index(part)
-            here |= ~common.any(axis=1)
             a, b = a[here], b[here]
             if len(a):
                 found = [nodes.take(pa.array(x)) for x in (a, b)]
@@ -259,32 +256,28 @@ def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks()
-            band = table.column("band").to_numpy()
-            cuts = [0, *(np.flatnonzero(band[1:] != band[:-1]) + 1).tolist()]
-            # The last band may go on in the next batch, so only its full blocks are compared now. Their
-            # last member also opens the next block, so that blocks of one band stay joined.
-            begun = cuts[-1]
-            done = begun + (len(band) - 1 - begun) // (BLOCK - 1) * (BLOCK - 1)
-            rest = table.slice(done).combine_chunks().to_batches()[0]
-            yield from blocks(table, cuts if done == begun else [*cuts, done + 1])
+            task = table.column("task").to_numpy()
+            cuts = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1).tolist()]
+            # The last group may go on in the next batch.
+            rest = table.slice(cuts[-1]).combine_chunks().to_batches()[0]
+            yield from groups(table, cuts)
         if rest is not None:
-            yield from blocks(pa.Table.from_batches([rest]), [0, rest.num_rows])
+            yield from groups(pa.Table.from_batches([rest]), [0, rest.num_rows])
 
-    def blocks(table: pa.Table, cuts: list[int]) -> Iterator[pa.RecordBatch]:
+    def groups(table: pa.Table, cuts: list[int]) -> Iterator[pa.RecordBatch]:
         if len(cuts) < 2:
             return
         component = table.column("component").combine_chunks().dictionary_encode()
         component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
         kept = matrix_of(table.column("registers").combine_chunks(), np.uint16, BUCKETS)
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            for a in range(start, end - 1, BLOCK - 1):
-                b = min(a + BLOCK, end)
-                if (component[a:b] != component[a]).any():
-                    yield from pairs(table.slice(a, b - a), kept[a:b], component[a:b])
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if (component[a:b] != component[a]).any():
+                yield from pairs(table.slice(a, b - a), kept[a:b], component[a:b])
 
-    dealt = members.select("band", "place", "part", "node", "component", "registers").repartition("band")
+    columns = ["task", "band", "place", "blocks", "block", "node", "component", "registers"]
+    dealt = _dealt(members, further).select(columns).repartition("task")
     # Both calls must see a band's members in one order, so the node settles ties.
-    found = dealt.sortWithinPartitions("band", "registers", "node").mapInArrow(compare, f"a {kind}, b {kind}, band long")
+    found = dealt.sortWithinPartitions("task", "registers", "node").mapInArrow(compare, f"a {kind}, b {kind}, band long")
     return stored(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "band").distinct(), "pairs")
 
 

@@ -88,6 +88,17 @@ def test_a_large_group_of_near_copies_is_one(spark):
     assert found.where("kept").count() == 1
 
 
+def test_pairs_are_found_among_thousands_with_the_same_frame(spark):
+    # Made-up texts: all share a frame, whose hash is in the first band, but only the two of a pair are near-copies.
+    frame = " ".join(f"frame55x{k}" for k in range(5))
+    rows = []
+    for i in range(3000):
+        own = " ".join(f"own{i}x{k}" for k in range(10))
+        rows += [(i, f"{frame} {own}"), (100_000 - i, f"{frame} {own} end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: min(i, 100_000 - i) for i, _ in rows}
+
+
 def test_contamination_matches_every_window(spark, docs, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = {1: texts[1006][5000:5300], 2: "x", 3: None, 4: "", 5: " ".join(texts[0].split()[:30]), 6: "zz zz zz"}
