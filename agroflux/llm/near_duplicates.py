@@ -2,10 +2,10 @@
 
 A document's distinct word shingles are hashed into 256 buckets, of which
 each keeps its smallest hash as a 16-bit register: the number of leading
-zeros and ten mantissa bits. Of the first half, four registers make a band;
-documents that share a band are compared by all their registers, corrected
-for chance collisions, and the likely pairs by their full sets. Equal sets are one node throughout, so
-exact copies are never compared.
+zeros and ten mantissa bits. Four registers make a band; documents that share
+a band are compared by all their registers, corrected for chance collisions,
+and the likely pairs by their full sets. Equal sets are one node throughout,
+so exact copies are never compared.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ from agroflux.llm.components import connected_components
 from agroflux.llm.storage import stored
 from agroflux.llm.words import SPACE_FOLD, WordHasher, binary_rows, matrix_of, mixed, word_runs
 
-BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 32, 4, 10
+BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 64, 4, 10
 EMPTY = np.uint16(0xFFFF)
+# Sets that fill more buckets (about 120 shingles) use the first half of the bands: near-copies of that size
+# share one of those all but surely, while the few shingles of a short text may all lie in the other half.
+FILLED = 96
 # Two unrelated buckets agree when both the zeros (one time in three) and the mantissa do.
 CHANCE = 1 / (3 << MANTISSA_BITS)
 # Members that one task compares with one another. A band with more is dealt into blocks of half the
@@ -115,7 +118,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFr
 
 
 def _banded(kept: np.ndarray) -> np.ndarray:
-    return kept[:, : BANDS * ROWS_PER_BAND].reshape(-1, BANDS, ROWS_PER_BAND)
+    return kept.reshape(-1, BANDS, ROWS_PER_BAND)
 
 
 def _bit_filter(slots: DataFrame) -> np.ndarray:
@@ -132,7 +135,7 @@ def _passes(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
 
 
 def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray | None = None) -> DataFrame:
-    """A key for each band of each node that has a register in it.
+    """A key for each band of each node that has a register in it; for large sets, of the first half.
 
     Given filters of the wanted and the large bands, only the wanted ones,
     with the node's registers and whether the band is a large one.
@@ -144,6 +147,7 @@ def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray
             held = _banded(matrix_of(batch.column(1), np.uint16, BUCKETS))
             key = mixed(held.copy().view(np.uint64)[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64)))
             used = (held != EMPTY).any(axis=2)
+            used[(held != EMPTY).sum(axis=(1, 2)) > FILLED, BANDS // 2 :] = False
             slot = (key % np.uint64(FILTER_BITS)).astype(np.int64)
             if wanted is not None:
                 used &= _passes(wanted, slot)

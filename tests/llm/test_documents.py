@@ -88,6 +88,17 @@ def test_a_large_group_of_near_copies_is_one(spark):
     assert found.where("kept").count() == 1
 
 
+def test_short_near_copies_are_found(spark):
+    # Made-up pairs with 3 of 4, 6 of 8 and 9 of 12 shingles in common.
+    rows = []
+    for i in range(1500):
+        common = (3, 6, 9)[i % 3]
+        words = [f"s{i}x{k}" for k in range(common // 3 * 4 + 4)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: common + 4]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_pairs_are_found_among_thousands_with_the_same_frame(spark):
     # Made-up texts: all share a frame, whose hash is in the first band, but only the two of a pair are near-copies.
     frame = " ".join(f"frame55x{k}" for k in range(5))
