@@ -2,7 +2,8 @@
 
 Every page names the container that holds its article, as a path of tags and
 classes with numbers made alike. The pages of a host vote, and all of them
-are extracted again from the winning path; a page without it keeps its own.
+are extracted again from the winning path; a page without it, or with much
+text or a heading outside of it, keeps its own.
 Menus, adverts, forms, comments and the like are cut wherever they stand.
 """
 
@@ -47,6 +48,9 @@ BLOCKS = frozenset(
         *("thead", "tbody", "tfoot", "tr", "caption", "figure", "figcaption", "address", "details", "summary", "fieldset"),
     )
 )
+# Elements whose text belongs to the article wherever it stands; other text does if it ends like a sentence.
+PROSE = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "dd", "figcaption"))
+_SENTENCE = re.compile(r"[.!?:…。！？।؟][\"'”’»)\]]*\Z")
 _SPACED = frozenset(("br", "td", "th", "option"))
 
 
@@ -58,9 +62,10 @@ def _labels(tag: str, attributes: str) -> tuple[str, bool]:
     return ".".join([tag, *classes]), cut
 
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's text outside of cut parts: blocks in order, each with the paths of all containers around it."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
+    """The page's text outside of cut parts, in order: the paths of all containers around a block, its text, and whether it is prose."""
+    blocks: list[tuple[tuple[str, ...], str, bool]] = []
+    element = ""
     pieces: list[str] = []
     # Open elements: tag, whether it is cut, and the paths of the containers up to it.
     stack: list[tuple[str, bool, tuple[str, ...]]] = [("", False, ("",))]
@@ -69,7 +74,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append((stack[-1][2], text))
+            blocks.append((stack[-1][2], text, element in PROSE or bool(_SENTENCE.search(text))))
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -79,6 +84,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         tag = (token[3] or "").lower()
         if tag in CONTAINERS or tag in CUT_TAGS or tag in BLOCKS:
             end_block()
+            element = "" if token[2] else tag
         elif tag in _SPACED:
             pieces.append(" ")
         if tag not in CONTAINERS and tag not in CUT_TAGS:
@@ -106,23 +112,27 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def article_path(blocks: list[tuple[tuple[str, ...], str]]) -> tuple[str, float]:
-    """The container that holds the article, and the share of the page's text in it.
+def article_paths(blocks: list[tuple[tuple[str, ...], str, bool]]) -> dict[str, float]:
+    """The containers that may be the article's, likeliest first, and the share of the page's text in each.
 
-    An article or main element with half of the text or more is preferred;
-    otherwise it is the innermost container with nine tenths of it.
+    They are the article and main elements with half of the text or more. A
+    page without one has the containers with nine tenths of it and all prose,
+    so that a heading or lead beside the body is not lost; the innermost is first.
     """
     held: dict[str, int] = {}
-    for paths, text in blocks:
-        for path in paths:
+    prose: dict[str, int] = {}
+    for paths, text, is_prose in blocks:
+        for path in set(paths):
             held[path] = held.get(path, 0) + len(text)
+            prose[path] = prose.get(path, 0) + is_prose
     total = max(1, held.get("", 0))
-    named = [p for p, n in held.items() if re.search(r">(article|main)[^>]*$", p) and 2 * n >= total]
-    if named:
-        best = max(named, key=lambda p: (p.rsplit(">", 1)[1].startswith("article"), -p.count(">"), p))
+    found = [p for p, n in held.items() if re.search(r">(article|main)[^>]*$", p) and 2 * n >= total]
+    if found:
+        found.sort(key=lambda p: (p.rsplit(">", 1)[1].startswith("article"), -p.count(">"), p), reverse=True)
     else:
-        best = max((p for p, n in held.items() if 10 * n >= 9 * total), key=lambda p: (p.count(">"), p), default="")
-    return best, held.get(best, 0) / total
+        found = [p for p, n in held.items() if 10 * n >= 9 * total and prose[p] == prose[""]]
+        found.sort(key=lambda p: p.count(">"), reverse=True)
+    return {p: held[p] / total for p in found} or {"": 0.0}
 
 
 def extract_main_text(pages: DataFrame, *, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -136,7 +146,7 @@ def extract_main_text(pages: DataFrame, *, url_col: str = "url", html_col: str =
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [article_path(page_blocks(page or "")) for page in batch.column(1).to_pylist()]
+            votes = [next(iter(article_paths(page_blocks(page or "")).items())) for page in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([v[0] for v in votes]), pa.array([v[1] for v in votes], pa.float64())],
                 ["host", "path", "share"],
@@ -158,9 +168,10 @@ def extract_main_text(pages: DataFrame, *, url_col: str = "url", html_col: str =
         out = []
         for source, agreed in zip(page.to_pylist(), path.to_pylist(), strict=True):
             blocks = page_blocks(source or "")
-            if agreed is None or not any(agreed in paths for paths, _ in blocks):
-                agreed = article_path(blocks)[0]
-            out.append("\n\n".join(text for paths, text in blocks if agreed in paths))
+            own = article_paths(blocks)
+            if agreed not in own:
+                agreed = next(iter(own))
+            out.append("\n\n".join(text for paths, text, _ in blocks if agreed in paths))
         return pa.array(out, pa.string())
 
     joined = pages.withColumn("_host", host).join(stored(winners, "host-paths"), "_host", "left")

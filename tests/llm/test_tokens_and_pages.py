@@ -66,3 +66,14 @@ def test_main_text(spark):
         assert found[i] == "Title & more\n\nOne two bold\n\nThree <b>"
     assert [found[i] for i in (5, 6, 7, 8)] == ["other form", "bare", "", ""]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_text_beside_the_body_is_kept(spark):
+    # Made-up pages: a title and an end beside the long body, and a page of the host with little in that container.
+    body = "<p>" + "long text " * 60 + "</p>"
+    post = f"<body><div class=logo>Site</div><div class=post><h1>Title</h1><div class=body>{body}</div><div>The end.</div></div>"
+    other = f"<body><div class=post>Short</div><div class=story><h1>Other</h1>{body}</div>"
+    rows = [*((i, "http://h.example/a", post) for i in range(3)), (3, "http://h.example/b", other)]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = ("long text " * 60).strip()
+    assert [found[i] for i in range(4)] == [f"Title\n\n{text}\n\nThe end."] * 3 + [f"Other\n\n{text}"]
