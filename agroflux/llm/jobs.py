@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agroflux.llm.decision_lists import measures, text_counts, train_decision_list
 from agroflux.llm.decontamination import contamination
 from agroflux.llm.html_extraction import extract_main_text
+from agroflux.llm.importance import importance_sample
 from agroflux.llm.language_id import predict_language, train_language_model
 from agroflux.llm.licenses import license_spans
 from agroflux.llm.near_duplicates import near_duplicates
 from agroflux.llm.pieces import decode_pieces, encode_pieces
 from agroflux.llm.quality import quality_score, train_quality_model
 from agroflux.llm.sharding import shard_by_bytes
+
 # The model file within the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 # Documents that score lower are taken for junk.
@@ -121,3 +124,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = extract_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread as in the benchmark; all others unranked."""
+    return importance_sample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What quality rules make of every document: fixed ones for very short or repeating texts, then the learnt list."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    rules = train_decision_list(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+    counted = docs.select("doc_id", text_counts(F.col("text")).alias("counts"))
+    failed = (F.col("counts.n_words") < 10) | (100 * F.col("counts.n_repeat_words") > 20 * F.col("counts.n_words"))
+    return counted.select(
+        "doc_id",
+        *[f"counts.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        failed.alias("base_failed"),
+        (~failed & (rules.column(measures("counts")) == 1)).alias("kept"),
+    )
