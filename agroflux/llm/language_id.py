@@ -110,6 +110,11 @@ def train_language_model(
     return LanguageModel(languages, *(np.ascontiguousarray(m, dtype=np.float32) for m in (landmarks, whitening, weights)))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has any letter to tell its language by; null texts have none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(model: LanguageModel, text: Column) -> Column:
     """A struct of the likeliest language and its score (0 to 1); ``und`` and 0 for texts without a letter."""
 
@@ -122,7 +127,7 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(model.languages).take(best), pa.array(score)], ["lang", "score"])
 
     found = predict(text)
-    lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(text)
     return F.struct(
         F.when(lettered, found["lang"]).otherwise(UNDETERMINED).alias("lang"),
         F.when(lettered, found["score"]).otherwise(0.0).alias("score"),
