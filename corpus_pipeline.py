@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from agroflux.llm.decontamination import contamination
 from agroflux.llm.jobs import PIECE_MODEL, QUALITY_THRESHOLD
-from agroflux.llm.language_id import UNDETERMINED, predict_language, train_language_model
+from agroflux.llm.language_id import has_letter, predict_language, train_language_model
 from agroflux.llm.near_duplicates import near_duplicates
 from agroflux.llm.pieces import decode_pieces, encode_pieces
 from agroflux.llm.quality import quality_score, train_quality_model
@@ -34,8 +34,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def label_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sets every document's language to the predicted one, and drops those that have none."""
-    found = docs.withColumn("lang", predict_language(train_language_model(docs), F.col("text"))["lang"])
-    return found.where(F.col("lang") != UNDETERMINED)
+    # Filtered by the text: a filter on the prediction would have every text predicted twice.
+    model = train_language_model(docs)
+    return docs.where(has_letter(F.col("text"))).withColumn("lang", predict_language(model, F.col("text"))["lang"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
