@@ -1,8 +1,8 @@
 """Near-duplicate documents by HyperMinHash, confirmed on their full shingle sets.
 
 A document's distinct word shingles are hashed into 256 buckets, of which
-each keeps its smallest hash as a 16-bit register: the number of leading
-zeros and ten mantissa bits. Four registers make a band; documents that share
+each keeps its smallest hash as a 32-bit register: the number of leading
+zeros and 26 mantissa bits. Four registers make a band; documents that share
 a band are compared by all their registers, corrected for chance collisions,
 and the likely pairs by their full sets. Equal sets are one node throughout,
 so exact copies are never compared.
@@ -23,15 +23,15 @@ from agroflux.llm.components import connected_components
 from agroflux.llm.storage import stored
 from agroflux.llm.words import SPACE_FOLD, WordHasher, binary_rows, matrix_of, mixed, word_runs
 
-BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 64, 4, 10
-EMPTY = np.uint16(0xFFFF)
+# In a short text most bands hold a single register. With fewer mantissa bits, ever more unrelated texts would share
+# those as the corpus grows.
+BUCKETS, BANDS, ROWS_PER_BAND, MANTISSA_BITS = 256, 64, 4, 26
+EMPTY = np.uint32(0xFFFFFFFF)
 # Sets that fill more buckets (about 120 shingles) use the first half of the bands: near-copies of that size
 # share one of those all but surely, while the few shingles of a short text may all lie in the other half.
 FILLED = 96
 # Two unrelated buckets agree when both the zeros (one time in three) and the mantissa do.
 CHANCE = 1 / (3 << MANTISSA_BITS)
-# The bands of the first pass: enough to connect most near-copies, so that later passes leave out whatever is connected.
-FIRST_BANDS = 8
 # Members that one task compares with one another. A band with more is dealt into blocks of half the
 # size, every two of which meet in a task.
 BLOCK = 4096
@@ -72,7 +72,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     least = (hashes[at[held]] & np.uint64((1 << 56) - 1)) + np.uint64(1)
     # A float's exponent counts the leading zeros, and its upper mantissa bits follow.
     bits = least.astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)
-    out[held] = (bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint16)
+    out[held] = (bits - np.uint64(1023 << MANTISSA_BITS)).astype(np.uint32)
     return out
 
 
@@ -136,59 +136,57 @@ def _passes(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (bits[slot // 32] >> (slot % 32).astype(np.uint32)) & 1 == 1
 
 
-def _bands(nodes: DataFrame, n_bands: int, wanted: np.ndarray | None = None, large: np.ndarray | None = None) -> DataFrame:
-    """A key for each of the first bands of each node that has a register in it; for large sets, of the first half at most.
+def _bands(nodes: DataFrame, wanted: np.ndarray | None = None, large: np.ndarray | None = None) -> DataFrame:
+    """A key for each band of each node that has a register in it; for large sets, of the first half.
 
     Given filters of the wanted and the large bands, only the wanted ones,
     with the node's registers and whether the band is a large one.
     """
-    kind, group = (nodes.schema[c].dataType.simpleString() for c in ("node", "component"))
+    kind = nodes.schema["node"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = _banded(matrix_of(batch.column(1), np.uint16, BUCKETS))
-            key = mixed(held.copy().view(np.uint64)[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64)))
+            held = _banded(matrix_of(batch.column(1), np.uint32, BUCKETS))
+            halves = held.copy().view(np.uint64)
+            key = mixed(halves[:, :, 1] + mixed(halves[:, :, 0] + mixed(np.arange(BANDS, dtype=np.uint64))))
             used = (held != EMPTY).any(axis=2)
             used[(held != EMPTY).sum(axis=(1, 2)) > FILLED, BANDS // 2 :] = False
-            used[:, n_bands:] = False
             slot = (key % np.uint64(FILTER_BITS)).astype(np.int64)
             if wanted is not None:
                 used &= _passes(wanted, slot)
             row, band = np.nonzero(used)
-            columns = [pa.array(key[row, band].view(np.int64)), pa.array(band), *(batch.column(c).take(pa.array(row)) for c in (0, 2))]
+            columns = [pa.array(key[row, band].view(np.int64)), pa.array(band), batch.column(0).take(pa.array(row))]
             if wanted is None:
-                yield pa.RecordBatch.from_arrays(columns, ["band", "place", "node", "component"])
+                yield pa.RecordBatch.from_arrays(columns, ["band", "place", "node"])
                 continue
             columns.append(pa.array(_passes(large, slot[row, band])))
             for start in range(0, len(row), BLOCK):
                 some = [c.slice(start, BLOCK) for c in columns]
                 registers = batch.column(1).take(pa.array(row[start : start + BLOCK]))
-                names = ["band", "place", "node", "component", "large", "registers"]
-                yield pa.RecordBatch.from_arrays([*some, registers], names)
+                yield pa.RecordBatch.from_arrays([*some, registers], ["band", "place", "node", "large", "registers"])
 
-    schema = f"band long, place long, node {kind}, component {group}" + ("" if wanted is None else ", large boolean, registers binary")
-    return nodes.select("node", "registers", "component").mapInArrow(cut, schema)
+    schema = f"band long, place long, node {kind}" + ("" if wanted is None else ", large boolean, registers binary")
+    return nodes.select("node", "registers").mapInArrow(cut, schema)
 
 
-def _members(nodes: DataFrame, n_bands: int) -> DataFrame:
-    """The bands that several components share, with their members' registers and the number of blocks they are dealt into.
+def _members(nodes: DataFrame) -> DataFrame:
+    """The bands that several nodes share, with their members' registers and the number of blocks they are dealt into.
 
     Of bands with the very same members, which near-copies share by the dozen,
     the first is enough. A few single bands pass the filter too, and pair
     nothing. ``place`` is the band's number.
     """
-    shared = _bands(nodes, n_bands).groupBy("band").agg(
+    shared = _bands(nodes).groupBy("band").agg(
         F.count(F.lit(1)).alias("n"),
-        (F.min("component") != F.max("component")).alias("open"),
         F.min("place").alias("first"),
         F.bit_xor(F.xxhash64("node")).alias("who"),
         F.bit_xor(F.xxhash64("node", F.lit(1))).alias("who_else"),
     )
-    shared = shared.where("open").groupBy("n", "who", "who_else").agg(F.min_by("band", "first").alias("band"))
+    shared = shared.where("n > 1").groupBy("n", "who", "who_else").agg(F.min_by("band", "first").alias("band"))
     shared = stored(shared.select("band", "n"), "shared-bands")
     slot = F.pmod("band", F.lit(FILTER_BITS))
     wanted, large = _bit_filter(shared.select(slot)), _bit_filter(shared.where(F.col("n") > BLOCK).select(slot))
-    members = stored(_bands(nodes, n_bands, wanted, large), "band-members")
+    members = stored(_bands(nodes, wanted, large), "band-members")
     # Only the large bands' members are shuffled to learn their number.
     dealt = members.where("large")
     blocks = dealt.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / (BLOCK // 2)).cast("int").alias("blocks"))
@@ -278,7 +276,7 @@ def _partners(members: DataFrame, similarity: float, further: bool) -> DataFrame
             return
         component = table.column("component").combine_chunks().dictionary_encode()
         component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
-        kept = matrix_of(table.column("registers").combine_chunks(), np.uint16, BUCKETS)
+        kept = matrix_of(table.column("registers").combine_chunks(), np.uint32, BUCKETS)
         for a, b in zip(cuts, cuts[1:], strict=False):
             if (component[a:b] != component[a]).any():
                 yield from pairs(table.slice(a, b - a), kept[a:b], component[a:b])
@@ -345,27 +343,19 @@ def near_duplicates(
     nodes = stored(
         linkable.groupBy("digest").agg(F.min("id").alias("node"), F.first("registers").alias("registers")), "nodes"
     )
+    members = _members(nodes)
 
     def links_of(found: DataFrame) -> DataFrame:
         pairs = found.where("a is not null").select("a", "b")
         return stored(_confirmed(pairs, _full_sets(docs, pairs, id_col, text_col, width), similarity), "confirmed")
 
-    def grouped(rows: DataFrame, found: DataFrame) -> DataFrame:
-        """Rows with a node, and the component that it is in so far."""
-        return rows.drop("component").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    # Two partners of each member, by a few bands and then, of what is not yet connected, by all.
-    members = _members(nodes.withColumn("component", F.col("node")), FIRST_BANDS)
-    links = links_of(_partners(members, similarity, further=False))
+    # First two partners of each member; then, in bands that hold more, those of what is not yet connected.
+    first = _partners(members.withColumn("component", F.col("node")), similarity, further=False)
+    links = links_of(first)
     found = stored(connected_components(links), "components")
-    members = _members(stored(grouped(nodes, found), "nodes-in-groups"), BANDS)
-    second = _partners(members, similarity, further=False)
-    if not second.where("a is not null").isEmpty():
-        links = links.union(links_of(second))
-        found = stored(connected_components(links), "components")
-    # At last all partners, in bands that hold more than two.
-    unfinished = members.join(second.where("a is null").select("band"), "band", "left_semi")
-    further = _partners(grouped(unfinished, found), similarity, further=True)
+    unfinished = members.join(first.where("a is null").select("band"), "band", "left_semi")
+    grouped = unfinished.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = _partners(grouped, similarity, further=True)
     if not further.isEmpty():
         found = stored(connected_components(links.union(links_of(further))), "components")
     component = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
