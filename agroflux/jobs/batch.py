@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroflux.operators import quality
+from agroflux.operators import quality, zones
 from agroflux.operators.aggregate import daily_sensor_summary as _daily_summary
 from agroflux.operators.aggregate import daily_feed_summary as _daily_feed_summary
 from agroflux.operators.aggregate import daily_zone_summary as _daily_zone_summary
@@ -38,7 +38,7 @@ from agroflux.operators.validate import filter_field_count as _filter_field_coun
 from agroflux.operators.validate import filter_known_sensors as _filter_known
 from agroflux.operators.validate import normalize_sensor_id as _normalize
 from agroflux.operators.validate import parse_measurements as _parse_measurements
-from agroflux.operators.validate import payload_time_field
+from agroflux.operators.validate import payload_time_field, revalidate_rejects
 from agroflux.operators.validate import sensor_readings as _sensor_readings
 from agroflux.plans.workspace import new_run_dir
 from agroflux.sources.registry import read_registry_json, write_registry_json
@@ -344,3 +344,26 @@ def offset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_record_report(_tables(spark, tables_dir).feed_records())
+
+
+# --- zones and recovered records -------------------------------------------------
+
+
+def zone_climate_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature, humidity, CO2 and soil moisture of every zone, hour by hour, each reading counted once."""
+    return zones.zone_climate(ok_rows(_labelled(spark, tables_dir)), _flat_registry(spark, tables_dir))
+
+
+def zone_peer_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each temperature sensor's hourly means stray from the median of its zone."""
+    hourly = hourly_avg_temperature_clean(spark, tables_dir)
+    return zones.peer_deviation(hourly, _flat_registry(spark, tables_dir))
+
+
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose token was misspelled by case or blanks only, read again; the recovered are stored apart."""
+    t = _tables(spark, tables_dir)
+    found = revalidate_rejects(_labelled(spark, tables_dir), t.sensor_ids())
+    path = new_run_dir(spark, "recover_rejects")
+    found.withColumn("recovered", F.col("status") == "ok").write.partitionBy("recovered").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -31,6 +32,11 @@ from agroflux.sources.tables import FEED_RECORDS, TableSet
 from agroflux.streaming import monitors, sinks
 from agroflux.streaming.sinks import await_queries, overwrite_batch, table_location
 from agroflux.streaming.tables import (
+    LATEST_COLUMNS,
+    LATEST_KEYS,
+    RECORD_ORDER,
+    ingest_writer,
+    latest_readings_writer,
     merge_zone_rows,
     merge_zone_writer,
     quarantine_rows_of,
@@ -422,3 +428,62 @@ def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = quarantine_rows_of(_static_labelled(spark, tables_dir)).schema
     stored = spark.read.schema(schema).parquet(path)
     return stored.select("topic", "partition", "offset", "timestamp", "value", "value_text", "status")
+
+
+# --- the whole ingest ----------------------------------------------------------------
+
+
+def ingest_feeds(spark: SparkSession, tables_dir: str, base: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
+    """Run all feeds' streams side by side until the stored records are used up.
+
+    Under ``base`` they fill ``raw_<topic>``, ``quarantine`` and
+    ``unknown_sensors`` (new ones per batch), each stream with a checkpoint
+    of its own, so that the next call goes on where this one ended. If one
+    stream fails, the others are stopped and its failure is raised.
+    """
+    registry = _flat_registry(spark, tables_dir)
+
+    def start(topic: str) -> StreamingQuery:
+        path, chk = table_location(base, f"raw_{topic}")
+        writer = ingest_writer(path, f"{base}/quarantine", f"{base}/unknown_sensors", registry, topic)
+        labelled = _labelled(spark, tables_dir, [topic], files_per_trigger)
+        return sinks.foreach_batch_sink(labelled, writer, checkpoint=chk, trigger=AVAILABLE_NOW)
+
+    sinks.run_together(start(topic) for topic in FEEDS)
+
+
+def ingest_accounts(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """What became of every record of each feed, counted in the tables that ``ingest_feeds`` fills."""
+    registry, accounts = _flat_registry(spark, tables_dir), None
+    reject_schema = "partition int, offset long, status string, batch_id int, date date"
+    for topic in FEEDS:
+        schema = raw_zone_rows(_static_labelled(spark, tables_dir, topic), registry, topic).schema
+        raw = sinks.stored_rows(spark, f"{base}/raw_{topic}", schema).groupBy("partition", "offset").count()
+        clean = raw.agg(F.count(F.lit(1)).alias("readings"), F.coalesce(F.sum("count"), F.lit(0)).alias("table_rows"))
+        rejects = sinks.stored_rows(spark, f"{base}/quarantine/topic={topic}", reject_schema).agg(
+            F.count(F.lit(1)).alias("quarantined"),
+            F.count_if(F.col("status") == UNKNOWN_SENSOR).alias("unknown_sensors"),
+        )
+        # Two tables of one row each.
+        both = clean.withColumn("topic", F.lit(topic)).join(rejects.withColumn("topic", F.lit(topic)), "topic")
+        accounts = both if accounts is None else accounts.union(both)
+    records = (F.col("readings") + F.col("quarantined")).alias("records")
+    found = accounts.select("topic", records, "readings", "table_rows", "quarantined", "unknown_sensors")
+    return found.where("records > 0")
+
+
+def ingest_all_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ingest into new tables, and what became of every record."""
+    base = new_run_dir(spark, "ingest")
+    ingest_feeds(spark, tables_dir, base)
+    return ingest_accounts(spark, tables_dir, base)
+
+
+def current_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest clean reading of every sensor on each feed, from a table kept up to date by the stream."""
+    path, chk = table_location(new_run_dir(spark, "current_readings"), "current_readings")
+    labelled = _labelled(spark, tables_dir, max_files_per_trigger=FILES_PER_TRIGGER)
+    _each_batch(spark, labelled, latest_readings_writer(path), chk)
+    schema = _static_labelled(spark, tables_dir).select(*LATEST_COLUMNS).schema
+    latest = sinks.latest_rows(sinks.stored_rows(spark, path, schema), LATEST_KEYS, RECORD_ORDER)
+    return latest.drop("partition", "offset")

@@ -217,14 +217,46 @@ def parse_measurements(counted: DataFrame, names: tuple[str, ...] = TEMPERATURE_
 def payload_time_field(records: DataFrame, topics: tuple[str, ...] = (CO2.topic, SOIL_MOISTURE.topic)) -> DataFrame:
     """The payload time text of payload-timed records and its parsed time.
 
-    ``time_text`` is the third comma-separated field of the text as it is
-    (so ``'sensor1,1.0,'`` has an empty third field), null when the text has
-    fewer than three.
+    ``time_text`` is the third of the fields that the validators read (so
+    ``'sensor1,1.0,'`` has none), null when there are fewer than three.
     """
-    text = decode_payload(F.col("value"))
-    time_text = F.get(F.split(text, ",", -1), 2)
+    time_text = F.get(payload_fields(decode_payload(F.col("value"))), 2)
     return (
         records.where(F.col("topic").isin(list(topics)) & F.col("value").isNotNull())
         .select("topic", "partition", "offset", time_text.alias("time_text"))
         .withColumn("payload_time", parse_payload_time(F.col("time_text")))
     )
+
+
+# ASCII white space, and the letters that a misspelled token may have in the other case.
+_BLANKS = "\t\n\x0b\f\r "
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def revalidate_rejects(labelled: DataFrame, sensor_ids: DataFrame) -> DataFrame:
+    """Records of unknown sensors, labelled again with their token trimmed and in lower case.
+
+    One row per broker record: its identity and time, the new ``status``,
+    ``sensorId`` if the token is now known, and the reading if all of the
+    record is right. Nothing but blanks and A to Z is repaired.
+    """
+    rejects = labelled.where(F.col("status") == UNKNOWN_SENSOR).dropDuplicates(["topic", "partition", "offset"])
+    token = F.translate(F.trim("token", F.lit(_BLANKS)), _UPPER, _LOWER)
+    rest = F.substring(F.col("value_text"), F.length("token") + 1, F.length("value_text"))
+    repaired = rejects.select("topic", "partition", "offset", "timestamp", F.concat(token, rest).cast("binary").alias("value"))
+    found = label_records(repaired, sensor_ids)
+    is_ok = F.col("status") == OK
+    return found.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        # A blank token before nothing but commas leaves no payload; its sensor is as unknown as before.
+        F.when(F.col("sensorId").isNull(), UNKNOWN_SENSOR).otherwise(F.col("status")).alias("status"),
+        "sensorId",
+        F.when(is_ok, feed_event_time()).alias("event_time"),
+        "temperature",
+        "humidity",
+        "co2",
+        "soilMoisture",
+    )

@@ -6,8 +6,9 @@ Three kinds of sink are used:
   micro-batch's files visible exactly once, whatever is retried.
 * ``foreachBatch`` writers that overwrite one folder per batch id, so a
   replayed batch rewrites its own output and nothing else.
-* ``insert_absent``: append only rows whose key is not stored yet, so a
-  replayed batch, a restart or a replayed record changes nothing.
+* ``insert_absent``, ``merge_earliest`` and ``keep_latest``: write only what
+  the stored table lacks, so a replayed batch, a restart or a replayed record
+  changes nothing.
 
 Every sink keeps its checkpoint in a fixed folder beside its table, named
 after the table with the suffix ``_chk``.
@@ -18,13 +19,18 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 CHECKPOINT_SUFFIX = "_chk"
+# Beside a merge table: rows that are about to replace some of its folders.
+STAGED_SUFFIX = "_staged"
 
 
 def table_location(base: str, table: str) -> tuple[str, str]:
@@ -127,6 +133,19 @@ def await_queries(queries: Iterable[StreamingQuery], timeout: float | None = Non
         running[0].awaitTermination(0.2 if end is None else max(0.01, min(0.2, end - time.monotonic())))
 
 
+def run_together(starting: Iterable[StreamingQuery]) -> None:
+    """Start and await queries that make up one job: if one fails, the others are stopped and its failure is raised."""
+    queries: list[StreamingQuery] = []
+    try:
+        for q in starting:
+            queries.append(q)
+        await_queries(queries)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def foreach_batch_sink(
     df: DataFrame,
     fn: Callable[[DataFrame, int], None],
@@ -165,6 +184,12 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def stored_rows(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows stored at ``path``; none if nothing has been written yet."""
+    found = spark.createDataFrame([], schema)
+    return found if _stored(spark, path) is None else spark.read.schema(schema).parquet(path)
+
+
 def insert_absent(
     rows: DataFrame,
     path: str,
@@ -198,57 +223,90 @@ def insert_absent(
     writer.parquet(path)
 
 
-def merge_earliest(
-    rows: DataFrame, path: str, key: str, time_col: str, partition_col: str, *, key_fixes_partition: bool = False
-) -> None:
+def _in_folders(partition_by: list[str], folders: list[tuple]) -> Column:
+    """Whether a row belongs to one of the partition folders, named by their columns' values."""
+    each = (reduce(and_, (F.col(c) == v for c, v in zip(partition_by, f, strict=True))) for f in folders)
+    return reduce(or_, each, F.lit(False))
+
+
+def _finish_swap(spark: SparkSession, path: str, partition_by: list[str]) -> None:
+    """Put the staged rows in place of the folders that they are meant for, if any are staged.
+
+    The list of folders is written after the rows and emptied after the swap,
+    so a swap that was stopped anywhere is done again from the same rows.
+    """
+    listed = _stored(spark, f"{path}{STAGED_SUFFIX}/folders")
+    folders = [tuple(r) for r in listed.select(*partition_by).collect()] if listed is not None else []
+    if not folders:
+        return
+    rows = spark.read.parquet(f"{path}{STAGED_SUFFIX}/rows")
+    swap = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    swap.partitionBy(*partition_by).parquet(path)
+    # A folder whose rows have all moved gets none in the swap; it is overwritten with no rows.
+    filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    for folder in set(folders) - filled:
+        place = "/".join(f"{c}={v}" for c, v in zip(partition_by, folder, strict=True))
+        rows.drop(*partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{place}")
+    spark.createDataFrame([], listed.schema).write.mode("overwrite").parquet(f"{path}{STAGED_SUFFIX}/folders")
+
+
+def merge_earliest(rows: DataFrame, path: str, key: str, time_col: str, partition_by: list[str], lookup: str) -> None:
     """Keep, per ``key``, the rows of its copy with the earliest ``time_col`` at ``path``.
 
     ``rows`` hold one copy per key (several rows per key are allowed, such as
-    one per zone, all with the same ``time_col`` and ``partition_col``). Absent
-    keys are appended. A key stored from a later copy is replaced: only the
-    partition folders holding the old or the new rows are read, rewritten
-    from a checkpointed copy (the folders are read and overwritten) and swapped
-    in by dynamic partition overwrite, together with the batch's new keys
-    that fall in those folders. Replaying a batch finds nothing to insert or
-    replace. One gap remains on plain Parquet, which a transactional table
-    format closes: a crash inside the swap itself can lose that folder.
-
-    With ``key_fixes_partition`` (every copy of a key lands in the same
-    folder, as when the folder is a function of the payload itself) only the
-    batch's folders are read for stored keys; otherwise the whole stored key
-    column is.
+    one per zone, all in one partition folder). ``lookup`` is the partition
+    column that all copies of a key share: only its folders with the batch's
+    values are searched for stored keys, however large the table is.
+
+    Absent keys are appended. A key stored from a later copy is replaced: the
+    folders that hold the old or the new rows are written anew beside the
+    table (suffix ``_staged``), listed, and then swapped in. A stop at any
+    point loses and repeats nothing: before the list is written, the table is
+    as it was; after that, the next call finishes the swap first.
     """
-    spark = rows.sparkSession
+    spark, path = rows.sparkSession, path.rstrip("/")
+    _finish_swap(spark, path, partition_by)
     stored = _stored(spark, path)
     if stored is None:
-        rows.write.mode("append").partitionBy(partition_col).parquet(path)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(path)
         return
-    if key_fixes_partition:
-        values = [r[0] for r in rows.select(partition_col).distinct().collect()]
-        stored = stored.where(F.col(partition_col).isin(values))
-    known = stored.groupBy(key).agg(F.min(time_col).alias("_stored_time"), F.min(partition_col).alias("_stored_part"))
+    values = [r[0] for r in rows.select(lookup).distinct().collect()]
+    stored = stored.where(F.col(lookup).isin(values))
+    known = stored.groupBy(key).agg(F.min(time_col).alias("_stored_time"), F.min(F.struct(*partition_by)).alias("_folder"))
     # Checkpointed, as the files it was joined from may be replaced below.
     flagged = rows.join(known, on=key, how="left").checkpoint()
-    fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_stored_part")
+    fresh = flagged.where(F.col("_stored_time").isNull()).drop("_stored_time", "_folder")
     better = flagged.where(F.col(time_col) < F.col("_stored_time"))
-    if not better.isEmpty():
-        old_parts = better.select(F.col("_stored_part").alias("p"))
-        parts = old_parts.union(better.select(F.col(partition_col).alias("p")))
-        touched = [r.p for r in parts.distinct().collect()]
-        in_touched = F.col(partition_col).isin(touched)
-        kept = stored.where(in_touched).join(better.select(key).distinct(), on=key, how="left_anti")
-        incoming = better.drop("_stored_time", "_stored_part").unionByName(fresh.where(in_touched))
-        replaced = kept.unionByName(incoming).checkpoint()
-        (
-            replaced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
-        # A folder whose rows have all moved gets none in the swap; it is overwritten with no rows.
-        left = {r[0] for r in replaced.select(partition_col).distinct().collect()}
-        for part in set(touched) - left:
-            emptied = replaced.drop(partition_col).limit(0)
-            emptied.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={part}")
-        fresh = fresh.where(~in_touched)
-    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    moved = better.select("_folder.*").union(better.select(*partition_by)).distinct()
+    folders = [tuple(r) for r in moved.collect()]
+    if folders:
+        touched = _in_folders(partition_by, folders)
+        kept = stored.where(touched).join(better.select(key).distinct(), on=key, how="left_anti")
+        replaced = kept.unionByName(better.drop("_stored_time", "_folder")).unionByName(fresh.where(touched))
+        replaced.write.mode("overwrite").parquet(f"{path}{STAGED_SUFFIX}/rows")
+        listed = spark.createDataFrame(folders, moved.schema)
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{path}{STAGED_SUFFIX}/folders")
+        _finish_swap(spark, path, partition_by)
+        fresh = fresh.where(~touched)
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def keep_latest(rows: DataFrame, path: str, keys: list[str], order: list[str], batch_id: int) -> None:
+    """Update a stored table of the latest row per key, by the greatest values of ``order``.
+
+    The table has one row per key at most, so it stays small. Batches write to
+    two folders in turn: whenever a write stops, the other holds all that was
+    stored before, and older rows never win, so replays change nothing.
+    """
+    stored = _stored(rows.sparkSession, path)
+    known = rows if stored is None else rows.unionByName(stored.select(*rows.columns))
+    latest = latest_rows(known, keys, order).coalesce(1)
+    # The folder to be replaced may be among those read.
+    latest.checkpoint().write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}")
+
+
+def latest_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Per key, the row with the greatest values of ``order``."""
+    rest = [c for c in rows.columns if c not in (*keys, *order)]
+    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*rows.columns)

@@ -9,8 +9,10 @@
 * Quarantine: every rejected record with its reason and raw bytes,
   partitioned by topic and then by the UTC date of the record time.
 
-All three are ``foreachBatch`` writers built on ``insert_absent`` and
-``merge_earliest``, so a replayed batch, a restart or a replayed broker
+* Latest readings: the newest clean reading per sensor and feed.
+
+All are ``foreachBatch`` writers built on ``insert_absent``, ``merge_earliest``
+and ``keep_latest``, so a replayed batch, a restart or a replayed broker
 record leaves the table as it is. Each keeps one writer per table.
 """
 
@@ -21,13 +23,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agroflux.functions.times import utc_date
+from agroflux.functions.text import payload_fields
+from agroflux.functions.times import parse_payload_time, utc_date
 from agroflux.operators.dedup import earliest_copy
 from agroflux.operators.enrich import enrich_with_zones
 from agroflux.operators.feeds import feed
 from agroflux.operators.quality import QUARANTINE_COLUMNS
-from agroflux.operators.validate import OK
-from agroflux.streaming.sinks import insert_absent, merge_earliest
+from agroflux.operators.validate import OK, UNKNOWN_SENSOR
+from agroflux.streaming.sinks import insert_absent, keep_latest, merge_earliest, overwrite_batch
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -59,7 +62,12 @@ def merge_zone_rows(labelled: DataFrame, flat_registry: DataFrame, topic: str) -
     ok = labelled.where((F.col("topic") == topic) & (F.col("status") == OK))
     first = earliest_copy(ok.select("value_text", *_reading_columns(topic)))
     enriched = enrich_with_zones(first, flat_registry)
-    return enriched.withColumn("date", utc_date(F.col(spec.event_time_column)))
+    dated = enriched.withColumn("date", utc_date(F.col(spec.event_time_column)))
+    if spec.payload_event_time:
+        return dated
+    # The day that the payload itself names is the same for all its copies; those that name none share one.
+    named = utc_date(parse_payload_time(F.get(payload_fields(F.col("value_text")), spec.field_count - 1)))
+    return dated.withColumn("payload_date", F.coalesce(named, F.lit("1970-01-01").cast("date")))
 
 
 def _storing(rows_of: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], None]) -> BatchWriter:
@@ -87,12 +95,13 @@ def raw_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWri
 def merge_zone_writer(path: str, flat_registry: DataFrame, topic: str) -> BatchWriter:
     """Batch writer of a merge table at ``path``: insert payloads not stored yet."""
 
-    # On payload-timed feeds the date comes from the payload text itself, so
-    # every copy of a payload lands in one date folder.
+    # Copies of a payload are looked for by a date that they share. On payload-timed feeds that is the table's own;
+    # elsewhere copies may lie on both sides of midnight, so folders are parted further by the payload's day.
     fixed = feed(topic).payload_event_time
+    folders, lookup = (["date"], "date") if fixed else (["date", "payload_date"], "payload_date")
 
     def store(rows: DataFrame) -> None:
-        merge_earliest(rows, path, "value_text", "timestamp", "date", key_fixes_partition=fixed)
+        merge_earliest(rows, path, "value_text", "timestamp", folders, lookup)
 
     return _storing(lambda batch: merge_zone_rows(batch, flat_registry, topic), store)
 
@@ -112,3 +121,44 @@ def quarantine_writer(path: str) -> BatchWriter:
         insert_absent(rows, path, ["topic", "partition", "offset"], partition_by=["topic", "date"], prune_on="date")
 
     return _storing(quarantine_rows_of, store)
+
+
+def ingest_writer(raw_path: str, quarantine_path: str, totals_path: str, flat_registry: DataFrame, topic: str) -> BatchWriter:
+    """Batch writer of one feed's whole ingest: clean records to its raw table, all others to its part of the quarantine.
+
+    Each feed has a folder of its own under the quarantine, so that several
+    streams can write to it at once. Rejects carry the batch that stored them,
+    which tells how many unknown sensors were new in a batch, also when it is
+    replayed; the numbers add up under ``totals_path``.
+    """
+    store_raw = raw_zone_writer(raw_path, flat_registry, topic)
+    own = f"{quarantine_path}/topic={topic}"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        store_raw(batch, batch_id)
+        rejects = quarantine_rows_of(batch).drop("topic").withColumn("batch_id", F.lit(batch_id)).persist()
+        try:
+            insert_absent(rejects, own, ["partition", "offset"], partition_by=["date"], prune_on="date")
+            dates = [r[0] for r in rejects.select("date").distinct().collect()]
+        finally:
+            rejects.unpersist()
+        stored = batch.sparkSession.read.schema(rejects.schema).parquet(own) if dates else rejects
+        new = stored.where(F.col("date").isin(dates) & (F.col("batch_id") == batch_id) & (F.col("status") == UNKNOWN_SENSOR))
+        overwrite_batch(new.agg(F.count(F.lit(1)).alias("unknown_sensors")), f"{totals_path}/topic={topic}", batch_id)
+
+    return run
+
+
+# What is stored per sensor and feed in the table of latest readings; records are ordered by the middle three.
+LATEST_KEYS, RECORD_ORDER = ["topic", "sensorId"], ["timestamp", "partition", "offset"]
+LATEST_COLUMNS = [*LATEST_KEYS, *RECORD_ORDER, "temperature", "humidity", "co2", "soilMoisture"]
+
+
+def latest_readings_writer(path: str) -> BatchWriter:
+    """Batch writer of the latest clean reading of every sensor on each feed."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        clean = batch.where(F.col("status") == OK).select(*LATEST_COLUMNS)
+        keep_latest(clean, path, LATEST_KEYS, RECORD_ORDER, batch_id)
+
+    return run

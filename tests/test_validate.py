@@ -124,11 +124,22 @@ def test_step_operators_agree_with_the_validator(spark, odd_tables):
     assert unknown == not_known
 
 
-def test_payload_time_field_is_the_raw_third_field(spark):
+def test_payload_time_field_is_the_validators_third(spark):
     from agroflux.operators.validate import payload_time_field
 
     # Made-up CO2 payloads ending in commas or with too few fields.
     rows = [("co2", "sensor1,1.0,", T0), ("co2", ",,", T0), ("co2", "sensor1", T0), ("co2", f"sensor1,1.0,{T},", T0), ("co2", None, T0)]
     got = payload_time_field(records(spark, rows)).orderBy("offset").collect()
-    assert [r.time_text for r in got] == ["", "", None, T]
+    assert [r.time_text for r in got] == [None, None, None, T]
     assert [r.payload_time is None for r in got] == [True, True, True, False]
+
+
+def test_payload_times_of_a_whole_table(spark, mid_tables):
+    expected = collections.Counter()
+    for r in brute.labelled_rows(mid_tables):
+        if r["topic"] != "temperature_humidity" and r["value"] is not None:
+            parts = brute.fields(r["value_text"])
+            text = parts[2] if len(parts) > 2 else None
+            time = brute.payload_time(text)
+            expected[r["topic"], r["partition"], r["offset"], text, time and time.replace(tzinfo=None)] += 1
+    assert collections.Counter(tuple(r) for r in batch.parse_payload_timestamp(spark, mid_tables).collect()) == expected
