@@ -97,7 +97,7 @@ def measures(counts: str) -> dict[str, Column]:
 
 
 @dataclass(frozen=True)
-class Test:
+class Threshold:
     """A measure that is at least (``above``) or at most the threshold."""
 
     name: str
@@ -120,7 +120,7 @@ class DecisionList:
 
     label: int
     default: int
-    rules: list[list[Test]] = field(default_factory=list)
+    rules: list[list[Threshold]] = field(default_factory=list)
 
     def column(self, by_name: dict[str, Column]) -> Column:
         """The label of a row as one conditional expression."""
@@ -137,16 +137,16 @@ class DecisionList:
         return "\n".join([*lines, f"else {self.default}"])
 
 
-def _covered(rows: dict[str, np.ndarray], tests: list[Test], n: int) -> np.ndarray:
+def _covered(rows: dict[str, np.ndarray], tests: list[Threshold], n: int) -> np.ndarray:
     out = np.ones(n, dtype=bool)
     for test in tests:
         out &= test.holds(rows)
     return out
 
 
-def _grown(rows: dict[str, np.ndarray], wanted: np.ndarray, most_tests: int) -> list[Test]:
+def _grown(rows: dict[str, np.ndarray], wanted: np.ndarray, most_tests: int) -> list[Threshold]:
     """Tests added one by one, each the one that gains most, until only wanted rows are left."""
-    tests: list[Test] = []
+    tests: list[Threshold] = []
     left = np.ones(len(wanted), dtype=bool)
     while len(tests) < most_tests and (left & ~wanted).any():
         before = np.log2(wanted[left].mean())
@@ -161,7 +161,7 @@ def _grown(rows: dict[str, np.ndarray], wanted: np.ndarray, most_tests: int) ->
                 gain = np.where(good > 0, good * (np.log2(np.maximum(good, 0.5) / all_rows) - before), 0)
                 if len(gain) and gain.max() > best_gain:
                     at = cut[gain.argmax()]
-                    best, best_gain = Test(name, above, float((held[at] + held[at + 1]) / 2)), gain.max()
+                    best, best_gain = Threshold(name, above, float((held[at] + held[at + 1]) / 2)), gain.max()
         if best is None:
             break
         tests.append(best)
@@ -188,7 +188,7 @@ def learn_rules(
     label = int(2 * ones < len(labels))
     judge = np.random.default_rng(7).random(len(labels)) < 1 / 3
     wanted, open_rows = labels == label, np.ones(len(labels), dtype=bool)
-    rules: list[list[Test]] = []
+    rules: list[list[Threshold]] = []
     while len(rules) < most_rules and (wanted & open_rows & ~judge).any():
         own, others = open_rows & ~judge, open_rows & judge
         tests = _grown({k: v[own] for k, v in rows.items()}, wanted[own], most_tests)

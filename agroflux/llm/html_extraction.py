@@ -30,16 +30,21 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 # Elements that never hold the article.
-CUT_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "button", "header"))
+CUT_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "dialog", "button", "header", "label"))
+# Some frameworks put the whole page in one of these.
+WRAPPERS = frozenset(("form", "header"))
 # Names that mark such parts, alone or at either end of a longer name.
 _CUT_WORDS = (
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|popup|modal|overlay|newsletter|subscribe"
     r"|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|pagination|pager|search"
     r"|comments?|respond|replies|disqus|share|sharing|social|related|recommended|complementary|contentinfo)"
 )
+# Readers may well write more than the author did.
+_COMMENTS = re.compile(r"(?:.*[-_])?(?:comments?|respond|replies|disqus)(?:[-_].*)?", re.I)
 _CUT_NAME = re.compile(
     rf"{_CUT_WORDS}(?:[-_]\w+)*|(?!(?:has|with|no|without|hide)[-_])(?:\w+[-_])+{_CUT_WORDS}|(?:site|page|top)[-_]header", re.I
 )
+_ARTICLE = re.compile(r">(?:article|main)\b")
 # Elements that can hold an article; all other block elements only part its text.
 CONTAINERS = frozenset(("body", "main", "article", "section", "div", "td", "center"))
 BLOCKS = frozenset(
@@ -54,32 +59,40 @@ _SENTENCE = re.compile(r"[.!?:…。！？।؟][\"'”’»)\]]*\Z")
 _SPACED = frozenset(("br", "td", "th", "option"))
 
 
-def _labels(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, and whether its names or state have it cut."""
+def _labels(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's step in a path, whether its names or state have it cut, and whether that is beyond doubt."""
     found = [(kind.lower(), value.strip("\"'").split()) for kind, value in _NAMES.findall(attributes)]
-    cut = any(_CUT_NAME.fullmatch(name) for _, names in found for name in names) or bool(_HIDDEN.search(attributes))
-    classes = sorted({re.sub(r"\d+", "0", name) for kind, names in found if kind == "class" for name in names})
-    return ".".join([tag, *classes]), cut
+    names = [name for _, own in found for name in own]
+    sure = bool(_HIDDEN.search(attributes)) or any(_COMMENTS.fullmatch(name) for name in names)
+    cut = sure or any(_CUT_NAME.fullmatch(name) for name in names)
+    classes = sorted({re.sub(r"\d+", "0", name) for kind, own in found if kind == "class" for name in own})
+    return ".".join([tag, *classes]), cut, sure and cut
 
 
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
-    """The page's text outside of cut parts, in order: the paths of all containers around a block, its text, and whether it is prose."""
+    """The page's text outside of cut parts, in order: the paths of all containers around a block, its text, and whether it is prose.
+
+    A part that only its name or a wrapping tag speaks against isn't cut if it
+    holds most of the text and no article lies outside of it: it is layout.
+    """
     blocks: list[tuple[tuple[str, ...], str, bool]] = []
+    # For each block, the cut elements around it; those that are cut for sure have the number 0.
+    cuts_around: list[tuple[int, ...]] = []
     element = ""
     pieces: list[str] = []
-    # Open elements: tag, whether it is cut, and the paths of the containers up to it.
-    stack: list[tuple[str, bool, tuple[str, ...]]] = [("", False, ("",))]
+    # Open elements: tag, the numbers of the cut ones up to it, and the paths of the containers up to it.
+    stack: list[tuple[str, tuple[int, ...], tuple[str, ...]]] = [("", (), ("",))]
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
             blocks.append((stack[-1][2], text, element in PROSE or bool(_SENTENCE.search(text))))
+            cuts_around.append(stack[-1][1])
 
     at = 0
-    for token in _TOKEN.finditer(page):
-        if not stack[-1][1]:
-            pieces.append(page[at : token.start()])
+    for number, token in enumerate(_TOKEN.finditer(page), 1):
+        pieces.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
         if tag in CONTAINERS or tag in CUT_TAGS or tag in BLOCKS:
@@ -95,21 +108,32 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, bool]]:
                     del stack[depth:]
                     break
         elif not token[4].endswith("/"):
-            step, cut = _labels(tag, token[4])
+            step, cut, sure = _labels(tag, token[4])
             paths = stack[-1][2]
             if tag in ("body", "main"):
                 # The page's main part is never inside a menu that was left open.
                 stack = [s for s in stack if not s[1]]
                 cut = False
             inside = any(path.rsplit(">", 1)[-1].split(".")[0] in ("article", "main") for path in paths)
-            cut = cut or stack[-1][1] or (tag in CUT_TAGS and not (tag == "header" and inside))
+            if tag in CUT_TAGS and not (tag == "header" and inside):
+                cut, sure = True, sure or tag not in WRAPPERS
             if tag in CONTAINERS:
                 paths = (*paths, f"{paths[-1]}>{step}")
-            stack.append((tag, cut, paths))
-    if not stack[-1][1]:
-        pieces.append(page[at:])
+            stack.append((tag, (*stack[-1][1], 0 if sure else number) if cut else stack[-1][1], paths))
+    pieces.append(page[at:])
     end_block()
-    return blocks
+
+    # Text in each part that may be cut, and how much of it is within an article; at 0, that of the page.
+    held: dict[int, int] = {}
+    in_article: dict[int, int] = {}
+    for (paths, text, _), cuts in zip(blocks, cuts_around, strict=True):
+        if 0 not in cuts:
+            own = len(text) if _ARTICLE.search(paths[-1]) else 0
+            for part in (0, *cuts):
+                held[part] = held.get(part, 0) + len(text)
+                in_article[part] = in_article.get(part, 0) + own
+    layout = {cut for cut, n in held.items() if cut and 2 * n > held[0] and in_article[cut] == in_article[0]}
+    return [block for block, cuts in zip(blocks, cuts_around, strict=True) if layout.issuperset(cuts)]
 
 
 def article_paths(blocks: list[tuple[tuple[str, ...], str, bool]]) -> dict[str, float]:
