@@ -5,7 +5,7 @@ positions of the same pair in the templates. A hit votes for its diagonal,
 the offset of the text from the template: an exact copy puts all its votes on
 one diagonal, and a copy with words added or left out on a few neighbouring
 ones, which are merged. A span counts when enough of the template's pairs
-were found in place. Only DataFrame expressions are used.
+were found in place, unless it is only part of a longer template's. Only DataFrame expressions are used.
 """
 
 from __future__ import annotations
@@ -127,21 +127,28 @@ def license_spans(
         F.max("pos").alias("last"),
         F.collect_set("at").alias("found"),
     )
-    order = Window.partitionBy(*template).orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.floor(F.col("pairs") / slack)
-    merged = (
-        diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("apart").over(order))
-        .groupBy(*template, "span")
-        .agg(
-            F.max("n_words").alias("n_words"),
-            F.min("first").alias("first"),
-            (F.max("last") + 2).alias("end"),
-            (F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("pairs")).alias("coverage"),
-        )
+    # Each diagonal is merged with those just after it, a slack-th of the template's length at most. However many
+    # neighbours follow one another, a span thus keeps the template's order and, about, its length.
+    near = Window.partitionBy(*template).orderBy(F.col("diagonal") * slack / F.col("pairs"))
+    ahead = near.rangeBetween(0, 1)
+    merged = diagonals.select(
+        *template,
+        "n_words",
+        "diagonal",
+        F.min("first").over(ahead).alias("first"),
+        (F.max("last").over(ahead) + 2).alias("end"),
+        (F.size(F.array_distinct(F.flatten(F.collect_list("found").over(ahead)))) / F.col("pairs")).alias("coverage"),
     )
+    # Of neighbours that found much the same, the best one speaks for all.
+    worth = F.struct("coverage", -F.col("diagonal"))
+    merged = merged.withColumn("is_best", worth == F.max(worth).over(near.rangeBetween(-1, 1)))
     enough = F.when(F.col("pairs") < slack, F.lit(1.0)).otherwise(F.lit(coverage))
-    span = F.when(F.col("coverage") >= enough, F.struct("first", "end", "label", "phrase", "coverage"))
+    held = F.col("is_best") & (F.col("coverage") >= enough)
+    # Wording within a longer template's is part of that one; plain phrases always count.
+    before = Window.partitionBy("_id").orderBy("first", F.desc("end"), "template").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.coalesce(F.max(F.when(held, F.col("end"))).over(before) >= F.col("end"), F.lit(False))
+    merged = merged.withColumn("counts", held & (F.col("phrase") | ~within))
+    span = F.when(F.col("counts"), F.struct("first", "end", "label", "phrase", "coverage"))
     return (
         merged.groupBy("_id")
         .agg(F.max("n_words").alias("n_words"), F.array_sort(F.collect_list(span)).alias("spans"))
