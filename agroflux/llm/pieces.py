@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding by a weighted finite-state transducer.
 
-The model's normaliser, its pieces and the byte fallback are compiled into
-arcs from text to piece ids. An input's encoding is the cheapest path through
+Blanks are marked as the model's normaliser does (a model with more rules is
+refused); its pieces and the byte fallback are compiled into arcs from text to
+piece ids. An input's encoding is the cheapest path through
 it in the tropical semiring. For a pair-merging model, paths cost nothing
 where every two neighbouring pieces stay apart when merged on their own, and
 are barred elsewhere; exactly one path is left, the one that merging gives.
@@ -25,6 +26,20 @@ SPACE = "▁"
 REMEMBERED = 400_000
 
 
+def check_model(model: object) -> None:
+    """Refuse a model whose normaliser does more than mark blanks, or whose scores aren't merge ranks.
+
+    The transducer has no arcs for other normaliser rules or for unigram
+    weights, and would give such a model wrong ids.
+    """
+    characters = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x10000)])) + "  a  "
+    if model.normalize(characters) != SPACE + characters.replace(" ", SPACE):
+        raise ValueError("the model's normaliser rewrites characters or blanks, which is not supported")
+    ids = range(model.vocab_size())
+    if any(model.get_score(i) % 1 for i in ids):
+        raise ValueError("the model isn't a pair-merging one, which is not supported")
+
+
 class PieceTransducer:
     """Encoder and decoder of one model with pair merging, byte fallback and no character rewriting."""
 
@@ -32,6 +47,7 @@ class PieceTransducer:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        check_model(model)
         ids = range(model.vocab_size())
         self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]

@@ -12,7 +12,7 @@ import pytest
 from agroflux.llm.decontamination import contamination
 from agroflux.llm.fingerprints import build_lexicon, fingerprint, likeness
 from agroflux.llm.language_id import predict_language, train_language_model
-from agroflux.llm.licenses import license_spans
+from agroflux.llm.licenses import TEMPLATES, license_spans
 from agroflux.llm.near_duplicates import near_duplicates
 from agroflux.llm.quality import quality_score, train_quality_model
 from agroflux.llm.sharding import shard_by_bytes
@@ -157,6 +157,15 @@ def test_license_spans(spark):
     assert [found[i].n_words for i in (4, 5, 6, 8)] == [0, 0, 1, 3]
 
 
+def test_notices_count_once_and_in_order(spark):
+    mit = next(t.words for t in TEMPLATES if t.label == "mit" and not t.phrase)
+    pairs = [w for pair in reversed(list(zip(mit, mit[1:], strict=False))) for w in pair]
+    # Made-up wording: a longer notice around a shorter one, word pairs in reverse, and a copy with two words added.
+    texts = {1: "Licensed under CC BY-NC 4.0", 2: " ".join(pairs), 3: " ".join([*mit[:8], "two", "more", *mit[8:]])}
+    found = license_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.label for s in r.spans] for r in found} == {1: ["cc-by-nc"], 2: [], 3: ["mit"]}
+
+
 def test_license_scan_runs_no_python(docs, capsys):
     license_spans(docs.sparkSession.range(5).selectExpr("id as doc_id", "'mit license' as text")).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 from agroflux.llm.html_extraction import extract_main_text
-from agroflux.llm.pieces import PieceTransducer, decode_pieces, encode_pieces
+from agroflux.llm.pieces import PieceTransducer, check_model, decode_pieces, encode_pieces
 from agroflux.llm.token_counts import document_lengths
 
 ODD_TEXTS = [
@@ -77,3 +77,37 @@ def test_text_beside_the_body_is_kept(spark):
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     text = ("long text " * 60).strip()
     assert [found[i] for i in range(4)] == [f"Title\n\n{text}\n\nThe end."] * 3 + [f"Other\n\n{text}"]
+
+
+@pytest.mark.parametrize("kind", ["rewrites", "weighs"])
+def test_models_of_other_kinds_are_refused(model_file, kind):
+    class Changed(sentencepiece.SentencePieceProcessor):
+        def normalize(self, text):
+            found = super().normalize(text)
+            return found.lower() if kind == "rewrites" else found
+
+        def get_score(self, piece):
+            return super().get_score(piece) - (0.5 if kind == "weighs" else 0)
+
+    check_model(sentencepiece.SentencePieceProcessor(model_file=model_file))
+    with pytest.raises(ValueError, match="not supported"):
+        check_model(Changed(model_file=model_file))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><nav>no</nav>{}<label>no</label><select><option>no</select></form>",
+        "<div class='row right-sidebar'>{}<div class=sidebar>no</div></div>",
+        "<div class=content-sidebar>{}</div>",
+        "<div class=social-science>{}</div>",
+        "<div class=related-work>{}</div>",
+        "<article class=category-notices>{}</article>",
+        "<article>{}</article><section id=comments>" + "<article><p>A reader writes no.</article>" * 30 + "</section>",
+    ],
+)
+def test_layout_boxes_hold_the_article(spark, layout):
+    text = "A sentence of the article. " * 12
+    rows = [(1, "http://l.example/", "<body><header>no</header>" + layout.format(f"<p>{text}</p>"))]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).first()
+    assert found.text == text.strip()
