@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Encoded words that a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def check_model(model: object) -> None:
@@ -40,6 +40,20 @@ def check_model(model: object) -> None:
         raise ValueError("the model isn't a pair-merging one, which is not supported")
 
 
+def piece_bytes(model: object) -> dict[int, bytes]:
+    """What each piece stands for; control pieces stand for nothing and have no entry."""
+    ids = range(model.vocab_size())
+    silent = (model.is_control, model.is_unknown, model.is_unused)
+    texts = {i: model.id_to_piece(i) for i in ids if not any(kind(i) for kind in silent)}
+    return {i: bytes([int(text[3:5], 16)]) if model.is_byte(i) else text.encode() for i, text in texts.items()}
+
+
+def decode_ids(texts: dict[int, bytes], ids: list[int]) -> str:
+    """The text of piece ids; broken characters become U+FFFD."""
+    text = b"".join(texts.get(i, b"") for i in ids).decode("utf-8", "replace").replace(SPACE, " ")
+    return text.removeprefix(" ")
+
+
 class PieceTransducer:
     """Encoder and decoder of one model with pair merging, byte fallback and no character rewriting."""
 
@@ -49,9 +63,9 @@ class PieceTransducer:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         check_model(model)
         ids = range(model.vocab_size())
-        self._bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.text = {i: model.id_to_piece(i).encode() for i in plain} | {i: bytes([b]) for b, i in self._bytes.items()}
+        self.text = piece_bytes(model)
+        self._bytes = {self.text[i][0]: i for i in ids if model.is_byte(i)}
+        plain = [i for i in self.text if not model.is_byte(i)]
         self._arcs = {model.id_to_piece(i): i for i in plain}
         # Higher scores merge first.
         self._rank = {i: -model.get_score(i) for i in plain}
@@ -66,7 +80,6 @@ class PieceTransducer:
             found.setdefault(piece[:3], {1, 2}).add(len(piece))
         self._lengths = {start: tuple(sorted(held, reverse=True)) for start, held in found.items()}
         self._output = {i: (i,) for i in self._arcs.values()}
-        self._decoded = [self.text.get(i, b"") for i in ids]
         self._first_fallback = len(ids)
         self._fallback = count(len(ids))
         self._apart: dict[int, bool] = {}
@@ -188,15 +201,16 @@ class PieceTransducer:
             if ids is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
-                    self._apart.clear()
+                    # Pairs of pieces take less room than words and longer to find again.
+                    if len(self._apart) >= 4 * REMEMBERED:
+                        self._apart.clear()
                 ids = known[word] = self._shortest_path(word)
             out.append(ids)
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
-        """The text of piece ids; control pieces have none, and broken characters become U+FFFD."""
-        text = b"".join(map(self._decoded.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")
-        return text.removeprefix(" ")
+        """The text of piece ids."""
+        return decode_ids(self.text, ids)
 
 
 def _shared(spark: SparkSession, model_file: str) -> str:
@@ -226,17 +240,18 @@ def encode_pieces(spark: SparkSession, model_file: str, text: Column) -> Column:
 def decode_pieces(spark: SparkSession, model_file: str, ids: Column) -> Column:
     """The text of piece ids; null where the ids are."""
     name = _shared(spark, model_file)
-    models: list[PieceTransducer] = []  # one for each task, made with its first batch
+    texts: dict[int, bytes] = {}  # filled once for each task, with its first batch
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        if not models:
-            models.append(PieceTransducer(SparkFiles.get(name)))
-        model = models[0]
+        if not texts:
+            import sentencepiece
+
+            texts.update(piece_bytes(sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(name))))
         # A row's ids at a time: as Python numbers, those of a whole batch would take much memory.
         ids, ends = column.values.to_numpy(), column.offsets.to_numpy()
         held = column.is_valid().to_pylist()
         rows = zip(held, ends[:-1], ends[1:], strict=True)
-        return pa.array([model.decode(ids[a:b].tolist()) if ok else None for ok, a, b in rows], pa.string())
+        return pa.array([decode_ids(texts, ids[a:b].tolist()) if ok else None for ok, a, b in rows], pa.string())
 
     return decode(ids)
