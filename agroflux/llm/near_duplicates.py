@@ -87,7 +87,7 @@ def likeness(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def sampling_error(similarity: float, used: np.ndarray) -> np.ndarray:
-    """Four standard deviations of an estimate, so that it loses no pair.
+    """Four standard deviations of an estimate: about 3 in 100,000 pairs right at the threshold seem less alike than that.
 
     The registers are a sample without replacement from the union of both
     sets, whose size the number of empty buckets tells; small sets are nearly
