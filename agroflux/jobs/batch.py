@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroflux.operators import quality, zones
+from agroflux.operators import quality, runs, zones
 from agroflux.operators.aggregate import daily_sensor_summary as _daily_summary
 from agroflux.operators.aggregate import daily_feed_summary as _daily_feed_summary
 from agroflux.operators.aggregate import daily_zone_summary as _daily_zone_summary
@@ -367,3 +367,16 @@ def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "recover_rejects")
     found.withColumn("recovered", F.col("status") == "ok").write.partitionBy("recovered").parquet(path)
     return spark.read.schema(found.schema).parquet(path)
+
+
+def zone_conditions_at_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each temperature reading beside the newest CO2 and soil moisture of its zone, from a stored timeline."""
+    timeline = zones.zone_timeline(ok_rows(_labelled(spark, tables_dir)), _flat_registry(spark, tables_dir))
+    path = new_run_dir(spark, "zone_timeline")
+    timeline.write.parquet(path)
+    return zones.conditions_at_readings(spark.read.schema(timeline.schema).parquet(path))
+
+
+def stuck_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of equal readings that each sensor sent of each measurement."""
+    return runs.longest_runs(ok_rows(_labelled(spark, tables_dir)))

@@ -271,6 +271,13 @@ def hourly_avg_by_zone_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def dry_heat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones whose soil is dry while their air is hot, from two streams joined in time."""
+    soil, air = _labelled(spark, tables_dir, [SOIL_MOISTURE.topic]), _labelled(spark, tables_dir, [TH])
+    alerts = monitors.dry_heat_alerts(soil, air, _flat_registry(spark, tables_dir))
+    return _to_files(alerts, spark, "dry_heat_alerts", state_on_disk=True)
+
+
 def dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean temperature readings, re-sent copies dropped within the watermark."""
     out = monitors.dedup_readings_stream(_labelled(spark, tables_dir, [TH]))

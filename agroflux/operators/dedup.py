@@ -31,3 +31,13 @@ def earliest_copy(df: DataFrame, key: str = "value_text", time: str = "timestamp
     grouped = [key] + [c for c in rest if c not in carried]
     aggs = [F.min(time).alias(time)] + [F.min(c).alias(c) for c in carried]
     return df.groupBy(*grouped).agg(*aggs).select(*df.columns)
+
+
+def earliest_records(readings: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per topic and payload with ``columns``, which the payload fixes, and the ``record`` it came in.
+
+    ``record`` holds the least ``timestamp``, ``partition`` and ``offset`` of
+    the payload's copies, compared in this order, so it names one record.
+    """
+    record = F.struct("timestamp", "partition", "offset").alias("record")
+    return earliest_copy(readings.select("topic", "value_text", *columns, record), time="record")

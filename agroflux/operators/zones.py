@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroflux.functions.times import hour_window
-from agroflux.operators.dedup import earliest_copy
+from agroflux.operators.dedup import earliest_copy, earliest_records
+from agroflux.operators.feeds import TEMPERATURE_HUMIDITY
 from agroflux.operators.validate import feed_event_time
+from agroflux.plans.scan import latest_so_far
 
 MEASURES = ("temperature", "humidity", "co2", "soilMoisture")
 
@@ -61,3 +63,45 @@ def peer_deviation(hourly: DataFrame, flat_registry: DataFrame, *, least_sensors
         F.avg("deviation").alias("mean_deviation"),
         F.max(F.abs("deviation")).alias("max_abs_deviation"),
     )
+
+
+def zone_timeline(readings: DataFrame, flat_registry: DataFrame) -> DataFrame:
+    """Readings of all feeds, each counted once, with their ``zone`` and the ``time`` at which they hold.
+
+    A sensor in several zones has a row in each. Temperature readings of
+    sensors in no zone are kept with a null ``zone``; others have no use there.
+    """
+    once = earliest_records(readings, ["sensorId", "event_time", *MEASURES]).select("*", "record.*")
+    # As one column, a zone without a name is still equal to itself.
+    placed = _placements(flat_registry).distinct().select("sensorId", F.struct("zoneCode", "zoneId").alias("zone"))
+    zoned = once.withColumn("time", feed_event_time()).join(placed, "sensorId", "left")
+    useful = F.col("zone").isNotNull() | (F.col("topic") == TEMPERATURE_HUMIDITY.topic)
+    return zoned.where(useful).select("zone", "time", "topic", "sensorId", "timestamp", "partition", "offset", *MEASURES)
+
+
+def conditions_at_readings(timeline: DataFrame) -> DataFrame:
+    """Every temperature reading of a ``zone_timeline`` beside its zone's newest CO2 and soil moisture.
+
+    Of readings that hold at the same time, the one with the greatest
+    partition and offset counts.
+    """
+
+    def newest(measure: str) -> F.Column:
+        return F.when(F.col(measure).isNotNull(), F.struct("time", "partition", "offset", F.col(measure).alias("value")))
+
+    kinds = {"latest_co2": newest("co2"), "latest_soil": newest("soilMoisture")}
+    seen = latest_so_far(timeline.withColumns(kinds), ["zone"], "time", list(kinds))
+    return seen.where(F.col("topic") == TEMPERATURE_HUMIDITY.topic).select(
+        "partition",
+        "offset",
+        "sensorId",
+        "timestamp",
+        "temperature",
+        "humidity",
+        "zone.zoneCode",
+        "zone.zoneId",
+        F.col("latest_co2.value").alias("co2"),
+        F.col("latest_co2.time").alias("co2_time"),
+        F.col("latest_soil.value").alias("soilMoisture"),
+        F.col("latest_soil.time").alias("soil_time"),
+    )

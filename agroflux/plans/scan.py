@@ -57,3 +57,21 @@ def exclusive_running_max(
         out, F.greatest(F.col("_before_block"), F.max(value).over(within))
     )
     return scanned.drop(block, "_before_block")
+
+
+def latest_so_far(df: DataFrame, keys: list[str], time: str, values: list[str], *, block_seconds: int = 3600) -> DataFrame:
+    """Replace each of ``values`` by its greatest over the rows with the same ``keys`` and no later ``time``.
+
+    With structs that begin with a time this is an as-of join of rows that are
+    unioned: each row sees the newest value of every kind, null if there is
+    none yet. Rows of equal ``time`` see each other. ``df`` is read twice, so
+    it should be a stored table; blocks are ``block_seconds`` long.
+    """
+    block = "_scan_block"
+    blocked = df.withColumn(block, F.floor(F.unix_seconds(time) / block_seconds))
+    greatest = blocked.groupBy(*keys, block).agg(*[F.max(v).alias(v) for v in values])
+    before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = greatest.select(*keys, block, *[F.max(v).over(before).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy(*keys, block).orderBy(time)
+    latest = {v: F.greatest(F.max(v).over(within), F.col(f"_before_{v}")) for v in values}
+    return blocked.join(prefix, [*keys, block], "left").withColumns(latest).select(*df.columns)

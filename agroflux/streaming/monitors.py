@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from agroflux.operators.aggregate import windowed_mean
 from agroflux.operators.enrich import enrich_with_zones
-from agroflux.operators.feeds import MEASURE_FEEDS, TEMPERATURE_HUMIDITY
+from agroflux.operators.feeds import MEASURE_FEEDS, SOIL_MOISTURE, TEMPERATURE_HUMIDITY
 from agroflux.operators.validate import OK, UNKNOWN_SENSOR, label_records, sensor_readings
 
 DEFAULT_WINDOW = "1 hour"
@@ -129,3 +129,58 @@ def per_batch_monitor(
     return foreach_batch_sink(
         labelled, per_batch, checkpoint=checkpoint, trigger=trigger, state_partitions=state_partitions
     )
+
+
+def dry_heat_alerts(
+    soil: DataFrame,
+    air: DataFrame,
+    flat_registry: DataFrame,
+    *,
+    dry_below: float = 20.0,
+    hot_above: float = 30.0,
+    near_seconds: int = 600,
+    lateness: str = DEFAULT_LATENESS,
+) -> DataFrame:
+    """Dry soil readings with a hot air reading of their zone at most ``near_seconds`` before or after.
+
+    ``soil`` and ``air`` are labelled streams. A soil reading stands at its
+    payload time and alerts once per zone, however often it was sent; an air
+    reading stands at its record time. Infinite values are broken readings and
+    raise nothing. State is kept for ``near_seconds`` plus ``lateness``.
+    """
+    placed = flat_registry.where("zoneCode is not null").select("zoneCode", "zoneId", "sensorId").distinct()
+    # As one column, a zone without a name is still equal to itself.
+    zones = placed.select("sensorId", F.struct("zoneCode", "zoneId").alias("zone"))
+
+    def slot(time: str) -> F.Column:
+        return F.floor(F.unix_seconds(time) / near_seconds)
+
+    # Adding zero makes -0.0 and 0.0 one value.
+    moisture, infinite = (F.col("soilMoisture") + 0.0).alias("soilMoisture"), float("inf")
+    dry = (
+        soil.where((F.col("topic") == SOIL_MOISTURE.topic) & (F.col("status") == OK))
+        .select("sensorId", "event_time", moisture)
+        .withWatermark("event_time", lateness)
+        .where((F.col("soilMoisture") < dry_below) & (F.col("soilMoisture") > -infinite))
+        .join(zones, "sensorId")
+        .dropDuplicates(["zone", "sensorId", "event_time", "soilMoisture"])
+        .withColumn("slot", slot("event_time"))
+    )
+    # Each hot reading is offered to its own and both neighbouring slots, so that a busy zone is dealt to many tasks.
+    slots = F.sequence(slot("timestamp") - 1, slot("timestamp") + 1)
+    hot = (
+        air.where((F.col("topic") == TEMPERATURE_HUMIDITY.topic) & (F.col("status") == OK))
+        .select("sensorId", "timestamp", "temperature")
+        .withWatermark("timestamp", lateness)
+        .where((F.col("temperature") > hot_above) & (F.col("temperature") < infinite))
+        .join(zones, "sensorId")
+        .select(F.col("zone").alias("hot_zone"), F.col("timestamp").alias("hot_time"), F.explode(slots).alias("hot_slot"))
+    )
+    near = F.expr(f"interval {near_seconds} seconds")
+    together = (
+        (F.col("zone") == F.col("hot_zone"))
+        & (F.col("slot") == F.col("hot_slot"))
+        & (F.col("hot_time") >= F.col("event_time") - near)
+        & (F.col("hot_time") <= F.col("event_time") + near)
+    )
+    return dry.join(hot, together, "left_semi").select("zone.*", "sensorId", "event_time", "soilMoisture")
