@@ -219,6 +219,12 @@ def _shared(spark: SparkSession, model_file: str) -> str:
     return model_file.rstrip("/").rsplit("/", 1)[-1]
 
 
+def _id_lists(found: list[bytes]) -> pa.Array:
+    """Rows of piece ids, each given as 32-bit integers."""
+    offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+
+
 def encode_pieces(spark: SparkSession, model_file: str, text: Column) -> Column:
     """Piece ids of whole texts; null and empty texts have none."""
     name = _shared(spark, model_file)
@@ -229,14 +235,37 @@ def encode_pieces(spark: SparkSession, model_file: str, text: Column) -> Column:
         if not models:
             models.append(PieceTransducer(SparkFiles.get(name)))
         model = models[0]
-        found = [model.encode(t or "") for t in column.to_pylist()]
-        offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+        return _id_lists([model.encode(t or "") for t in column.to_pylist()])
 
     # So marked, it runs once a row even where its result is used twice.
     return encode.asNondeterministic()(text)
 
 
+def encode_and_compare(spark: SparkSession, model_file: str, text: Column) -> Column:
+    """A struct of whole texts' piece ``ids`` and whether these decode to the text again (``restored``).
+
+    Null and empty texts have no pieces and are restored. One Python process
+    a task does both, where ``decode_pieces`` after ``encode_pieces`` needs two.
+    """
+    name = _shared(spark, model_file)
+    models: list[PieceTransducer] = []  # one for each task, made with its first batch
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(column: pa.Array) -> pa.Array:
+        if not models:
+            models.append(PieceTransducer(SparkFiles.get(name)))
+        model, found, restored = models[0], [], []
+        for value in column:
+            text = value.as_py() or ""
+            ids = model.encode(text)
+            found.append(ids)
+            restored.append(model.decode(np.frombuffer(ids, dtype=np.int32).tolist()) == text)
+        return pa.StructArray.from_arrays([_id_lists(found), pa.array(restored, pa.bool_())], ["ids", "restored"])
+
+    # So marked, it runs once a row even where both fields are used.
+    return encode.asNondeterministic()(text)
+
+
 def decode_pieces(spark: SparkSession, model_file: str, ids: Column) -> Column:
     """The text of piece ids; null where the ids are."""
     name = _shared(spark, model_file)

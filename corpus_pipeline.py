@@ -16,7 +16,7 @@ from agroflux.llm.decontamination import contamination
 from agroflux.llm.jobs import PIECE_MODEL, QUALITY_THRESHOLD
 from agroflux.llm.language_id import has_letter, predict_language, train_language_model
 from agroflux.llm.near_duplicates import near_duplicates
-from agroflux.llm.pieces import decode_pieces, encode_pieces
+from agroflux.llm.pieces import encode_and_compare
 from agroflux.llm.quality import quality_score, train_quality_model
 from agroflux.llm.storage import stored
 
@@ -53,9 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def add_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds every document's piece ids, and whether they decode to its text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    encoded = docs.withColumn("piece_ids", encode_pieces(spark, model, F.col("text")))
-    decoded = decode_pieces(spark, model, F.col("piece_ids"))
-    return encoded.withColumn("restored", decoded == F.coalesce("text", F.lit("")))
+    encoded = docs.withColumn("piece_ids", encode_and_compare(spark, model, F.col("text")))
+    return encoded.withColumns({"piece_ids": F.col("piece_ids.ids"), "restored": F.col("piece_ids.restored")})
 
 
 STAGES = [

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 
 from agroflux.llm.html_extraction import extract_main_text
-from agroflux.llm.pieces import PieceTransducer, check_model, decode_pieces, encode_pieces
+from agroflux.llm.pieces import PieceTransducer, check_model, decode_pieces, encode_and_compare, encode_pieces
 from agroflux.llm.token_counts import document_lengths
 
 ODD_TEXTS = [
@@ -39,6 +39,14 @@ def test_pieces_round_trip(spark, model_file):
         assert row.back == (row.text or "")
 
 
+def test_pieces_compared_in_one_pass(spark, model_file):
+    # The sign that marks blanks comes back as a blank.
+    rows = spark.createDataFrame([(t,) for t in [*ODD_TEXTS, None, "a▁b"]], "text string")
+    both = encode_and_compare(spark, model_file, rows.text)
+    for row in rows.select("text", both.alias("both"), encode_pieces(spark, model_file, rows.text).alias("ids")).collect():
+        assert row.both.ids == row.ids and row.both.restored == (row.text != "a▁b")
+
+
 def test_document_lengths(spark, tmp_path):
     # Made-up token files; 9 ends a document.
     files = {"a": [1, 2, 9, 9, 3, 9], "b": [9], "c": [], "d": [4] * 10, "e": [5] * 7 + [9, 6]}
