@@ -48,12 +48,14 @@ def raw_zone_rows(labelled: DataFrame, flat_registry: DataFrame, topic: str) ->
     Columns: ``partition, offset, value_text``, the feed's reading columns,
     the five placement columns and ``date`` (UTC date of the event time).
     """
-    spec = feed(topic)
     ok = labelled.where((F.col("topic") == topic) & (F.col("status") == OK))
-    records = ok.dropDuplicates(["partition", "offset"])
-    records = records.select("partition", "offset", "value_text", *_reading_columns(topic))
+    return _placed_records(ok.dropDuplicates(["partition", "offset"]), flat_registry, topic)
+
+
+def _placed_records(clean: DataFrame, flat_registry: DataFrame, topic: str) -> DataFrame:
+    records = clean.select("partition", "offset", "value_text", *_reading_columns(topic))
     enriched = enrich_with_zones(records, flat_registry)
-    return enriched.withColumn("date", utc_date(F.col(spec.event_time_column)))
+    return enriched.withColumn("date", utc_date(F.col(feed(topic).event_time_column)))
 
 
 def merge_zone_rows(labelled: DataFrame, flat_registry: DataFrame, topic: str) -> DataFrame:
@@ -131,17 +133,24 @@ def ingest_writer(raw_path: str, quarantine_path: str, totals_path: str, flat_re
     which tells how many unknown sensors were new in a batch, also when it is
     replayed; the numbers add up under ``totals_path``.
     """
-    store_raw = raw_zone_writer(raw_path, flat_registry, topic)
     own = f"{quarantine_path}/topic={topic}"
+    clean = F.col("status") == OK
+    # The raw bytes are stored for rejects only.
+    kept = {"value": F.when(~clean, F.col("value")), "clean": clean}
+    columns = list(dict.fromkeys([*QUARANTINE_COLUMNS, *_reading_columns(topic), "clean"]))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        store_raw(batch, batch_id)
-        rejects = quarantine_rows_of(batch).drop("topic").withColumn("batch_id", F.lit(batch_id)).persist()
+        # Both tables are filled from the same rows, so that a batch is read, parsed and freed of copies once.
+        records = batch.withColumns(kept).select(*columns).dropDuplicates(["partition", "offset", "clean"]).persist()
         try:
+            readings = _placed_records(records.where("clean"), flat_registry, topic)
+            insert_absent(readings, raw_path, ["partition", "offset"], partition_by=["date"], prune_on="date")
+            rejects = records.where("not clean").select(*QUARANTINE_COLUMNS[1:], utc_date(F.col("timestamp")).alias("date"))
+            rejects = rejects.withColumn("batch_id", F.lit(batch_id))
             insert_absent(rejects, own, ["partition", "offset"], partition_by=["date"], prune_on="date")
             dates = [r[0] for r in rejects.select("date").distinct().collect()]
         finally:
-            rejects.unpersist()
+            records.unpersist()
         stored = batch.sparkSession.read.schema(rejects.schema).parquet(own) if dates else rejects
         new = stored.where(F.col("date").isin(dates) & (F.col("batch_id") == batch_id) & (F.col("status") == UNKNOWN_SENSOR))
         overwrite_batch(new.agg(F.count(F.lit(1)).alias("unknown_sensors")), f"{totals_path}/topic={topic}", batch_id)

@@ -55,6 +55,23 @@ def test_every_record_is_accounted_for_after_a_failure(spark, odd_tables, scratc
     assert dict(map(tuple, reported)) == {topic: counts[4] for topic, counts in got.items()}
 
 
+def test_an_ingest_batch_is_parsed_once_and_leaves_few_files(spark, odd_tables, scratch, monkeypatch):
+    frame, held = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: held.append(self.columns) or persist(self, *a))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        streams.ingest_feeds(spark, odd_tables, scratch)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(held) == 3
+    folders = Counter(
+        folder for folder, _, names in os.walk(scratch) for n in names if "date=" in folder and n.endswith(".parquet")
+    )
+    assert folders and max(folders.values()) <= spark.sparkContext.defaultParallelism
+
+
 def test_current_readings(spark, odd_tables):
     latest = {}
     for r in brute.labelled_rows(odd_tables):
