@@ -134,6 +134,15 @@ def test_per_batch_monitors_in_one_trigger(spark, odd_tables, rows):
     assert {r.unknown_sensor_total for r in monitor.select("unknown_sensor_total").distinct().collect()} == {unknown}
 
 
+@pytest.mark.parametrize("job", [streams.per_batch_hourly_avg])
+def test_per_batch_monitors_hold_no_payloads(spark, small_tables, monkeypatch, job):
+    frame, held = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: held.append(self.columns) or persist(self, *a))
+    assert job(spark, small_tables).count() > 0
+    assert held and not {"value", "value_text", "token"} & {c for columns in held for c in columns}
+
+
 def test_sinks_store_every_record(spark, odd_tables, rows):
     columns = ["sensorId", "timestamp", "temperature", "humidity"]
     stored = streams.foreach_batch_sink(spark, odd_tables).select(columns)
