@@ -134,7 +134,7 @@ def test_per_batch_monitors_in_one_trigger(spark, odd_tables, rows):
     assert {r.unknown_sensor_total for r in monitor.select("unknown_sensor_total").distinct().collect()} == {unknown}
 
 
-@pytest.mark.parametrize("job", [streams.per_batch_hourly_avg])
+@pytest.mark.parametrize("job", [streams.per_batch_hourly_avg, streams.th_monitor_per_batch])
 def test_per_batch_monitors_hold_no_payloads(spark, small_tables, monkeypatch, job):
     frame, held = type(spark.range(0)), []
     persist = frame.persist
