@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from agroflux.jobs import streams
+from tests.helpers import T0, records, sensor_map
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +51,22 @@ def test_late_rows_are_counted_by_the_engine(spark, folder_tables):
     assert len(dropped) >= 6
     # The feed has readings hours behind the rest, in files after the first.
     assert sum(r.rows_dropped for r in dropped) > 0
+
+
+def test_late_rows_are_the_same_however_a_file_is_split(spark, scratch):
+    # Made-up readings: two files of the evening, then one of 400 from the morning in four row groups.
+    sensor_map(spark).write.parquet(f"{scratch}/sensor_ids.parquet")
+    os.makedirs(f"{scratch}/feed_records.parquet")
+    for n, (hour, count) in enumerate([(20, 1), (21, 1), (10, 400)]):
+        rows = [("temperature_humidity", "sensor1,1.0,2.0,T", T0.replace(hour=hour), 0, 1000 * n + i) for i in range(count)]
+        path = f"{scratch}/feed_records.parquet/part-{n}.parquet"
+        pq.write_table(records(spark, rows).toArrow(), path, row_group_size=100)
+        os.utime(path, (1_750_000_000 + n, 1_750_000_000 + n))
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, "1")
+    try:
+        dropped = streams.late_rows_dropped(spark, scratch).collect()
+    finally:
+        spark.conf.set(cost, before)
+    assert sum(r.rows_dropped for r in dropped) == 1
