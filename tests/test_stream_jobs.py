@@ -1,13 +1,17 @@
 """Stream jobs over the stored tables, read in one trigger, against plain-Python statements."""
 
 import collections
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from agroflux.jobs import batch, streams
+from agroflux.streaming import sinks
 from tests import brute
+from tests.helpers import T0, records, sensor_map
 
 UTC = dt.timezone.utc
 LATENESS = dt.timedelta(minutes=5)
@@ -143,6 +147,55 @@ def test_per_batch_monitors_hold_no_payloads(spark, small_tables, monkeypatch, j
     assert held and not {"value", "value_text", "token"} & {c for columns in held for c in columns}
 
 
+@pytest.mark.parametrize("job", [streams.per_batch_hourly_avg, streams.th_monitor_per_batch])
+def test_per_batch_monitors_shuffle_no_payloads(spark, small_tables, monkeypatch, job):
+    streamed, start = [], sinks.foreach_batch_sink
+    monkeypatch.setattr(sinks, "foreach_batch_sink", lambda df, *a, **b: streamed.append(df.columns) or start(df, *a, **b))
+    assert job(spark, small_tables).count() > 0
+    assert streamed and not {"value", "value_text", "token"} & {c for columns in streamed for c in columns}
+
+
+def test_per_batch_monitor_splits_a_busy_sensor(spark, scratch, monkeypatch):
+    # Made-up readings: sensor1 sends most of them, and both joins are shuffled.
+    sent = [(f"sensor{1 if i % 10 else i // 10 % 9 + 1}", T0 + dt.timedelta(seconds=i)) for i in range(20_000)]
+    rows = records(spark, [("temperature_humidity", f"{token},1.0,2.0,T{i}", at) for i, (token, at) in enumerate(sent)])
+    rows.repartition(8).write.parquet(f"{scratch}/feed_records.parquet")
+    sensor_map(spark).write.parquet(f"{scratch}/sensor_ids.parquet")
+    placed = "named_struct('id', id, 'nombre', concat('Sensor', id), 'latitud', 40D, 'longitud', -3D, 'tipo', 'T')"
+    zone = f"array(named_struct('id', 1L, 'nombre', 'Zone1', 'sensores', collect_list({placed}))) as zonas"
+    spark.range(1, 10).selectExpr(zone).write.parquet(f"{scratch}/zone_registry.parquet")
+
+    plans, store = [], sinks.overwrite_batch
+
+    def stored(batch, path, batch_id):
+        batch.collect()
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            batch.explain()
+        plans.append(plan.getvalue())
+        store(batch, path, batch_id)
+
+    monkeypatch.setattr(sinks, "overwrite_batch", stored)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    force = spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        means = streams.th_monitor_per_batch(spark, scratch).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(means) == len({(at.replace(minute=0, second=0), token) for token, at in sent})
+    assert {r.avg_temperature for r in means} == {1.0}
+    assert "SortMergeJoin(skew=true)" in plans[-1]
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == force
+
+
 def test_sinks_store_every_record(spark, odd_tables, rows):
     columns = ["sensorId", "timestamp", "temperature", "humidity"]
     stored = streams.foreach_batch_sink(spark, odd_tables).select(columns)
